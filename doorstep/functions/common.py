@@ -11,15 +11,6 @@ SECONDS_PER_DAY = 86_400
 _SKIP_NULLS = "map('ignoreNullFields', 'true')"
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a top-level column that later filters cannot be pushed through.
-
-    Catalyst moves a filter below a projection by copying the projected expression into it, which
-    would parse a page again for every mention. It leaves the output of a generator alone.
-    """
-    return F.explode(F.array(value))
-
-
 def or_unknown(name: str) -> Column:
     """A category column with missing values as a category of their own."""
     return F.coalesce(name, F.lit(UNKNOWN)).alias(name)

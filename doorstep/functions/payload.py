@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DATA_ASSIGNMENT = "window.classified="
 
 # Unicode white space and the four ASCII separator controls.
-_WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_WHITE_SPACE = r"(?U:[\s\x1c-\x1f])"
 
 
 def script_payload(script: Column) -> Column:
@@ -18,7 +18,7 @@ def script_payload(script: Column) -> Column:
     is the closing semicolon. All stored records were made this way, so new ones must be as well
     to be recognised as repeats.
     """
-    compact = F.regexp_replace(script, f"{_WHITE_SPACE}+", "")
+    compact = F.regexp_replace(script, _WHITE_SPACE, "")
     unassigned = F.regexp_replace(compact, DATA_ASSIGNMENT, "")
     return F.substring(unassigned, 1, F.length(unassigned) - 1)
 

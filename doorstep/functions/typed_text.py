@@ -1,54 +1,47 @@
 """Strict readings of text as numbers and flags. Text that does not fit gives null.
 
-Spark's casts are too forgiving for this: they accept ``12d``, ``NaN`` and ``yes``. The rules are
-applied to many columns at once, so they are written as SQL, which Spark takes in one call.
+Spark's casts are too forgiving for this: they accept ``12d``, ``NaN`` and ``yes``.
 """
 
 import sys
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The spellings of a flag.
+TRUE_WORDS = ("True", "1")
+FALSE_WORDS = ("False", "0")
+
 # ASCII digits with an optional sign, decimal point and exponent, and blanks around them.
 _NUMBER = r"^[ \t]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*+\z"
-_PLAIN_WHOLE_NUMBER = r"^-?\d{1,18}(?:\.0*+)?\z"
+_PLAIN_WHOLE_NUMBER = r"^-?\d{1,18}+(?:\.0*+)?\z"
 _BIGINT_DIGITS = 19
 
 
-def as_double(text: str) -> str:
-    """SQL for the finite number that the column ``text`` spells."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"""
-        CASE WHEN {text} RLIKE r'{_NUMBER}' THEN
-            IF(abs({number}) <= {sys.float_info.max!r}D, {number}, NULL)
-        END"""
+def as_double(text: Column) -> Column:
+    """The finite number that the text spells."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
 
 
-def as_bigint(text: str) -> str:
-    """SQL for the whole number that the column ``text`` spells: 3, 3.0 or 3e0, but not 2.5.
+def as_bigint(text: Column) -> Column:
+    """The whole number that the text spells: 3, 3.0 or 3e0, but not 2.5.
 
-    It never passes through a double, so all 64 bits of an id survive. The last two conditions
-    catch fractions so fine that the decimal has lost them.
+    The value never passes through a double, so all 64 bits of an id survive. A whole number has
+    at most 19 significant digits, and a decimal holds any such number from 1 upwards exactly.
     """
-    number = f"try_cast({text} AS DECIMAL(38, {_BIGINT_DIGITS}))"
-    significant = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
-    return f"""
-        CASE WHEN {text} RLIKE r'{_PLAIN_WHOLE_NUMBER}' THEN
-                try_cast(substring_index({text}, '.', 1) AS BIGINT)
-             WHEN {text} RLIKE r'{_NUMBER}' THEN
-                CASE WHEN {significant} = '' THEN 0
-                     WHEN {number} % 1 = 0
-                          AND {number} != 0
-                          AND length({significant}) <= {_BIGINT_DIGITS}
-                     THEN try_cast({number} AS BIGINT)
-                END
-        END"""
-
-
-def as_flag(text: str) -> str:
-    """SQL for the flag that the column ``text`` spells."""
-    return f"""
-        CASE WHEN {text} IN ('True', '1') THEN true WHEN {text} IN ('False', '0') THEN false END"""
-
-
-def as_type(text: str, dtype: str) -> str:
-    """SQL that reads the column ``text`` as one of the listing fields' types."""
-    readers = {"string": str, "double": as_double, "bigint": as_bigint, "boolean": as_flag}
-    return readers[dtype](text)
+    significant = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+    in_range = F.abs(text.try_cast("double")).between(1, 10.0**_BIGINT_DIGITS)
+    exact = text.try_cast(f"decimal({2 * _BIGINT_DIGITS}, {_BIGINT_DIGITS})")
+    is_whole = (F.length(significant) <= _BIGINT_DIGITS) & in_range & (exact % 1 == 0)
+    general = F.when(significant == "", 0).when(is_whole, exact.try_cast("bigint"))
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), plain).when(text.rlike(_NUMBER), general)
+
+
+def as_flag(text: Column) -> Column:
+    """The flag that the text spells."""
+    return F.when(text.isin(*TRUE_WORDS), True).when(text.isin(*FALSE_WORDS), False)
+
+
+READERS = {"double": as_double, "bigint": as_bigint, "boolean": as_flag}

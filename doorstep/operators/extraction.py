@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import json_values
-from doorstep.functions.common import computed_once
 from doorstep.functions.html import script_texts
 from doorstep.functions.payload import data_script_index, script_payload
+from doorstep.operators.columns import compute_once, type_fields
 from doorstep.schema import FIELDS
 
 # The site puts a listing's data in the twelfth script of its page.
@@ -50,16 +50,11 @@ def parse_pages(pages: DataFrame, script_index: int = DATA_SCRIPT_INDEX) -> Data
     return _parse_script(pages, script).withColumn("outcome", outcome)
 
 
-def probe_fields(parsed: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns, with what the rules of ``json_values`` need to know of each field."""
-    probes = [sql for field in FIELDS for sql in json_values.probe(field, "document")]
-    return parsed.selectExpr(*kept, "payload", *probes)
-
-
 def read_fields(parsed: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the 20 listing fields; all null where there is no document."""
-    values = [f"{json_values.field_value(field, 'payload')} AS {field.name}" for field in FIELDS]
-    return probe_fields(parsed, *kept).selectExpr(*kept, *values)
+    printed = [f"{json_values.value_sql(field, 'string')} AS {field.name}" for field in FIELDS]
+    stated = [f"{json_values.stated_text_sql(field)} AS {field.name}" for field in FIELDS]
+    return type_fields(parsed.selectExpr("*", *printed).selectExpr(*kept, *stated))
 
 
 def good_pages(pages: DataFrame, script_index: int = DATA_SCRIPT_INDEX) -> DataFrame:
@@ -74,12 +69,9 @@ def extract_listings(pages: DataFrame, script_index: int = DATA_SCRIPT_INDEX) ->
 
 def recover_shifted(pages: DataFrame, script_index: int = DATA_SCRIPT_INDEX) -> DataFrame:
     """Records of the pages that failed only because their data script sits in another place."""
-    shifted = (
-        pages.where(answered())
-        .select("page_id", script_texts("html").alias("scripts"))
-        .withColumn("script_index", computed_once(data_script_index(F.col("scripts"))))
-        .where(~F.col("script_index").isin(-1, script_index))
-    )
+    scripts = pages.where(answered()).select("page_id", script_texts("html").alias("scripts"))
+    located = compute_once(scripts, "script_index", data_script_index(F.col("scripts")))
+    shifted = located.where(~F.col("script_index").isin(-1, script_index))
     lost = _parse_script(shifted, F.get("scripts", script_index)).where(~_describes_property())
     found = _parse_script(lost, F.get("scripts", "script_index")).where(_describes_property())
     return read_fields(found, "page_id", "script_index")
@@ -99,12 +91,8 @@ def _parse_script(pages: DataFrame, script: Column) -> DataFrame:
         """IF(try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(payload),
               try_variant_get(sealed, '$[0]', 'variant'), NULL)"""
     )
-    return (
-        pages.withColumn("payload", computed_once(script_payload(script)))
-        .withColumn("sealed", sealed)
-        .withColumn("document", computed_once(document))
-        .drop("sealed")
-    )
+    payloads = compute_once(pages, "payload", script_payload(script))
+    return compute_once(payloads.withColumn("sealed", sealed), "document", document).drop("sealed")
 
 
 def _describes_property() -> Column:

@@ -88,24 +88,27 @@ def nightly_changes(records: DataFrame) -> DataFrame:
 
 
 def merge_states(states: DataFrame, records: DataFrame) -> DataFrame:
-    """The latest state of every listing, from the states so far and records new to them."""
-    arriving = (
-        records.where(F.isnotnull("id"))
-        .select(*CAPTURE_ORDER, *FIELD_NAMES)
-        .distinct()
-        .withColumns({"first_seen": F.col("scraped_at"), "records": F.lit(1)})
-    )
+    """The latest state of every listing, from the states so far and records new to them.
+
+    Copies of a record matter only to the count, so only the two id columns are made distinct.
+    """
+    known = records.where(F.isnotnull("id"))
+    capture = F.struct(*CAPTURE_ORDER, *FIELD_NAMES).alias("capture")
+    captures = known.select("id", capture, F.col("scraped_at").alias("first_seen"))
+    counted = known.select("id", "record_id").distinct().select("id", F.lit(1).alias("records"))
     merged = (
-        states.unionByName(arriving)
+        states.select("id", capture, "first_seen", "records")
+        .unionByName(captures, allowMissingColumns=True)
+        .unionByName(counted, allowMissingColumns=True)
         .groupBy("id")
         .agg(
-            F.max(F.struct(*CAPTURE_ORDER, _listing())).alias("last"),
+            F.max("capture").alias("last"),
             F.min("first_seen").alias("first_seen"),
             F.sum("records").alias("records"),
         )
     )
-    return merged.select(
-        "last.record_id", "last.scraped_at", "first_seen", "records", "last.listing.*"
+    return merged.select("last.*", "first_seen", "records").select(
+        "record_id", "scraped_at", "first_seen", "records", *FIELD_NAMES
     )
 
 

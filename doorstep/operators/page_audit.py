@@ -68,17 +68,23 @@ def data_script_positions(pages: DataFrame) -> DataFrame:
 
 def field_states(pages: DataFrame) -> DataFrame:
     """Per category and field: on how many good pages it is absent, null, falsy, unfit or filled."""
-    probed = extraction.probe_fields(extraction.good_pages(pages), "category")
-    states = [f"{json_values.field_state(field, 'payload')} AS {field.name}" for field in FIELDS]
-    counts = [
-        F.count_if(F.col("state") == state).alias(f"n_{state}")
-        for state in json_values.FIELD_STATES
+    records = extraction.read_fields(extraction.good_pages(pages), "category", "document")
+    findings = [
+        f"IF({f.name} IS NULL, to_json({json_values.value_sql(f)}), 'filled') AS {f.name}"
+        for f in FIELDS
     ]
+    found = F.col("found")
     return (
-        probed.selectExpr("category", *states)
-        .unpivot("category", None, "field_name", "state")
+        records.selectExpr("category", *findings)
+        .unpivot("category", None, "field_name", "found")
         .groupBy("category", "field_name")
-        .agg(*counts)
+        .agg(
+            F.count_if(found.isNull()).alias("n_absent"),
+            F.count_if(found == "null").alias("n_null"),
+            F.count_if(found.isin(*json_values.FALSY_JSON)).alias("n_falsy"),
+            F.count_if(~found.isin("null", "filled", *json_values.FALSY_JSON)).alias("n_unfit"),
+            F.count_if(found == "filled").alias("n_filled"),
+        )
     )
 
 
@@ -88,11 +94,13 @@ def path_census(pages: DataFrame) -> DataFrame:
     paths = json_values.json_paths(F.col("document"), max_depth=opening_brackets)
     return (
         extraction.good_pages(pages)
-        .select("crawl_date", F.inline(paths))
-        .groupBy("json_path", "json_type")
+        .select("crawl_date", F.explode(paths).alias("label"))
+        .groupBy("label")
         .agg(
             F.count("*").alias("fetches"),
             F.min("crawl_date").alias("first_date"),
             F.max("crawl_date").alias("last_date"),
         )
+        .withColumn("label", F.split("label", ":", 2))
+        .selectExpr("label[1] AS json_path", "label[0] AS json_type", "* EXCEPT (label)")
     )

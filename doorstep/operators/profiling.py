@@ -86,21 +86,29 @@ def by_category_value(listings: DataFrame, *kept: str) -> DataFrame:
 
 def category_values(records: DataFrame) -> DataFrame:
     """Every value of the category fields: how common it is, and when it was first and last seen."""
-    per_listing = records.groupBy("id", *CATEGORY_FIELDS).agg(
+    value = ["field_name", "field_value"]
+    per_combination = records.groupBy(CATEGORY_FIELDS).agg(
         F.count_distinct("record_id").alias("records"),
         F.min("ingest_date").alias("first_date"),
         F.max("ingest_date").alias("last_date"),
     )
-    return (
-        by_category_value(per_listing, "id", "records", "first_date", "last_date")
-        .groupBy("field_name", "field_value")
+    seen = (
+        by_category_value(per_combination, "records", "first_date", "last_date")
+        .groupBy(value)
         .agg(
             F.sum("records").alias("records"),
-            F.count_distinct("id").alias("listings"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
     )
+    listings = (
+        by_category_value(records.select("id", *CATEGORY_FIELDS).distinct(), "id")
+        .groupBy(value)
+        .agg(F.count_distinct("id").alias("listings"))
+    )
+    return seen.join(listings, value).select(
+        *value, "records", "listings", "first_date", "last_date"
+    )
 
 
 def nightly_id_sketches(records: DataFrame) -> DataFrame:

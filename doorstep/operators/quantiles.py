@@ -25,7 +25,7 @@ def values_at(
     """
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
     placed = scan(
-        into_sequences(counts, keys, [value]),
+        into_sequences(counts, keys, [value], drop_copies=False),
         keys,
         [value],
         below=Total("copies"),

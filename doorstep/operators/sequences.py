@@ -24,20 +24,27 @@ def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return last.select(*keys, "last.*").select(rows.columns)
 
 
-def into_sequences(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The distinct ``rows``, laid out so that any number of ``scan`` calls share one shuffle.
+def into_sequences(
+    rows: DataFrame, keys: list[str], order: list[str], drop_copies: bool = True
+) -> DataFrame:
+    """Lay ``rows`` out so that any number of ``scan`` calls share one shuffle.
 
-    Keys are not null, and ``order`` tells a key's distinct rows apart.
+    Keys are not null, and ``order`` tells a key's distinct rows apart. Whole copies of a row are
+    dropped on the way; a caller that has none can save that step.
     """
+
+    def once(table: DataFrame) -> DataFrame:
+        return table.distinct() if drop_copies else table
+
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return rows.repartition(*keys).distinct()
+        return once(rows.repartition(*keys))
     slices = 2 * shuffle_width(rows.sparkSession)
-    ranged = rows.where(is_hot).distinct().repartitionByRange(slices, *keys, *order)
+    ranged = once(rows.where(is_hot)).repartitionByRange(slices, *keys, *order)
     # Range boundaries differ from one evaluation to the next, so the slices are stored.
     hot = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
     ordinary = rows.where(~is_hot).withColumn(SLICE, F.lit(_UNSLICED))
-    return ordinary.unionByName(hot).repartition(*keys, SLICE).distinct()
+    return once(ordinary.unionByName(hot).repartition(*keys, SLICE))
 
 
 @dataclass(frozen=True)

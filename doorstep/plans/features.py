@@ -44,7 +44,8 @@ def encode_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "encodings")
     learned = encoding.CategoryEncodings.learn(_priced_categories(spark, data_dir))
     storage.save_encodings(learned, path)
-    arriving = cleaning.fill_gaps(_file_records(spark, data_dir))
+    records = csv_records.text_records(DataFolder(spark, data_dir).category_lines())
+    arriving = cleaning.fill_gaps(records.select(*csv_records.LINE_KEY, *CATEGORY_FIELDS))
     encoded = storage.load_encodings(spark, path).apply(arriving)
     return encoded.select(*csv_records.LINE_KEY, *encoding.ENCODED, "unseen_fields")
 
@@ -56,8 +57,9 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the listings in the category files have moved from those in the store."""
-    old = cleaning.clean(DataFolder(spark, data_dir).records())
-    return diagnostics.feature_drift(old, cleaning.clean(_file_records(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    arriving = csv_records.typed_records(data.category_lines())
+    return diagnostics.feature_drift(cleaning.clean(data.records()), cleaning.clean(arriving))
 
 
 def baseline_price_mae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,3 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_clean(spark, data_dir).select("record_id", "price", *CATEGORY_FIELDS))
-
-
-def _file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_records.typed_records(DataFolder(spark, data_dir).category_lines())

@@ -21,23 +21,23 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_search_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per fetch of a search result page."""
-    return _read_pages(spark, path, schema.SEARCH_PAGE_SCHEMA)
+    return _read_texts(spark, path, schema.SEARCH_PAGE_SCHEMA)
 
 
 def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per fetch of a listing's page."""
-    return _read_pages(spark, path, schema.LISTING_PAGE_SCHEMA)
+    return _read_texts(spark, path, schema.LISTING_PAGE_SCHEMA)
 
 
 def read_web_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages of any site, without crawl details."""
-    return _read_pages(spark, path, schema.WEB_PAGE_SCHEMA)
+    return _read_texts(spark, path, schema.WEB_PAGE_SCHEMA)
 
 
 def read_category_lines(spark: SparkSession, **paths: str) -> DataFrame:
     """The CSV line tables of the named categories as one table."""
-    reader = spark.read.schema(schema.CSV_LINE_SCHEMA)
-    return union_labelled("category", **{name: reader.parquet(path) for name, path in paths.items()})
+    files = {name: _read_texts(spark, path, schema.CSV_LINE_SCHEMA) for name, path in paths.items()}
+    return union_labelled("category", **files)
 
 
 def union_labelled(label: str, **parts: DataFrame) -> DataFrame:
@@ -49,17 +49,17 @@ def union_labelled(label: str, **parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 
-def _read_pages(spark: SparkSession, path: str, page_schema: str) -> DataFrame:
-    """Read pages so that all cores share the parsing.
+def _read_texts(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
+    """Read pages or lines, keyed by their first column, so that all cores share the parsing.
 
-    HTML compresses so well that a table too small to be split can still be a lot of work. Only
+    Text compresses so well that a table too small to be split can still be a lot of work. Only
     such a table is shuffled; any larger one is parsed where it is read.
     """
-    pages = spark.read.schema(page_schema).parquet(path)
+    texts = spark.read.schema(table_schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if 2 * pages.rdd.getNumPartitions() > cores:
-        return pages
-    return pages.repartition(cores, "page_id")
+    if 2 * texts.rdd.getNumPartitions() > cores:
+        return texts
+    return texts.repartition(cores, texts.columns[0])
 
 
 @dataclass(frozen=True)
