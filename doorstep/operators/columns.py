@@ -22,11 +22,10 @@ def type_fields(texts: DataFrame) -> DataFrame:
     Each rule is applied to an array of all fields of its type. Spelled out per field, the rules
     make a generated method too long for the JVM to compile.
     """
-    names = {dtype: [field.name for field in FIELDS if field.dtype == dtype] for dtype in READERS}
-    arrays = [F.transform(F.array(names[dtype]), READERS[dtype]).alias(dtype) for dtype in READERS]
-    values = {
-        name: F.expr(f"typed.`{dtype}`[{at}]")
-        for dtype in READERS
-        for at, name in enumerate(names[dtype])
-    }
+    present = set(texts.columns)
+    arrays, values = [], {}
+    for dtype, read in READERS.items():
+        names = [field.name for field in FIELDS if field.dtype == dtype and field.name in present]
+        arrays.append(F.transform(F.array(names).cast("array<string>"), read).alias(dtype))
+        values |= {name: F.expr(f"typed.`{dtype}`[{at}]") for at, name in enumerate(names)}
     return compute_once(texts, "typed", F.struct(arrays)).withColumns(values).drop("typed")

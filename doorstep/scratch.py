@@ -12,7 +12,8 @@ from doorstep.sources.stores import replace_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Nothing but this process writes under this name, which is what makes it safe to remove.
-_OWN_FOLDER = f"doorstep-{uuid.uuid4().hex}"
+_OWN_NAME = f"doorstep-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,19 +22,19 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="doorstep-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="doorstep-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """This process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    folder = f"{shared_folder(spark)}/{_OWN_NAME}"
+    _own_folders.add(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,7 +44,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove what this process put in the shared folder, once no result depends on it."""
-    filesystem.remove(spark, scratch_folder(spark))
+    while _own_folders:
+        filesystem.remove(spark, _own_folders.pop())
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -44,6 +44,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The listing fields of any CSV with a header line, as text under their column names.
+
+    Columns may come in any order, and those that the file lacks stay absent. The id column is the
+    one whose header begins with the word ID, since exports add the name of the site to it.
+    """
+    table = spark.read.options(**DIALECT).csv(path, header=True, enforceSchema=False)
+    names = {field.csv_header: field.name for field in FIELDS}
+    names |= {header: "id" for header in table.columns if header.split(" ")[0] == "ID"}
+    present = [names[header] for header in table.columns if header in names]
+    return table.withColumnsRenamed(names).select(present)
+
+
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole CSV at ``path``, and return it as read back."""
     write_csv(rows, path)

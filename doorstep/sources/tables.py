@@ -1,5 +1,7 @@
 """The input tables, read with their declared schemas."""
 
+import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,6 +42,11 @@ def read_category_lines(spark: SparkSession, **paths: str) -> DataFrame:
     return union_labelled("category", **files)
 
 
+def of_nights(pages: DataFrame, nights: Sequence[datetime.date]) -> DataFrame:
+    """The pages that were fetched in the given nights; all pages if none is given."""
+    return pages.where(F.col("crawl_date").isin(*nights)) if nights else pages
+
+
 def union_labelled(label: str, **parts: DataFrame) -> DataFrame:
     """All rows of the named parts, with the part's name in the column ``label``.
 
