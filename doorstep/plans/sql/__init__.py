@@ -12,6 +12,11 @@ from doorstep.schema import FIELD_NAMES
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_sql(name: str) -> bool:
+    """Whether the named result is stated here. Estimates and model output are not."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def duckdb_sql(name: str) -> str:
     """One self-contained statement for the named result."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())

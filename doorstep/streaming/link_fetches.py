@@ -39,7 +39,7 @@ def match_fetches(search_pages: DataFrame, listing_pages: DataFrame, output: str
         found = first_fetches(events.where(F.col("day").isin(needed)))
         stores.replace_nights(found.where(F.col("day").isin(changed)), matches, "day")
 
-    drain(crawl_events(search_pages, listing_pages), output, handle)
+    drain(crawl_events(search_pages, listing_pages), f"{output}/progress", handle)
     return stores.read_store(search_pages.sparkSession, matches, MATCH_SCHEMA)
 
 

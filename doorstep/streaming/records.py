@@ -18,14 +18,17 @@ _PRICE_STATE_SCHEMA = (
 )
 
 
-def ingest(records: DataFrame, output: str) -> DataFrame:
-    """Add each arriving record to ``<output>/store`` unless it is there, and return the store."""
+def ingest(records: DataFrame, output: str, progress: str | None = None) -> DataFrame:
+    """Add each arriving record to ``<output>/store`` unless it is there, and return the store.
+
+    Another stream can feed the same store, one at a time, under a ``progress`` of its own.
+    """
     store = f"{output}/store"
 
     def handle(batch: DataFrame, _: int) -> None:
         _append_unseen(_with_digest(batch), store)
 
-    drain(records, output, handle)
+    drain(records, progress or f"{output}/progress", handle)
     return read_store(records.sparkSession, store, LISTING_SCHEMA)
 
 
@@ -43,7 +46,7 @@ def clean_lines(lines: DataFrame, output: str) -> DataFrame:
         usable = csv_records.typed_records(batch).where(cleaning.is_usable())
         _append_unseen(cleaning.fill_gaps(_with_digest(usable)), table)
 
-    drain(lines, output, handle)
+    drain(lines, f"{output}/progress", handle)
     return read_store(lines.sparkSession, table, cleaning.CLEAN_SCHEMA)
 
 
@@ -72,7 +75,7 @@ def track_prices(records: DataFrame, output: str) -> DataFrame:
     states = priced_captures(records).selectExpr(
         "id", f"{capture} AS first", f"{capture} AS last", "price AS min_price", "price AS max_price"
     )
-    drain(states, output, handle)
+    drain(states, f"{output}/progress", handle)
     return snapshots.read_published(records.sparkSession, table, _PRICE_STATE_SCHEMA).selectExpr(
         "id",
         "first.price AS first_price",

@@ -1,10 +1,16 @@
-"""Comparing results, and running the SQL that states them."""
+"""Comparing results, running the SQL that states them, and interrupting jobs."""
 
 import datetime
+import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 
@@ -42,6 +48,31 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, rows)
 
 
+def values_by(table: DataFrame, key: str, value: str) -> list:
+    """The values of one column, in the order of another."""
+    return [row[1] for row in sorted(table.select(key, value).collect(), key=lambda row: row[0])]
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def interrupted(owner: object, step: str, after_call: int = 1) -> Iterator[None]:
+    """Expect the block to die right after the given call of the function ``owner.step``."""
+    original, calls = getattr(owner, step), itertools.count(1)
+
+    def dying(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) == after_call:
+            raise Interrupted("interrupted by the test")
+        return result
+
+    with mock.patch.object(owner, step, dying):
+        with pytest.raises((Interrupted, StreamingQueryException), match="interrupted by the test"):
+            yield
+
+
 def physical_plan(table: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return table._jdf.queryExecution().executedPlan().toString()
