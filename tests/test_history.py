@@ -67,7 +67,7 @@ def test_nightly_changes_compare_with_the_last_night_that_had_the_listing(spark)
 @pytest.mark.usefixtures("at_any_size")
 def test_ids_are_grouped_through_chains_of_shared_fingerprints(spark):
     def offer(number, income, **fields):
-        return record(id=number, cadastral_income=income, **fields)
+        return record(id=number, type="HOUSE", cadastral_income=income, **fields)
 
     rows = records(
         spark,
