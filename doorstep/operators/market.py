@@ -22,13 +22,14 @@ MIN_MARKET_ROWS = 10
 # Approximate quantiles are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 1_000
 
-_MEASURABLE = "price > 0 AND area > 0"
+# The listings that have a meaningful price per square metre.
+MEASURABLE = "price > 0 AND area > 0"
 
 
 def postcode_price_stats(clean: DataFrame) -> DataFrame:
     """Counts, the mean price and exact medians per postcode and property type."""
     rows = materialize(
-        clean.where(_MEASURABLE).select("postal_code", or_unknown("type"), "id", "price", "area")
+        clean.where(MEASURABLE).select("postal_code", or_unknown("type"), "id", "price", "area")
     )
     totals = rows.groupBy(LOCAL_MARKET).agg(
         F.count("*").alias("row_count"),
@@ -51,7 +52,7 @@ def segment_rollup(clean: DataFrame) -> DataFrame:
     """
     summed = ["price", "area", "garden", "terrace", "swimmingpool"]
     segments = (
-        clean.where(_MEASURABLE)
+        clean.where(MEASURABLE)
         .groupBy(*map(or_unknown, SEGMENT))
         .agg(F.count("*").alias("row_count"), *[F.sum(name).alias(name) for name in summed])
     )
@@ -73,7 +74,7 @@ def segment_rollup(clean: DataFrame) -> DataFrame:
 
 def weekly_trend(records: DataFrame) -> DataFrame:
     """The median price per square metre by week and type. A listing counts once a week."""
-    captures = records.where(f"id IS NOT NULL AND {_MEASURABLE}").select(
+    captures = records.where(f"id IS NOT NULL AND {MEASURABLE}").select(
         "id",
         week_start(utc_date("scraped_at")).alias("week_start"),
         *CAPTURE_ORDER,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import cleaning, market
+from doorstep.pricing.factors import price_factors
 from doorstep.sources.tables import DataFolder
 
 
@@ -29,3 +30,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high asking prices per postcode, over all captures."""
     return market.approx_price_quantiles(DataFolder(spark, data_dir).records())
+
+
+def additive_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What postcode, subtype, state and type of sale each do to the price per square metre."""
+    return price_factors(cleaning.clean(DataFolder(spark, data_dir).records()))
