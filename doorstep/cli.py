@@ -5,18 +5,22 @@ import datetime
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import SparkSession
 
 from doorstep.commands import COMMANDS
 from doorstep.plans.catalogue import QUERIES
 from doorstep.schema import CRAWL_CATEGORIES
 from doorstep.scratch import discard_scratch
 from doorstep.session import build_session
+from doorstep.sources import filesystem
 from doorstep.sources.catalog import MissingTableError
 
 _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-OPTIONS = {
+INPUT_LOCATIONS = {
     "search_pages": {"help": "table of fetched search pages"},
     "listing_pages": {"help": "table of fetched listing pages"},
     "houses": {"help": "line table of the house file"},
@@ -25,6 +29,10 @@ OPTIONS = {
     "export": {"help": "Parquet table with some or all of the listing fields"},
     "csv": {"help": "CSV text with a header line"},
     "data": {"help": "folder that holds the input tables"},
+}
+
+OPTIONS = {
+    **INPUT_LOCATIONS,
     "model": {"help": "location of the price model"},
     "output": {"help": "location to write to"},
     "table": {"help": "name of a table in the catalog"},
@@ -37,6 +45,7 @@ OPTIONS = {
     "script_index": {"help": "position of the data script, from 0", "type": int},
     "rounds": {"help": "number of boosting rounds", "type": int},
     "strict": {"help": "stop at an unreadable value", "action": "store_true"},
+    "multiline": {"help": "allow line breaks inside quoted values", "action": "store_true"},
 }
 
 
@@ -64,8 +73,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("doorstep").setLevel(logging.INFO)
     spark = build_session()
     try:
+        _check_output_spares_inputs(spark, options)
         COMMANDS[options.pop("command")](spark, **options)
-    except (MissingTableError, FileNotFoundError) as error:
+    except (MissingTableError, FileNotFoundError, FileExistsError) as error:
         sys.exit(str(error))
     finally:
         discard_scratch(spark)
+
+
+def _check_output_spares_inputs(spark: SparkSession, options: Mapping[str, Any]) -> None:
+    if "output" not in options:
+        return
+    output = filesystem.absolute(spark, options["output"]).rstrip("/")
+    for name in INPUT_LOCATIONS.keys() & options.keys():
+        if f"{filesystem.absolute(spark, options[name])}/".startswith(f"{output}/"):
+            raise FileExistsError(f"The output would replace the input {options[name]}.")

@@ -146,9 +146,11 @@ def clean_export(spark: SparkSession, export: str, output: str) -> None:
 
 
 @command
-def clean_csv(spark: SparkSession, csv: str, output: str, strict: bool = False) -> None:
+def clean_csv(
+    spark: SparkSession, csv: str, output: str, strict: bool = False, multiline: bool = False
+) -> None:
     """Replace the cleaned CSV with the usable rows of a CSV export."""
-    cleaning.clean_export(csv_records.typed_export(read_csv_text(spark, csv), strict), output)
+    cleaning.clean_text_export(read_csv_text(spark, csv, multiline), output, strict)
 
 
 @command
@@ -159,9 +161,15 @@ def train(spark: SparkSession, records: str, model: str, rounds: int = Boosting.
 
 
 @command
-def train_csv(spark: SparkSession, csv: str, model: str, rounds: int = Boosting.rounds) -> None:
+def train_csv(
+    spark: SparkSession,
+    csv: str,
+    model: str,
+    rounds: int = Boosting.rounds,
+    multiline: bool = False,
+) -> None:
     """Fit, test and save the price model on a cleaned CSV."""
-    listings = csv_records.typed_export(read_csv_text(spark, csv), strict=True)
+    listings = csv_records.typed_export(read_csv_text(spark, csv, multiline), strict=True)
     training.train(cleaning_rules.fill_gaps(listings), model, Boosting(rounds=rounds))
 
 
@@ -169,7 +177,7 @@ def train_csv(spark: SparkSession, csv: str, model: str, rounds: int = Boosting.
 def score(spark: SparkSession, records: str, model: str, output: str) -> None:
     """Estimate a price for the stored listings that show none."""
     listings = cleaning_rules.unpriced(tables.read_records(spark, records))
-    replace_table(training.score(listings, load_model(spark, model)), output)
+    replace_table(load_model(spark, model).predict(listings), output)
 
 
 @command

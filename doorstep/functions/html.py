@@ -8,43 +8,53 @@ passed by. No repetition gives back what it took, so time is linear in the size
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def _up_to(stops: str) -> str:
+    """All characters before the next of ``stops``. Java matches this faster than ``[^...]*+``."""
+    return f"(?>[^{stops}]*)"
+
+
+def _quoted(quote: str) -> str:
+    return f"{quote}{_up_to(quote)}{quote}?+"
+
+
 _SPACE = r"\t\n\f\r "
-_NAME_END = rf"(?=[{_SPACE}/>])"
-_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
-_GAP = rf"[{_SPACE}/]++"
-_VALUE = rf"""(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+)"""
-_ATTRIBUTE = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+(?:{_EQUALS}{_VALUE})?+"
-_ATTRIBUTES = rf"(?:{_GAP}|{_ATTRIBUTE})*+"
+_QUOTES = ('"', "'")
+_NAME_END = f"(?=[{_SPACE}/>])"
+_EQUALS = f"[{_SPACE}]*+=[{_SPACE}]*+"
+_GAP = f"[{_SPACE}/]++"
+_BARE_VALUE = _up_to(f"{_SPACE}>")
+_VALUE = "|".join([*map(_quoted, _QUOTES), _BARE_VALUE])
+_ATTRIBUTE = f"[^{_SPACE}/>]{_up_to(f'{_SPACE}/>=')}(?:{_EQUALS}(?:{_VALUE}))?+"
+_ATTRIBUTES = f"(?:{_GAP}|{_ATTRIBUTE})*+"
+_TEXT = _up_to("<")
 
 
 def _start_tag(name: str) -> str:
-    return rf"<{name}{_NAME_END}{_ATTRIBUTES}>"
+    return f"<{name}{_NAME_END}{_ATTRIBUTES}>"
 
 
 def _raw_text(name: str) -> str:
     """Everything up to the element's end tag, or to the end of a page that lacks it."""
-    return rf"(?:[^<]++|<(?!/{name}{_NAME_END}))*+"
+    return f"{_TEXT}(?:<(?!/{name}{_NAME_END}){_TEXT})*+"
 
 
-_TOKENS = (
-    r"[^<]++",
-    r"<!--(?:-?>|.*?(?:--!?>|\z))",
-    _start_tag("script") + _raw_text("script"),
-    _start_tag("style") + _raw_text("style"),
-    rf"</?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?",
-    r"<[!?/][^>]*+>?",
-    r"<",
-)
-_SKIP_TOKENS = rf"(?is)\G(?>{'|'.join(_TOKENS)})*?"
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
+_RAW_ELEMENTS = [_start_tag(name) + _raw_text(name) for name in ("script", "style")]
+_TAG = f"</?[a-z]{_up_to(f'{_SPACE}/>')}{_ATTRIBUTES}>?"
+_DECLARATION = f"<[!?/]{_up_to('>')}>?"
+_MARKUP = "|".join([_COMMENT, *_RAW_ELEMENTS, _TAG, _DECLARATION, "<"])
+_SKIP_TOKENS = rf"(?is)\G{_TEXT}(?>(?:{_MARKUP}){_TEXT})*?"
 
-_HREF = rf"href(?=[{_SPACE}/>=])"
-_CAPTURED_VALUE = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)["']?+"""
+_HREF = f"href(?=[{_SPACE}/>=])"
+_INSIDE_QUOTES = [f"(?<={quote}){_up_to(quote)}" for quote in _QUOTES]
+_CAPTURED_VALUE = f"""["']?+({"|".join([*_INSIDE_QUOTES, _BARE_VALUE])})["']?+"""
 
 ANCHOR_PATTERN = (
-    rf"{_SKIP_TOKENS}<a{_NAME_END}(?:{_GAP}|(?!{_HREF}){_ATTRIBUTE})*+"
-    rf"{_HREF}(?:{_EQUALS}{_CAPTURED_VALUE})?+{_ATTRIBUTES}>"
+    f"{_SKIP_TOKENS}<a{_NAME_END}(?:{_GAP}|(?!{_HREF}){_ATTRIBUTE})*+"
+    f"{_HREF}(?:{_EQUALS}{_CAPTURED_VALUE})?+{_ATTRIBUTES}>"
 )
-SCRIPT_PATTERN = rf"{_SKIP_TOKENS}{_start_tag('script')}({_raw_text('script')})"
+SCRIPT_PATTERN = f"{_SKIP_TOKENS}{_start_tag('script')}({_raw_text('script')})"
 
 
 def anchor_targets(html: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DATA_ASSIGNMENT = "window.classified="
 
 # Unicode white space and the four ASCII separator controls.
-_WHITE_SPACE = r"(?U:[\s\x1c-\x1f])"
+_WHITE_SPACE = r"[ \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 
 
 def script_payload(script: Column) -> Column:
@@ -20,7 +20,7 @@ def script_payload(script: Column) -> Column:
     """
     compact = F.regexp_replace(script, _WHITE_SPACE, "")
     unassigned = F.regexp_replace(compact, DATA_ASSIGNMENT, "")
-    return F.substring(unassigned, 1, F.length(unassigned) - 1)
+    return F.regexp_extract(unassigned, "(?s)(.*).", 1)
 
 
 def data_script_index(scripts: Column) -> Column:

@@ -56,10 +56,12 @@ def load_table(lines: DataFrame, name: str, path: str) -> dict[str, int]:
     catalog.create_table(spark, name, path, csv_records.TYPED_SCHEMA, partition_by="ingest_date")
     table = catalog.read_table(spark, name)
     loaded = table.where(F.col("ingest_date").isin(nights_of(lines, "ingest_date")))
-    fresh = lines.join(loaded, csv_records.LINE_KEY, "left_anti").hint("rebalance", "ingest_date")
+    fresh = csv_records.checked_records(lines.join(loaded, csv_records.LINE_KEY, "left_anti"))
 
     unreadable = Observation()
-    typed = csv_records.typed_records(fresh, unreadable)
-    typed.select(table.columns).write.insertInto(name)
+    checked = fresh.select("unreadable.*").columns
+    counts = [F.count_if(f"unreadable.{field}").alias(field) for field in checked]
+    by_night = fresh.hint("rebalance", "ingest_date").observe(unreadable, *counts)
+    by_night.select(table.columns).write.insertInto(name)
     log.info("Unreadable values per field: %s", unreadable.get)
     return unreadable.get

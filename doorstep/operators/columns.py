@@ -1,5 +1,7 @@
 """Projections that the page and CSV readers share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
-def type_fields(texts: DataFrame) -> DataFrame:
-    """Replace the text of the numeric and flag fields by its value, or by null if it has none.
+def type_fields(texts: DataFrame, strict: bool = False) -> DataFrame:
+    """Replace the text of the numeric and flag fields by its value.
+
+    Text that spells no value becomes null or, if ``strict``, stops the job.
 
     Each rule is applied to an array of all fields of its type. Spelled out per field, the rules
     make a generated method too long for the JVM to compile.
@@ -26,6 +30,15 @@ def type_fields(texts: DataFrame) -> DataFrame:
     arrays, values = [], {}
     for dtype, read in READERS.items():
         names = [field.name for field in FIELDS if field.dtype == dtype and field.name in present]
-        arrays.append(F.transform(F.array(names).cast("array<string>"), read).alias(dtype))
+        rule = _or_raise(read, names) if strict else read
+        arrays.append(F.transform(F.array(names).cast("array<string>"), rule).alias(dtype))
         values |= {name: F.expr(f"typed.`{dtype}`[{at}]") for at, name in enumerate(names)}
     return compute_once(texts, "typed", F.struct(arrays)).withColumns(values).drop("typed")
+
+
+def _or_raise(read: Callable[[Column], Column], names: list[str]) -> Callable[..., Column]:
+    def read_strictly(text: Column, at: Column) -> Column:
+        complaint = F.format_string("Unreadable %s: %s", F.lit(names)[at], text)
+        return F.when(text.isNotNull(), F.coalesce(read(text), F.raise_error(complaint)))
+
+    return read_strictly

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.jobs import crawling, loading
+from doorstep.jobs import cleaning, crawling, loading
 from doorstep.operators import crawl
 from doorstep.scratch import new_folder
+from doorstep.sources.csv_files import read_csv_text
 from doorstep.sources.tables import DataFolder
 
 
@@ -18,11 +19,27 @@ def crawl_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _crawl_category(spark, data_dir, "apartment")
 
 
+def crawl_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure logs of both nightly crawls: every link that gave no record, and why."""
+    output = new_folder(spark, "crawl")
+    crawling.crawl(*_page_tables(spark, data_dir), output)
+    houses = crawling.read_failure_log(spark, output, "house")
+    return houses.unionByName(crawling.read_failure_log(spark, output, "apartment"))
+
+
 def standalone_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined CSV of a one-off crawl of both categories."""
     return crawling.crawl_to_csv(*_page_tables(spark, data_dir), new_folder(spark, "crawl-csv"))
 
 
+def standalone_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned CSV of a one-off crawl, made from its combined CSV like from any export."""
+    output = new_folder(spark, "crawl-csv")
+    crawling.crawl_to_csv(*_page_tables(spark, data_dir), output)
+    combined = read_csv_text(spark, f"{output}/combined", multiline=True)
+    return cleaning.clean_text_export(combined, f"{output}/cleaned").table
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each night's linked listings were new, fetched and extracted."""
     return crawl.coverage(*_page_tables(spark, data_dir))

@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from doorstep.operators import cleaning, csv_records
 from doorstep.pricing import diagnostics, encoding, features, storage
 from doorstep.pricing.evaluation import baseline_errors
-from doorstep.schema import CATEGORY_FIELDS, FIELD_NAMES
+from doorstep.schema import CATEGORY_FIELDS
 from doorstep.scratch import materialize, new_folder
 from doorstep.sources.tables import DataFolder
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean listings as five categories, fourteen mean-filled numbers and the price."""
-    converted = features.as_features(_clean(spark, data_dir))
-    table = materialize(converted.select("record_id", *FIELD_NAMES))
-    return features.fill_means(table, features.column_means(table))
+    return features.feature_table(materialize(_clean(spark, data_dir)))
 
 
 def mean_fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The queries' results stated in DuckDB's SQL, as an independent check on the Spark code.
 
 Each file is one statement over views named after the input tables. A line ``-- uses: a, b`` names
-the other files whose results it reads. ``$fields`` stands for the 20 listing fields in order.
+the other files whose results it reads. ``$fields`` stands for the 20 listing fields in order, and
+``$fills`` for the columns that cleaning changes.
 """
 
 import re
@@ -11,6 +12,21 @@ from doorstep.schema import FIELD_NAMES
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
+_FILLS = """
+    coalesce(fireplace, false)::INT AS fireplace,
+    coalesce(garden, false)::INT AS garden,
+    coalesce(terrace, false)::INT AS terrace,
+    coalesce(furnished, false)::INT AS furnished,
+    coalesce(swimmingpool, false)::INT AS swimmingpool,
+    coalesce(frontages, 0) AS frontages,
+    coalesce(garden_surface, 0) AS garden_surface,
+    coalesce(terrace_surface, 0) AS terrace_surface,
+    coalesce(cadastral_income, 0) AS cadastral_income,
+    coalesce(plot_surface, 0) AS plot_surface,
+    coalesce(kitchen, 'NO_INFO') AS kitchen,
+    coalesce(state_of_building, 'NO_INFO') AS state_of_building
+"""
+
 
 def has_sql(name: str) -> bool:
     """Whether the named result is stated here. Estimates and model output are not."""
@@ -20,7 +36,8 @@ def has_sql(name: str) -> bool:
 def duckdb_sql(name: str) -> str:
     """One self-contained statement for the named result."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}".replace("$fields", ", ".join(FIELD_NAMES))
+    statement = f"WITH {steps}\nSELECT * FROM {name}"
+    return statement.replace("$fields", ", ".join(FIELD_NAMES)).replace("$fills", _FILLS)
 
 
 def _steps(name: str) -> dict[str, str]:

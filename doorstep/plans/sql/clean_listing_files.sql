@@ -1,19 +1,6 @@
 -- The cleaning rules applied to the category files.
 -- uses: load_listing_table
-SELECT * REPLACE (
-    coalesce(fireplace, false)::INT AS fireplace,
-    coalesce(garden, false)::INT AS garden,
-    coalesce(terrace, false)::INT AS terrace,
-    coalesce(furnished, false)::INT AS furnished,
-    coalesce(swimmingpool, false)::INT AS swimmingpool,
-    coalesce(frontages, 0) AS frontages,
-    coalesce(garden_surface, 0) AS garden_surface,
-    coalesce(terrace_surface, 0) AS terrace_surface,
-    coalesce(cadastral_income, 0) AS cadastral_income,
-    coalesce(plot_surface, 0) AS plot_surface,
-    coalesce(kitchen, 'NO_INFO') AS kitchen,
-    coalesce(state_of_building, 'NO_INFO') AS state_of_building
-)
+SELECT * REPLACE ($fills)
 FROM (SELECT DISTINCT $fields FROM load_listing_table)
 WHERE price IS NOT NULL AND area IS NOT NULL AND bedrooms IS NOT NULL
   AND NOT regexp_matches(postal_code, '[A-Za-z]')

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.jobs.cleaning import clean_export, clean_store
 from doorstep.operators import cleaning, profiling
-from doorstep.schema import FIELD_NAMES, RECORD_SCHEMA
+from doorstep.schema import FIELD_NAMES
 from doorstep.scratch import new_folder
-from doorstep.sources import catalog, filesystem
+from doorstep.sources import catalog
 from doorstep.sources.stores import replace_table
 from doorstep.sources.tables import DataFolder, union_labelled
 
+STORE_NAME = "stored_listings"
+
 
 def preview_listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of the store, read through its name in the catalog."""
-    path = DataFolder(spark, data_dir).path("raw_listings")
-    name = f"stored_listings_{filesystem.fingerprint(spark, path)}"
-    catalog.create_table(spark, name, path, RECORD_SCHEMA)
-    return catalog.preview(spark, name).select("record_id", *FIELD_NAMES)
+    DataFolder(spark, data_dir).records().createOrReplaceTempView(STORE_NAME)
+    return catalog.preview(spark, STORE_NAME).select("record_id", *FIELD_NAMES)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,29 +34,24 @@ _SPLIT_RESOLUTION = 1_000_000
 Means = Mapping[str, float | None]
 
 
-def as_features(clean: DataFrame) -> DataFrame:
-    """Categories with 'Unknown' for null, and all other listing fields as doubles.
+def feature_means(clean: DataFrame) -> Means:
+    """The mean of each numeric feature of clean listings; None for one without values."""
+    means = [F.avg(_number(name)).alias(name) for name in NUMERIC_FEATURES]
+    return clean.agg(*means).first().asDict()
 
-    A postcode that is not a plain number becomes null. Missing numbers are left to ``fill_means``,
-    since the caller decides which rows the means may be learned from. The id is a feature like
-    any other; ``listing_id`` keeps its exact value.
-    """
-    postcode = F.col("postal_code")
-    columns = {name: F.expr(f"double({name})") for name in NUMERIC_FEATURES}
-    columns["postal_code"] = F.when(postcode.rlike(_NUMERIC_POSTCODE), postcode.try_cast("double"))
-    columns["listing_id"] = F.col("id")
-    return clean.withColumns(columns | {name: or_unknown(name) for name in CATEGORY_FIELDS})
 
+def numeric_features(means: Means) -> dict[str, Column]:
+    """A clean listing's numeric features as doubles, with the given means for missing ones.
 
-def column_means(rows: DataFrame, names: list[str] = NUMERIC_FEATURES) -> Means:
-    """The mean of each named column, None for one without values."""
-    return rows.selectExpr(*[f"avg({name}) AS {name}" for name in names]).first().asDict()
+    The id and the postcode count as numbers; a postcode that is not a plain one is missing.
+    """
+    return {name: F.coalesce(_number(name), F.lit(means[name])) for name in NUMERIC_FEATURES}
 
 
-def fill_means(rows: DataFrame, means: Means) -> DataFrame:
-    """Replace the nulls of double columns by their given mean, where there is one."""
-    known = {name: mean for name, mean in means.items() if mean is not None}
-    return rows.fillna(known) if known else rows
+def feature_table(clean: DataFrame) -> DataFrame:
+    """Stored clean listings with 'Unknown' for missing categories and means for missing numbers."""
+    categories = {name: or_unknown(name) for name in CATEGORY_FIELDS}
+    return clean.withColumns(numeric_features(feature_means(clean)) | categories)
 
 
 def mean_filled_records(records: DataFrame) -> DataFrame:
@@ -89,3 +84,10 @@ def with_split(
     draw = F.pmod(random_draw(key, "split", seed), _SPLIT_RESOLUTION)
     is_test = draw < round(test_share * _SPLIT_RESOLUTION)
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+
+
+def _number(name: str) -> Column:
+    value = F.col(name)
+    if name == "postal_code":
+        value = F.when(value.rlike(_NUMERIC_POSTCODE), value)
+    return value.cast("double")

@@ -11,14 +11,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.pricing.features import column_means
+from doorstep.pricing.features import feature_means
 from doorstep.pricing.model import Boosting, PriceModel, TrainingSet, absolute_error
 from doorstep.sources.stores import small_table
 
 # Comparing models takes several fits, so they are shorter by default than the final one.
 TRIAL_BOOSTING = Boosting(rounds=20)
 
-_SCORE_SCHEMA = "train_rows bigint, test_rows bigint, baseline_mae double, rounds int, model_mae double"
+_SCORE_SCHEMA = (
+    "train_rows bigint, test_rows bigint, baseline_mae double, rounds int, model_mae double"
+)
 
 
 class Score(NamedTuple):
@@ -32,14 +34,14 @@ class Score(NamedTuple):
 
 
 def cross_validate(
-    features: DataFrame, folds: int = 5, settings: Boosting = TRIAL_BOOSTING
+    clean: DataFrame, folds: int = 5, settings: Boosting = TRIAL_BOOSTING
 ) -> DataFrame:
     """One score per fold. Folds go by listing id, so no listing is on both sides of a fit."""
-    spark = features.sparkSession
-    fold = F.coalesce(F.pmod("listing_id", folds), F.lit(0))
+    spark = clean.sparkSession
+    fold = F.coalesce(F.pmod("id", folds), F.lit(0))
     scores = _side_by_side(
         spark,
-        lambda held: _trial(features.where(fold != held), features.where(fold == held), settings),
+        lambda held: _trial(clean.where(fold != held), clean.where(fold == held), settings),
         range(folds),
     )
     rows = [(held, *score) for held, score in enumerate(scores) if score.test_rows]
@@ -47,33 +49,33 @@ def cross_validate(
 
 
 def backtest(
-    features: DataFrame,
+    clean: DataFrame,
     cutoffs: Sequence[datetime.date],
     horizon: datetime.timedelta = datetime.timedelta(days=7),
     settings: Boosting = TRIAL_BOOSTING,
 ) -> DataFrame:
     """One score per cutoff: fit on the rows stored by then, test on those that came next."""
-    spark, date = features.sparkSession, F.col("ingest_date")
+    spark, date = clean.sparkSession, F.col("ingest_date")
 
     def replay(cutoff: datetime.date) -> Score:
         following = (date > cutoff) & (date <= cutoff + horizon)
-        return _trial(features.where(date <= cutoff), features.where(following), settings)
+        return _trial(clean.where(date <= cutoff), clean.where(following), settings)
 
     rows = [(day, *score) for day, score in zip(cutoffs, _side_by_side(spark, replay, cutoffs))]
     return small_table(spark, rows, f"cutoff date, {_SCORE_SCHEMA}")
 
 
 def tune(
-    features: DataFrame,
+    clean: DataFrame,
     depths: Sequence[int] = (6, 8),
     learning_rates: Sequence[float] = (0.05, 0.1),
     settings: Boosting = TRIAL_BOOSTING,
 ) -> tuple[PriceModel, DataFrame]:
     """The best model of a grid, and all their scores on every fifth listing id."""
-    spark = features.sparkSession
-    held_out = F.pmod("listing_id", 5).eqNullSafe(0)
-    train, validation = features.where(~held_out), features.where(held_out)
-    training = TrainingSet.prepare(train, column_means(train))
+    spark = clean.sparkSession
+    held_out = F.pmod("id", 5).eqNullSafe(0)
+    train, validation = clean.where(~held_out), clean.where(held_out)
+    training = TrainingSet.prepare(train, feature_means(train))
     grid = sorted(product(depths, learning_rates))
 
     def attempt(point: tuple[int, float]) -> tuple[PriceModel, Score]:
@@ -95,7 +97,7 @@ def _trial(train: DataFrame, test: DataFrame, settings: Boosting) -> Score:
     """Fit and score. Fill values and encodings, too, come from the training rows alone."""
     if train.isEmpty() or test.isEmpty():
         return Score(train.count(), test.count(), None, settings.rounds, None)
-    training = TrainingSet.prepare(train, column_means(train))
+    training = TrainingSet.prepare(train, feature_means(train))
     return _score(training.fit(settings), training.size, test)
 
 

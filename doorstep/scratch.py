@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Nothing but this process writes under this name, which is what makes it safe to remove.
 _OWN_NAME = f"doorstep-{uuid.uuid4().hex}"
 _own_folders: set[str] = set()
+_own_tables: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,10 +43,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_table_name(purpose: str) -> str:
+    """A name that no table in the catalog has, for one that is needed only by this process."""
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    _own_tables.add(name)
+    return name
+
+
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove what this process put in the shared folder, once no result depends on it."""
+    """Remove this process's scratch folder and table names, once no result depends on them."""
+    while _own_tables:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": _own_tables.pop()})
     while _own_folders:
-        filesystem.remove(spark, _own_folders.pop())
+        system, folder = filesystem.locate(spark, _own_folders.pop())
+        system.delete(folder, True)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from doorstep.schema import FIELDS
+from doorstep.sources import filesystem
 
 # Fields may stand in double quotes, and a quote inside them is doubled.
 DIALECT = {"quote": '"', "escape": '"'}
@@ -31,6 +32,7 @@ _UNUSED_NULL_MARKER = "\uffff"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV at ``path``. Flags are spelled True and False, and null is left empty."""
+    filesystem.check_replaceable(rows.sparkSession, path)
     cells = [
         f"{_spelling(name, dtype)} AS `{_HEADERS.get(name, name)}`" for name, dtype in rows.dtypes
     ]
@@ -44,13 +46,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The listing fields of any CSV with a header line, as text under their column names.
 
     Columns may come in any order, and those that the file lacks stay absent. The id column is the
     one whose header begins with the word ID, since exports add the name of the site to it.
+
+    ``multiline`` lets quoted values hold line breaks. A file can then not be split among tasks,
+    so it suits folders of part files rather than one large file.
     """
-    table = spark.read.options(**DIALECT).csv(path, header=True, enforceSchema=False)
+    reader = spark.read.options(**DIALECT)
+    table = reader.csv(path, header=True, enforceSchema=False, multiLine=multiline)
     names = {field.csv_header: field.name for field in FIELDS}
     names |= {header: "id" for header in table.columns if header.split(" ")[0] == "ID"}
     present = [names[header] for header in table.columns if header in names]

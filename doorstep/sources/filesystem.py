@@ -2,35 +2,48 @@
 
 import hashlib
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system named, as Spark's readers and writers understand it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder with everything in it."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless the location is free or holds nothing but the part files of an earlier write.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped output location would
+    cost all that lies below it.
+    """
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return
+
+    def count(pattern: str) -> int:
+        return len(system.globStatus(location.suffix(f"/{pattern}")))
+
+    if system.getFileStatus(location).isFile() or count("[^._]*") > count("part-*"):
+        raise FileExistsError(f"{path} holds more than an earlier output, and is left as it is.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -40,7 +53,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -50,7 +63,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest that changes when a table is replaced, grows or shrinks. Reads no data."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     status, summary = system.getFileStatus(location), system.getContentSummary(location)
     facts = (
         status.getPath().toString(),

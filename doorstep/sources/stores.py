@@ -40,6 +40,7 @@ def nights_of(rows: DataFrame, night: str) -> list[datetime.date]:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole table at ``path``, and return the table as stored."""
+    filesystem.check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

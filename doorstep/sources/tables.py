@@ -32,8 +32,8 @@ def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_web_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Pages of any site, without crawl details."""
-    return _read_texts(spark, path, schema.WEB_PAGE_SCHEMA)
+    """Pages of any site. They come without crawl details, so each counts as a good fetch."""
+    return _read_texts(spark, path, schema.WEB_PAGE_SCHEMA).withColumn("status", F.lit(200))
 
 
 def read_category_lines(spark: SparkSession, **paths: str) -> DataFrame:

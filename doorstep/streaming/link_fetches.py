@@ -26,7 +26,7 @@ _ONE_DAY = datetime.timedelta(days=1)
 
 
 def match_fetches(search_pages: DataFrame, listing_pages: DataFrame, output: str) -> DataFrame:
-    """Keep every link's first fetch within an hour in ``<output>/matches``, and return the table."""
+    """Keep every link's first fetch within an hour in ``<output>/matches``, and return it."""
     event_log, matches = f"{output}/events", f"{output}/matches"
 
     def handle(batch: DataFrame, number: int) -> None:

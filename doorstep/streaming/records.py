@@ -73,7 +73,11 @@ def track_prices(records: DataFrame, output: str) -> DataFrame:
 
     capture = "struct(scraped_at, record_id, price)"
     states = priced_captures(records).selectExpr(
-        "id", f"{capture} AS first", f"{capture} AS last", "price AS min_price", "price AS max_price"
+        "id",
+        f"{capture} AS first",
+        f"{capture} AS last",
+        "price AS min_price",
+        "price AS max_price",
     )
     drain(states, f"{output}/progress", handle)
     return snapshots.read_published(records.sparkSession, table, _PRICE_STATE_SCHEMA).selectExpr(

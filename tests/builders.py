@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -98,3 +99,26 @@ def lines(
 ) -> DataFrame:
     rows = [(category, at, night(day), text) for at, text in enumerate(texts, start=first)]
     return small_table(spark, rows, f"category string, {schema.CSV_LINE_SCHEMA}")
+
+
+def market(size: int, seed: int = 1) -> list[dict]:
+    """Usable records whose price follows from area and subtype, and a few odd ones among them."""
+    draw = random.Random(seed)
+    rates = {"VILLA": 4_000, "COTTAGE": 2_500, "villa": 1_000, None: 2_000}
+
+    def offer(number: int) -> dict:
+        subtype, area = draw.choice(list(rates)), float(draw.randrange(40, 300))
+        price = float(round(area * rates[subtype] * draw.uniform(0.95, 1.05)))
+        return record(number % 28, id=number // 2, subtype=subtype, area=area, price=price)
+
+    oddities = [
+        {"id": None},
+        {"id": -7},
+        {"postal_code": "10-00"},
+        {"postal_code": "0795"},
+        {"price": -1.0},
+        {"area": 0.0},
+        {"kitchen": "é" * 500},
+        {"type_of_sale": 'A,"B"'},
+    ]
+    return [offer(at) | (oddities[at] if at < len(oddities) else {}) for at in range(size)]

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from doorstep.operators import skew
 from doorstep.scratch import discard_scratch
 from doorstep.session import build_session
+from doorstep.sources.tables import DataFolder
+from tests import builders as make
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -42,6 +44,32 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def site(spark, tmp_path_factory) -> DataFolder:
+    """A small data folder in which every table has a usable listing of its own, and some faults.
+
+    The store has 200 records. The pages add the ids 901 to 903, and the files 904 and 905.
+    """
+    data = DataFolder(spark, str(tmp_path_factory.mktemp("site")))
+    flat = {"day": 1, "category": "apartment"}
+    tables = {
+        "raw_listings": make.records(spark, *make.market(199), make.record(price=None)),
+        "archive_listings": make.records(spark, make.record(postal_code=None)).drop("plot_surface"),
+        "search_pages": make.search_pages(
+            spark, make.search(901, 902, 9), make.search(903, **flat)
+        ),
+        "listing_pages": make.listing_pages(
+            spark, make.fetch(901), make.fetch(902), make.fetch(903, **flat), make.fetch(status=503)
+        ),
+        # The torn line is made up for the tests.
+        "house_csv": make.lines(spark, make.HEADER, make.csv_line(id=904), '1000,"HOU'),
+        "apartment_csv": make.lines(spark, make.csv_line(id=905), make.csv_line(id="901.0")),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(data.path(name))
+    return data
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A location that does not exist yet."""

@@ -56,7 +56,8 @@ def test_numbers(spark):
 
 def test_whole_numbers_agree_with_exact_arithmetic(spark):
     draw = random.Random(2)
-    wholes = ["0", "7", "120", str(2**53 + 1), str(2**63 - 1), str(2**63), "0" * 30 + "5", "1" + "0" * 45]
+    wholes = ["0", "7", "120", str(2**53 + 1), str(2**63 - 1), str(2**63)]
+    wholes += ["0" * 30 + "5", "1" + "0" * 45]
     fractions = ["", ".", ".0", ".5", ".25", "." + "0" * 45, "." + "0" * 25 + "1", "." + "9" * 25]
     exponents = ["", "", "e0", "E+2", "e-1", "e18", "e26", "e-45", "e-400", "e999999"]
     parts = (["", " "], ["", "-", "+"], wholes, fractions, exponents, ["", " "])
@@ -100,7 +101,8 @@ def test_line_errors(spark):
 
 
 def test_any_value_survives_a_csv_round_trip(spark, out):
-    texts = ["", " ", " a ", "a,b", '"', '\\"', "a\nb", "a\r\nb", "a\rb", "#", "0795", "NA", "château"]
+    texts = ["", " ", " a ", "a,b", '"', '\\"', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["#", "0795", "NA", "château"]
     rows = [make.record(postal_code=text, state_of_building=text) for text in [*texts, "Postcode"]]
     rows += [{}, make.record(price=1 / 3, area=1e22, id=2**63 - 1, garden=True, terrace=False)]
     listings = make.records(spark, *rows).select(FIELD_NAMES)
@@ -111,7 +113,8 @@ def test_written_csv_has_the_format_of_the_category_files(spark, out):
     listings = make.records(spark, make.record(garden=True, terrace=False)).select(FIELD_NAMES)
     replace_csv(listings, out)
     [written] = Path(out).glob("*.csv")
-    assert written.read_text().splitlines() == [make.HEADER, make.csv_line(garden=True, terrace=False)]
+    line = make.csv_line(garden=True, terrace=False)
+    assert written.read_text().splitlines() == [make.HEADER, line]
 
 
 def test_an_export_is_read_by_its_headers(spark, tmp_path):
@@ -159,7 +162,8 @@ def test_a_table_is_taken_up_again_by_a_catalog_that_forgot_it(spark, out, table
 def test_the_preview_shows_five_records_however_often_they_are_stored(spark, table_name):
     rows = [make.record(record_id=number) for number in [9, 8, 7, 6, 5, 4, *[1, 2] * 30]]
     make.records(spark, *rows).createTempView(table_name)
-    assert [row.record_id for row in catalog.preview(spark, table_name).collect()] == [1, 2, 4, 5, 6]
+    shown = catalog.preview(spark, table_name).collect()
+    assert [row.record_id for row in shown] == [1, 2, 4, 5, 6]
 
 
 def test_a_missing_table_is_reported_by_name(spark):

@@ -1,5 +1,7 @@
 """The cleaning rules, and the reports on the store."""
 
+import pytest
+
 from doorstep.functions.common import record_digest
 from doorstep.jobs.cleaning import clean_export, clean_store
 from doorstep.operators import cleaning, profiling
@@ -64,6 +66,18 @@ def test_the_job_replaces_the_table_and_reports_its_profile(spark, out):
     assert nulls == {"type": 1, "subtype": 2, "type_of_sale": 2, "id": 1}
 
 
+@pytest.mark.parametrize("content", ["house.csv", "records.parquet", "night=1/part-0.parquet"])
+def test_a_location_with_other_content_is_not_replaced(spark, tmp_path, content):
+    file = tmp_path / content
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("keep")
+    for job in (clean_store, clean_export):
+        for output in (tmp_path, file):
+            with pytest.raises(FileExistsError):
+                job(records(spark, record()), str(output))
+    assert file.read_text() == "keep"
+
+
 def test_the_digest_tells_apart_exactly_what_a_comparison_does(spark):
     rows = records(
         spark,

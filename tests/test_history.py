@@ -24,7 +24,9 @@ def repriced(spark):
 
 @pytest.mark.usefixtures("at_any_size")
 def test_price_changes_follow_capture_order(spark, repriced):
-    unpriced = records(spark, record(1, 5, record_id=8, price=0.0), record(1, 6, record_id=9, price=None))
+    unpriced = records(
+        spark, record(1, 5, record_id=8, price=0.0), record(1, 6, record_id=9, price=None)
+    )
     changes = history.price_changes(repriced.union(unpriced))
     assert_same_rows(
         changes.drop("id", "scraped_at"), [(2, 100.0, 80.0, -0.2), (3, 80.0, 100.0, 0.25)]

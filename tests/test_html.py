@@ -125,5 +125,6 @@ def test_seeds_include_the_pages_that_were_never_fetched(spark):
 
 
 def test_a_long_range_of_seeds_has_every_number_once(spark):
-    seeds = links.seed_pages(small_table(spark, [("house", 20_001)], "category string, last_page int"))
+    extents = small_table(spark, [("house", 20_001)], "category string, last_page int")
+    seeds = links.seed_pages(extents)
     assert values_by(seeds, "page_number", "page_number") == list(range(1, 20_002))

@@ -134,7 +134,8 @@ def test_merging_does_not_depend_on_batches_or_replays(captures, out, nights_per
 def test_a_failed_merge_leaves_the_previous_table_readable(spark, captures, out):
     first_two = captures.where(F.col("ingest_date") <= night(2))
     before = rows_of(loading.merge_current(first_two, out, nights_per_batch=1))
-    failing = captures.repartition(2).withColumn("type", F.expr("IF(id = 2, raise_error('lost'), type)"))
+    lost = F.expr("IF(id = 2, raise_error('lost'), type)")
+    failing = captures.repartition(2).withColumn("type", lost)
     with pytest.raises(Exception, match="lost"):
         loading.merge_current(failing, out)
     assert rows_of(snapshots.read_published(spark, out, STATE_SCHEMA)) == before
