@@ -106,20 +106,3 @@ def compact(records: DataFrame) -> DataFrame:
     }
     groups = records.groupBy(FIELD_NAMES).agg(*[v.alias(name) for name, v in summary.items()])
     return groups.select(*summary, *FIELD_NAMES)
-
-
-def first_unseen(arriving: DataFrame, stored: DataFrame, date: str) -> DataFrame:
-    """The listings in ``arriving`` that ``stored`` lacks, each once, with its earliest ``date``.
-
-    One grouping over both sides stands in for a removal of repeats and a null-safe anti join. It
-    shuffles once, and a record that is stored a billion times is combined before that.
-    """
-    both = arriving.select(date, *FIELD_NAMES, F.lit(False).alias("stored")).unionByName(
-        stored.select(*FIELD_NAMES, F.lit(True).alias("stored")), allowMissingColumns=True
-    )
-    return (
-        both.groupBy(FIELD_NAMES)
-        .agg(F.min(date).alias(date), F.bool_or("stored").alias("stored"))
-        .where(~F.col("stored"))
-        .select(date, *FIELD_NAMES)
-    )

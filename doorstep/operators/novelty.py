@@ -1,0 +1,55 @@
+"""Find the rows of a batch that a much larger store does not hold yet.
+
+The store is scanned, but only the part of it that may match the batch is shuffled.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doorstep.operators.skew import broadcast_limit
+from doorstep.schema import FIELD_NAMES
+from doorstep.scratch import materialize
+
+# What a 64-bit word of the bitmap takes in a broadcast table, with its key and bookkeeping.
+_BYTES_PER_WORD = 40
+
+
+def first_unseen(arriving: DataFrame, stored: DataFrame, date: str) -> DataFrame:
+    """The listings in ``arriving`` that ``stored`` lacks, each once, with its earliest ``date``.
+
+    A grouping over both sides stands in for a null-safe anti join, since it combines the copies
+    of a record that is stored a billion times before the shuffle.
+    """
+    batch = materialize(arriving.groupBy(FIELD_NAMES).agg(F.min(date).alias(date)))
+    known = possibly_among(stored.select(FIELD_NAMES), batch, FIELD_NAMES)
+    return (
+        batch.unionByName(known.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+        .groupBy(FIELD_NAMES)
+        .agg(F.min(date).alias(date), F.count("stored").alias("stored_copies"))
+        .where("stored_copies = 0")
+        .select(date, *FIELD_NAMES)
+    )
+
+
+def with_new_key(arriving: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``arriving`` whose ``key`` is not in ``stored``. It is unique on either side."""
+    batch = materialize(arriving)
+    return batch.join(possibly_among(stored.select(key), batch, [key]), key, "left_anti")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
+    """All ``rows`` that equal a row of ``wanted`` in the columns, and by chance some others.
+
+    This is a Bloom filter with one hash function. Its bitmap is as large as the session allows a
+    broadcast to be, whatever the size of ``wanted``; a larger batch only lets more rows through.
+    The columns must have the same types on both sides.
+    """
+    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    if words < 1:
+        return rows
+    code = F.xxhash64(*columns)
+    word, bit = F.pmod(F.shiftright(code, 6), words), F.pmod(code, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), marked, "left_semi")

@@ -40,7 +40,7 @@ def target_encode_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the category files under encodings learned from the store and saved."""
     path = new_folder(spark, "encodings")
-    learned = encoding.CategoryEncodings.learn(_priced_categories(spark, data_dir))
+    learned = encoding.CategoryEncodings.learn(_clean(spark, data_dir))
     storage.save_encodings(learned, path)
     records = csv_records.text_records(DataFolder(spark, data_dir).category_lines())
     arriving = cleaning.fill_gaps(records.select(*csv_records.LINE_KEY, *CATEGORY_FIELDS))

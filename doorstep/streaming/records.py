@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.common import record_digest
 from doorstep.operators import cleaning, csv_records
 from doorstep.operators.history import priced_captures
-from doorstep.operators.skew import Lookup
+from doorstep.operators.novelty import with_new_key
 from doorstep.schema import LISTING_SCHEMA
 from doorstep.sources import filesystem, snapshots
 from doorstep.sources.stores import read_store, replace_partition
@@ -97,16 +97,8 @@ def _with_digest(records: DataFrame) -> DataFrame:
 
 
 def _append_unseen(rows: DataFrame, path: str) -> None:
-    """Append the rows whose digest the table lacks. Of the table, only that column is read.
-
-    When the batch is small enough to broadcast, the stored digests are narrowed to its own as
-    they are scanned, and the table is not shuffled at all.
-    """
+    """Append the rows whose digest the table lacks. Of the table, only that column is read."""
     spark = rows.sparkSession
     if filesystem.exists(spark, path):
-        batch = Lookup.of(rows, ["digest"])
-        stored = read_store(spark, path, "digest binary")
-        if batch.fits_broadcast:
-            stored = stored.join(F.broadcast(batch.table.select("digest")), "digest", "left_semi")
-        rows = batch.table.join(stored, "digest", "left_anti")
+        rows = with_new_key(rows, read_store(spark, path, "digest binary"), "digest")
     rows.write.parquet(path, mode="append")

@@ -82,6 +82,11 @@ def test_a_fold_is_encoded_by_the_other_folds(clean):
     assert_same_rows(encoded.select("record_id", *encoding.ENCODED), expected)
 
 
+def test_a_huge_price_leaves_no_trace_in_its_own_fold(spark):
+    rows = records(spark, record(price=1e300), record(price=0.1), record(price=0.3))
+    assert values_by(encoding.encode_out_of_fold(rows), "fold", "type_enc")[0] == pytest.approx(0.2)
+
+
 def test_a_single_fold_has_no_encoding(spark):
     rows = records(spark, record(record_id=-4), record(record_id=6))
     assert rows_of(encoding.encode_out_of_fold(rows), "fold", "type_enc") == [(1, None)] * 2

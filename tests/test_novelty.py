@@ -1,0 +1,28 @@
+"""Narrowing a store to what a batch may match never changes which rows are new."""
+
+import pytest
+
+from doorstep.operators.novelty import first_unseen, possibly_among
+from tests.builders import night, record, records
+from tests.conftest import session_setting
+from tests.support import assert_same_rows
+
+
+def test_every_match_passes_and_hardly_anything_else(spark):
+    wanted = spark.range(-5_000, 5_000, 5)
+    passed = {row.id for row in possibly_among(spark.range(200_000), wanted, ["id"]).collect()}
+    assert passed >= set(range(0, 5_000, 5))
+    assert len(passed) < 1_100
+
+
+@pytest.mark.parametrize("limit", ["-1", "40", "10MB"], ids=["no bitmap", "full", "roomy"])
+def test_the_size_of_the_bitmap_does_not_matter(spark, limit):
+    stored = [*[record(id=number) for number in range(400)], {}, {"price": 1.0}, {"area": -0.0}]
+    arriving = [record(day, id=number) for number in range(200, 600) for day in (2, 1)]
+    arriving += [{}, {"area": 1.0}, {"area": 0.0}]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        fresh = first_unseen(records(spark, *arriving), records(spark, *stored * 2), "ingest_date")
+        assert_same_rows(
+            fresh.select("ingest_date", "id", "area"),
+            [(None, None, 1.0), *[(night(1), number, 50.0) for number in range(400, 600)]],
+        )
