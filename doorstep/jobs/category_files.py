@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators import csv_records
-from doorstep.operators.sequences import SLICE, Total, scan
+from doorstep.operators.sequences import SLICE, Slices, Total
 from doorstep.schema import CSV_LINE_SCHEMA
 from doorstep.sources import catalog
 from doorstep.sources.csv_files import replace_csv
@@ -30,7 +30,8 @@ def import_file(spark: SparkSession, csv_file: str, lines_path: str, night: date
         F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = scan(blocks, ["file"], ["read_order"], lines_before=Total("1")).select(
+    counted = Slices(blocks).look(["file"], ["read_order"], lines_before=Total("1"))
+    numbered = counted.rows.select(
         F.expr("lines_before + 1 AS line_id"), F.lit(night).alias("ingest_date"), "line"
     )
     known = read_store(spark, lines_path, CSV_LINE_SCHEMA)

@@ -6,7 +6,7 @@ Records count in the order in which they were captured, however late they were s
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.sequences import Nearest, Total, into_sequences, latest, scan
+from doorstep.operators.sequences import Nearest, Sequences, Total, latest
 from doorstep.schema import FIELD_NAMES, LISTING_SCHEMA
 
 CAPTURE_ORDER = ["scraped_at", "record_id"]
@@ -24,9 +24,10 @@ def priced_captures(records: DataFrame) -> DataFrame:
 
 def price_changes(records: DataFrame) -> DataFrame:
     """One row per capture whose price differs from that of the listing's capture before it."""
-    captures = into_sequences(priced_captures(records), ["id"], CAPTURE_ORDER)
     return (
-        scan(captures, ["id"], CAPTURE_ORDER, old_price=Nearest("price"))
+        Sequences.of(priced_captures(records), ["id"], CAPTURE_ORDER)
+        .look(old_price=Nearest("price"))
+        .rows()
         .where("price != old_price")
         .selectExpr(
             "record_id",
@@ -42,21 +43,16 @@ def price_changes(records: DataFrame) -> DataFrame:
 def versions(records: DataFrame) -> DataFrame:
     """One row per unbroken run of equal captures of a listing, with its time of validity."""
     known = records.where(F.isnotnull("id")).select("id", *CAPTURE_ORDER, _listing())
-    captures = scan(
-        into_sequences(known, ["id"], CAPTURE_ORDER),
-        ["id"],
-        CAPTURE_ORDER,
-        before=Nearest("listing"),
-        captures_left=Total("1", later=True),
-    )
-    starts = scan(
-        captures.where("NOT listing <=> before").drop("before"),
-        ["id"],
-        CAPTURE_ORDER,
-        earlier_versions=Total("1"),
-        successor=Nearest("struct(scraped_at, captures_left)", later=True),
+    starts = (
+        Sequences.of(known, ["id"], CAPTURE_ORDER)
+        .look(before=Nearest("listing"), captures_left=Total("1", later=True))
+        .where("NOT listing <=> before")
+        .look(
+            earlier_versions=Total("1"),
+            successor=Nearest("struct(scraped_at, captures_left)", later=True),
+        )
     )
-    return starts.selectExpr(
+    return starts.rows().selectExpr(
         "CAST(earlier_versions + 1 AS INT) AS version_no",
         "scraped_at AS valid_from",
         "successor.scraped_at AS valid_to",

@@ -6,7 +6,7 @@ The store is scanned, but only the part of it that may match the batch is shuffl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.skew import broadcast_limit
+from doorstep import sizing
 from doorstep.schema import FIELD_NAMES
 from doorstep.scratch import materialize
 
@@ -44,7 +44,7 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> Da
     broadcast to be, whatever the size of ``wanted``; a larger batch only lets more rows through.
     The columns must have the same types on both sides.
     """
-    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    words = sizing.broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
     if words < 1:
         return rows
     code = F.xxhash64(*columns)

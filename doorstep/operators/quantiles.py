@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.sequences import Total, into_sequences, scan
+from doorstep.operators.sequences import Sequences, Total
 from doorstep.scratch import materialize
 
 
@@ -24,13 +24,12 @@ def values_at(
     ``positions`` receives the size of the group, and counts from 0. Keys and values are not null.
     """
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
-    placed = scan(
-        into_sequences(counts, keys, [value], drop_copies=False),
-        keys,
-        [value],
-        below=Total("copies"),
-        above=Total("copies", later=True),
-    ).withColumn("row_count", F.expr("below + copies + above"))
+    placed = (
+        Sequences.of(counts, keys, [value], drop_copies=False)
+        .look(below=Total("copies"), above=Total("copies", later=True))
+        .rows()
+        .withColumn("row_count", F.expr("below + copies + above"))
+    )
     first, last = F.col("below"), F.expr("below + copies - 1")
     holds = {name: at.between(first, last) for name, at in positions(F.col("row_count")).items()}
     return (

@@ -1,20 +1,21 @@
 """Look along the ordered rows of a key, however many rows the key has.
 
-A window gives all rows of a key to one task. Here a hot key is first cut into consecutive
-slices. Windows run within each slice, and what a slice needs from the others comes from a table
-with one summary row per slice.
+A window gives all rows of a key to one task. That is fine for ordinary keys, but a hot key is
+first cut into consecutive slices. Windows run within each slice, and what a slice needs from the
+others comes from a table with one summary row per slice::
+
+    Sequences.of(captures, ["id"], ["scraped_at"]).look(old_price=Nearest("price")).rows()
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from doorstep.operators.skew import hot_key_test, shuffle_width
+from doorstep.operators.skew import Lookup, find_hot_keys, join_lookups
 from doorstep.scratch import materialize
 
 SLICE = "_slice"
-_UNSLICED = -1
 
 
 def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -24,93 +25,134 @@ def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return last.select(*keys, "last.*").select(rows.columns)
 
 
-def into_sequences(
-    rows: DataFrame, keys: list[str], order: list[str], drop_copies: bool = True
-) -> DataFrame:
-    """Lay ``rows`` out so that any number of ``scan`` calls share one shuffle.
-
-    Keys are not null, and ``order`` tells a key's distinct rows apart. Whole copies of a row are
-    dropped on the way; a caller that has none can save that step.
-    """
-
-    def once(table: DataFrame) -> DataFrame:
-        return table.distinct() if drop_copies else table
-
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return once(rows.repartition(*keys))
-    slices = 2 * shuffle_width(rows.sparkSession)
-    ranged = once(rows.where(is_hot)).repartitionByRange(slices, *keys, *order)
-    # Range boundaries differ from one evaluation to the next, so the slices are stored.
-    hot = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-    ordinary = rows.where(~is_hot).withColumn(SLICE, F.lit(_UNSLICED))
-    return once(ordinary.unionByName(hot).repartition(*keys, SLICE))
-
-
 @dataclass(frozen=True)
 class Nearest:
-    """The closest non-null ``value`` among a row's earlier rows, or among its later ones."""
+    """The closest non-null ``value``, a SQL expression, among a row's earlier or later rows."""
 
     value: str
     later: bool = False
 
-    def over(self, value: str, window: WindowSpec) -> Column:
-        return F.expr(f"{'lead' if self.later else 'lag'}({value}) IGNORE NULLS").over(window)
+    def over(self, window: WindowSpec) -> Column:
+        """The result among the rows of the window."""
+        return F.expr(f"{'lead' if self.later else 'lag'}({self.value}) IGNORE NULLS").over(window)
 
     def summary(self, order: list[str]) -> Column:
+        """The aggregate that stands for a whole slice when other slices look at it."""
         value = F.expr(self.value)
         pick = F.min_by if self.later else F.max_by
         return pick(value, F.when(value.isNotNull(), F.struct(*order)))
 
     def merge(self, own_slice: Column, other_slices: Column) -> Column:
+        """The result for the whole sequence."""
         return F.coalesce(own_slice, other_slices)
 
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of the whole number ``value`` over a row's earlier rows, or over its later ones."""
+    """The sum of ``value``, a SQL expression for a whole number, over earlier or later rows."""
 
     value: str
     later: bool = False
 
-    def over(self, value: str, window: WindowSpec) -> Column:
-        own = F.expr(value)
+    def over(self, window: WindowSpec) -> Column:
+        """The result among the rows of the window."""
+        own = F.expr(self.value)
         so_far = F.sum(own).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         if not self.later:
             return so_far - own
+        # Spark would add up a frame of the following rows anew for every row.
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(own).over(whole) - so_far
 
     def summary(self, order: list[str]) -> Column:
+        """The aggregate that stands for a whole slice when other slices look at it."""
         return F.sum(F.expr(self.value))
 
     def merge(self, own_slice: Column, other_slices: Column) -> Column:
+        """The result for the whole sequence."""
         return own_slice + F.coalesce(other_slices, F.lit(0))
 
 
-def scan(
-    sequences: DataFrame, keys: list[str], order: list[str], **looks: Nearest | Total
+Look = Nearest | Total
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Rows whose column ``SLICE`` numbers consecutive parts of each key's sequence.
+
+    With a ``count`` of slices, the next look gives each a task of its own. Left to itself, Spark
+    might merge them into one task again, for their small size in bytes.
+    """
+
+    rows: DataFrame
+    count: int | None = None
+
+    def look(self, keys: list[str], order: list[str], **looks: Look) -> "Slices":
+        """Add one column per named look, as if each sequence were in one piece."""
+        unit = [*keys, SLICE]
+        summaries = self.rows.groupBy(*unit).agg(
+            *[look.summary(order).alias(name) for name, look in looks.items()]
+        )
+        at_summaries = {name: replace(look, value=name) for name, look in looks.items()}
+        beyond = _look_within(summaries, keys, [SLICE], at_summaries).select(
+            *unit, F.struct(*looks).alias("_beyond")
+        )
+        spread = self.rows.repartitionById(self.count, SLICE) if self.count else self.rows
+        both = join_lookups(_look_within(spread, unit, order, looks), Lookup.of(beyond, unit))
+        merged = {
+            name: look.merge(F.col(name), F.col(f"_beyond.{name}")) for name, look in looks.items()
+        }
+        return Slices(both.withColumns(merged).drop("_beyond"))
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Rows in ``order`` within their ``keys``. Those of hot keys, if any, are kept in slices."""
+
+    keys: list[str]
+    order: list[str]
+    ordinary: DataFrame
+    hot: Slices | None = None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: list[str], order: list[str], drop_copies: bool = True
+    ) -> "Sequences":
+        """Arrange ``rows``. Keys are not null, and ``order`` tells a key's distinct rows apart.
+
+        Whole copies of a row are dropped on the way; a caller that has none can save that step.
+        """
+
+        def once(table: DataFrame) -> DataFrame:
+            return table.distinct() if drop_copies else table
+
+        hot = find_hot_keys(rows, keys)
+        if hot is None:
+            return cls(keys, order, once(rows.repartition(*keys)))
+        ordinary = once(rows.where(~hot.condition).repartition(*keys))
+        ranged = once(rows.where(hot.condition)).repartitionByRange(hot.pieces, *keys, *order)
+        # Range boundaries differ from one evaluation to the next, so the slices are stored.
+        sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+        return cls(keys, order, ordinary, Slices(sliced, hot.pieces))
+
+    def look(self, **looks: Look) -> "Sequences":
+        """Add one column per named look. Further calls need no further shuffle."""
+        ordinary = _look_within(self.ordinary, self.keys, self.order, looks)
+        hot = self.hot and self.hot.look(self.keys, self.order, **looks)
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def where(self, condition: Column | str) -> "Sequences":
+        """Keep only some rows, so that further looks pass the others by."""
+        hot = self.hot and replace(self.hot, rows=self.hot.rows.where(condition))
+        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys as one table again."""
+        return self.ordinary.unionByName(self.hot.rows.drop(SLICE)) if self.hot else self.ordinary
+
+
+def _look_within(
+    rows: DataFrame, unit: list[str], order: list[str], looks: dict[str, Look]
 ) -> DataFrame:
-    """Add one column per named look to rows that come from ``into_sequences``."""
-    sliced = SLICE in sequences.columns
-    unit = [*keys, SLICE] if sliced else keys
-    within = Window.partitionBy(*unit).orderBy(*order)
-    scanned = sequences.select(
-        "*", *[look.over(look.value, within).alias(name) for name, look in looks.items()]
-    )
-    if not sliced:
-        return scanned
-
-    summaries = (
-        sequences.where(F.col(SLICE) != _UNSLICED)
-        .groupBy(*unit)
-        .agg(*[look.summary(order).alias(name) for name, look in looks.items()])
-    )
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    beyond = F.struct(*[look.over(name, across).alias(name) for name, look in looks.items()])
-    merged = {name: look.merge(F.col(name), F.col("_beyond")[name]) for name, look in looks.items()}
-    return (
-        scanned.join(summaries.select(*unit, beyond.alias("_beyond")), unit, "left")
-        .withColumns(merged)
-        .drop("_beyond")
-    )
+    window = Window.partitionBy(*unit).orderBy(*order)
+    return rows.withColumns({name: look.over(window) for name, look in looks.items()})

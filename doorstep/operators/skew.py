@@ -6,42 +6,47 @@ windows do not, and go through this module or ``sequences``.
 """
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep import sizing
 from doorstep.scratch import materialize_observing
 
 # A key with fewer rows than this is no burden to a task, whatever its share.
 MIN_HOT_ROWS = 5_000
+MIN_ROWS_PER_PIECE = 500
 
 _BYTES_PER_VALUE = 16
 _SALT = "_salt"
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+class HotKeys(NamedTuple):
+    """Which rows have a hot key, and into how many pieces these rows are best cut."""
 
+    condition: Column
+    pieces: int
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows to be broadcast; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
+def find_hot_keys(rows: DataFrame, keys: list[str]) -> HotKeys | None:
+    """The keys whose rows would hold up a stage if one task had them all, if there are any.
 
-def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
-    """A condition for the keys that have more than half a task's fair share of ``rows``.
-
-    Fewer than twice the shuffle width of keys can be that large, which bounds what is fetched.
-    Returns None if there is no such key. Keys are told apart by hash; a collision only makes an
-    ordinary key take the careful path too.
+    Such a key has over half a core's share of the rows, or more than a task should hold. It also
+    has over half a shuffle partition's share, so fewer than twice the shuffle width are collected.
+    Keys are told apart by hash; a collision only makes an ordinary key take the careful path too.
     """
-    most = 2 * shuffle_width(rows.sparkSession)
+    cores, width = sizing.cores(rows.sparkSession), sizing.shuffle_width(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    threshold = F.greatest(sizes.agg(F.sum("count")).scalar() / most, F.lit(MIN_HOT_ROWS))
-    hot = [row.key_hash for row in sizes.where(F.col("count") > threshold).collect()]
-    return key_hash.isin(hot) if hot else None
+    half = F.sum("count") / 2
+    burden = F.least(half / cores, F.lit(sizing.MAX_ROWS_PER_TASK))
+    threshold = sizes.agg(F.greatest(burden, half / width, F.lit(MIN_HOT_ROWS))).scalar()
+    hot = dict(sizes.where(F.col("count") > threshold).collect())
+    if not hot:
+        return None
+    pieces = sizing.task_count(sum(hot.values()), 2 * cores, MIN_ROWS_PER_PIECE)
+    return HotKeys(key_hash.isin(*hot), pieces)
 
 
 @dataclass(frozen=True)
@@ -54,13 +59,8 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str]) -> "Lookup":
-        """Compute and store ``rows``, which have no nested columns, and measure them."""
-        text = [
-            f"coalesce(octet_length({name}), 0)"
-            for name, dtype in rows.dtypes
-            if dtype in ("string", "binary")
-        ]
-        row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *text])
+        """Compute and store ``rows``, and measure them in the same pass."""
+        row_bytes = " + ".join(_bytes_sql(name, dtype) for name, dtype in rows.dtypes)
         table, measured = materialize_observing(rows, size=F.sum(F.expr(row_bytes)))
         return cls(table, keys, measured["size"] or 0)
 
@@ -70,7 +70,7 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
+        return self.size_bytes <= sizing.broadcast_limit(self.table.sparkSession)
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -85,16 +85,25 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFr
         if lookup.fits_broadcast:
             joined = joined.join(F.broadcast(lookup.table), lookup.keys, how)
         else:
-            joined = _join_by_shuffle(joined, lookup, hot_key_test(rows, lookup.keys), how)
+            joined = _join_by_shuffle(joined, lookup, find_hot_keys(rows, lookup.keys), how)
     return joined
 
 
-def _join_by_shuffle(rows: DataFrame, lookup: Lookup, is_hot: Column | None, how: str) -> DataFrame:
+def _join_by_shuffle(rows: DataFrame, lookup: Lookup, hot: HotKeys | None, how: str) -> DataFrame:
     # Without the hint, Spark could still broadcast the table for its small compressed size.
-    if is_hot is None:
+    if hot is None:
         return rows.join(lookup.table.hint("merge"), lookup.keys, how)
-    salts = F.when(is_hot, 2 * shuffle_width(rows.sparkSession)).otherwise(1)
+    salts = F.when(hot.condition, hot.pieces).otherwise(1)
     # The salt is a function of the row, so a task that is run again deals the same way.
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
     repeated = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*lookup.keys, _SALT], how).drop(_SALT)
+
+
+def _bytes_sql(name: str, dtype: str) -> str:
+    """SQL for a generous estimate of what a column's value takes in memory."""
+    if dtype.startswith(("struct", "array", "map")):
+        name = f"to_json({name}, map('ignoreNullFields', 'false'))"
+    elif dtype not in ("string", "binary"):
+        return f"{_BYTES_PER_VALUE}L"
+    return f"{_BYTES_PER_VALUE}L + coalesce(octet_length({name}), 0)"

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep import schema
+from doorstep import schema, sizing
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +63,7 @@ def _read_texts(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
     such a table is shuffled; any larger one is parsed where it is read.
     """
     texts = spark.read.schema(table_schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
+    cores = sizing.cores(spark)
     if 2 * texts.rdd.getNumPartitions() > cores:
         return texts
     return texts.repartition(cores, texts.columns[0])

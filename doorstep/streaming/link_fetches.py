@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.common import utc_date
 from doorstep.operators.links import listing_links
-from doorstep.operators.sequences import Nearest, into_sequences, scan
+from doorstep.operators.sequences import Nearest, Sequences
 from doorstep.sources import stores
 from doorstep.streaming.arrivals import drain
 
@@ -63,7 +63,9 @@ def first_fetches(events: DataFrame) -> DataFrame:
     following = Nearest("IF(is_fetch, struct(fetched_at, page_id, status), NULL)", later=True)
     wait_micros = F.unix_micros("fetch.fetched_at") - F.unix_micros("fetched_at")
     return (
-        scan(into_sequences(events, ["url"], order), ["url"], order, fetch=following)
+        Sequences.of(events, ["url"], order)
+        .look(fetch=following)
+        .rows()
         .where("NOT is_fetch")
         .withColumn("fetch", F.when(wait_micros <= MAX_WAIT_SECONDS * 1_000_000, F.col("fetch")))
         .select(

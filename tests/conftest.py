@@ -19,6 +19,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -80,6 +81,7 @@ def out(tmp_path) -> str:
 def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     """Take the paths meant for large data: nothing is broadcast, and any large share is hot."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 1)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
 
