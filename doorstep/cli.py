@@ -42,6 +42,8 @@ OPTIONS = {
     "night": {"help": "night to file the new lines under", **_DATE},
     "nights": {"help": "crawl only these nights", "nargs": "+", **_DATE},
     "last_page": {"help": "number of search pages per category", "type": int},
+    "url_format": {"help": "search page url, with %%s for the category and %%d for the page"},
+    "pages_only": {"help": "do without category files and record store", "action": "store_true"},
     "script_index": {"help": "position of the data script, from 0", "type": int},
     "rounds": {"help": "number of boosting rounds", "type": int},
     "strict": {"help": "stop at an unreadable value", "action": "store_true"},

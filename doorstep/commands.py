@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep import schema
-from doorstep.jobs import category_files, cleaning, crawling, loading, training
+from doorstep.jobs import category_files, cleaning, crawling, ledger, loading, training
 from doorstep.jobs.nightly import run_night
 from doorstep.operators import cleaning as cleaning_rules
 from doorstep.operators import csv_records
 from doorstep.operators.extraction import DATA_SCRIPT_INDEX
-from doorstep.operators.links import seed_pages
+from doorstep.operators.links import SEARCH_URL, seed_pages
 from doorstep.plans.catalogue import QUERIES
 from doorstep.pricing.model import Boosting
 from doorstep.pricing.storage import load_model
@@ -38,10 +38,13 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def seeds(spark: SparkSession, output: str, last_page: int = 1) -> None:
+def seeds(
+    spark: SparkSession, output: str, last_page: int = 1, url_format: str = SEARCH_URL
+) -> None:
     """List the search page urls that a crawl of both categories starts from."""
-    extents = [(category, last_page) for category in schema.CRAWL_CATEGORIES]
-    replace_table(seed_pages(small_table(spark, extents, "category string, last_page int")), output)
+    rows = [(category, last_page) for category in schema.CRAWL_CATEGORIES]
+    extents = small_table(spark, rows, "category string, last_page int")
+    replace_table(seed_pages(extents, url_format), output)
 
 
 @command
@@ -76,7 +79,7 @@ def crawl_to_csv(
 @command
 def load_crawl(spark: SparkSession, search_pages: str, listing_pages: str, output: str) -> None:
     """Load the nights that the ledger lacks into a store of distinct records."""
-    loading.load_crawl(*_page_tables(spark, search_pages, listing_pages), output)
+    ledger.load_crawl(*_page_tables(spark, search_pages, listing_pages), output)
 
 
 @command
@@ -98,7 +101,7 @@ def load_table(spark: SparkSession, houses: str, apartments: str, table: str, ou
 
 
 @command
-def preview(spark: SparkSession, table: str, key: str = "record_id") -> None:
+def preview(spark: SparkSession, table: str, key: str | None = None) -> None:
     """Show the first five rows of a catalog table."""
     catalog.preview(spark, table, key).show(truncate=False)
 
@@ -182,10 +185,17 @@ def score(spark: SparkSession, records: str, model: str, output: str) -> None:
 
 @command
 def nightly(
-    spark: SparkSession, data: str, output: str, nights: Nights = (), rounds: int = Boosting.rounds
+    spark: SparkSession,
+    data: str,
+    output: str,
+    nights: Nights = (),
+    rounds: int = Boosting.rounds,
+    script_index: int = DATA_SCRIPT_INDEX,
+    pages_only: bool = False,
 ) -> None:
     """Crawl both categories, combine, clean and fit the price model."""
-    run_night(tables.DataFolder(spark, data), output, nights, Boosting(rounds=rounds))
+    folder, settings = tables.DataFolder(spark, data), Boosting(rounds=rounds)
+    run_night(folder, output, nights, settings, script_index=script_index, pages_only=pages_only)
 
 
 @command

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.jobs import cleaning, crawling, loading
+from doorstep.jobs import cleaning, crawling, ledger
 from doorstep.operators import crawl
 from doorstep.scratch import new_folder
 from doorstep.sources.csv_files import read_csv_text
@@ -52,7 +52,7 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of loading all crawled nights, one after another, into an empty store."""
-    return loading.load_crawl(*_page_tables(spark, data_dir), new_folder(spark, "load"))
+    return ledger.load_crawl(*_page_tables(spark, data_dir), new_folder(spark, "load"))
 
 
 def _page_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

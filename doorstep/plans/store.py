@@ -16,7 +16,7 @@ STORE_NAME = "stored_listings"
 def preview_listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of the store, read through its name in the catalog."""
     DataFolder(spark, data_dir).records().createOrReplaceTempView(STORE_NAME)
-    return catalog.preview(spark, STORE_NAME).select("record_id", *FIELD_NAMES)
+    return catalog.preview(spark, STORE_NAME, key="record_id").select("record_id", *FIELD_NAMES)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

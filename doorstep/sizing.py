@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The most rows that one task should have to sort or keep in memory.
 MAX_ROWS_PER_TASK = 2_000_000
@@ -23,6 +23,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def scan_tasks(table: DataFrame) -> int:
+    """The number of tasks that Spark plans for reading a stored table. Reads no data."""
+    return table.rdd.getNumPartitions()
+
+
 def task_count(rows: int, wanted: int, min_rows_per_task: int) -> int:
     """The ``wanted`` number of tasks; fewer if they would be tiny, and more if too large."""
     worthwhile = min(wanted, math.ceil(rows / min_rows_per_task))

@@ -63,7 +63,9 @@ def replace_nights(rows: DataFrame, path: str, night: str, *within: str) -> set[
     return set(map(datetime.date.fromisoformat, written.get["nights"].split()))
 
 
-def reload_nights(rows: DataFrame, path: str, night: str, nights: Iterable[datetime.date]) -> None:
+def replace_listed_nights(
+    rows: DataFrame, path: str, night: str, nights: Iterable[datetime.date]
+) -> None:
     """Make ``rows`` the whole content of ``nights``, emptying those for which there are none."""
     for unwritten in set(nights) - replace_nights(rows, path, night):
         if filesystem.exists(rows.sparkSession, f"{path}/{night}={unwritten}"):

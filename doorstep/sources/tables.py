@@ -64,7 +64,7 @@ def _read_texts(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
     """
     texts = spark.read.schema(table_schema).parquet(path)
     cores = sizing.cores(spark)
-    if 2 * texts.rdd.getNumPartitions() > cores:
+    if 2 * sizing.scan_tasks(texts) > cores:
         return texts
     return texts.repartition(cores, texts.columns[0])
 

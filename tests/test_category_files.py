@@ -162,7 +162,7 @@ def test_a_table_is_taken_up_again_by_a_catalog_that_forgot_it(spark, out, table
 def test_the_preview_shows_five_records_however_often_they_are_stored(spark, table_name):
     rows = [make.record(record_id=number) for number in [9, 8, 7, 6, 5, 4, *[1, 2] * 30]]
     make.records(spark, *rows).createTempView(table_name)
-    shown = catalog.preview(spark, table_name).collect()
+    shown = catalog.preview(spark, table_name, key="record_id").collect()
     assert [row.record_id for row in shown] == [1, 2, 4, 5, 6]
 
 

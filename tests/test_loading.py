@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.jobs import loading
+from doorstep.jobs import ledger, loading
 from doorstep.operators.history import STATE_SCHEMA
 from doorstep.sources import snapshots, stores
 from tests.builders import (
@@ -102,8 +102,8 @@ def test_a_failed_reload_leaves_the_stored_night(spark, out):
 @pytest.mark.parametrize("writes", [1, 2, 5])
 def test_a_load_that_stops_after_any_write_is_resumed(spark, crawled, out, writes):
     with interrupted(stores, "replace_partition", after_call=writes):
-        loading.load_crawl(*crawled, out)
-    assert rows_of(loading.load_crawl(*crawled, out)) == LEDGER
+        ledger.load_crawl(*crawled, out)
+    assert rows_of(ledger.load_crawl(*crawled, out)) == LEDGER
     assert_same_rows(
         spark.read.parquet(f"{out}/store").select("crawl_date", "id"),
         [(night(0), 1), (night(0), 2), (night(2), None), (night(2), 4)],
@@ -112,11 +112,11 @@ def test_a_load_that_stops_after_any_write_is_resumed(spark, crawled, out, write
 
 def test_finished_nights_are_not_loaded_again(crawled, out):
     searches, fetches = crawled
-    loading.load_crawl(searches.where(F.col("crawl_date") == night(0)), fetches, out)
+    ledger.load_crawl(searches.where(F.col("crawl_date") == night(0)), fetches, out)
     finished = data_files(out)
-    loading.load_crawl(searches, fetches, out)
+    ledger.load_crawl(searches, fetches, out)
     complete = data_files(out)
-    assert rows_of(loading.load_crawl(searches, fetches, out)) == LEDGER
+    assert rows_of(ledger.load_crawl(searches, fetches, out)) == LEDGER
     assert finished.items() < complete.items() and data_files(out) == complete
 
 
