@@ -1,18 +1,15 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from doorstep.operators import skew
 from doorstep.scratch import discard_scratch
 from doorstep.session import build_session
 from doorstep.sources.tables import DataFolder
 from tests import builders as make
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import large_data_paths, time_zone_far_east
 
 
 @pytest.fixture(scope="session")
@@ -78,11 +75,8 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch) -> Iterator[None]:
-    """Take the paths meant for large data: nothing is broadcast, and any large share is hot."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 1)
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_huge(spark) -> Iterator[None]:
+    with large_data_paths(spark):
         yield
 
 
@@ -95,15 +89,5 @@ def at_any_size(request) -> None:
 
 @pytest.fixture
 def far_from_utc(spark) -> Iterator[None]:
-    with session_setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
-        yield
-
-
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+    with time_zone_far_east(spark):
         yield
-    finally:
-        spark.conf.set(name, before)

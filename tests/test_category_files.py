@@ -13,8 +13,7 @@ from doorstep.schema import FIELD_NAMES
 from doorstep.sources import catalog
 from doorstep.sources.csv_files import read_csv_text, replace_csv
 from tests import builders as make
-from tests.conftest import session_setting
-from tests.support import assert_same_rows, rows_of, values_by
+from tests.support import assert_same_rows, rows_of, session_setting, values_by
 
 
 def read_cells(spark, name: str, cells) -> dict:

@@ -4,8 +4,7 @@ import pytest
 
 from doorstep.operators.novelty import first_unseen, possibly_among
 from tests.builders import night, record, records
-from tests.conftest import session_setting
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_setting
 
 
 def test_every_match_passes_and_hardly_anything_else(spark):

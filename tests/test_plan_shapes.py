@@ -6,8 +6,7 @@ import pytest
 
 from doorstep.operators import cleaning, crawl, csv_records, extraction, history, links, page_audit
 from doorstep.sources.tables import DataFolder
-from tests.conftest import session_setting
-from tests.support import physical_plan
+from tests.support import physical_plan, session_setting
 
 
 @pytest.fixture

@@ -1,44 +1,68 @@
-"""Every query with an exact result gives the rows of its DuckDB statement."""
+"""Every query with an exact result gives the rows of its DuckDB statement.
+
+On small tables a query leaves most cores idle, so the comparisons of one data folder are run side
+by side, and each test reports the result of its own.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from doorstep.plans.catalogue import QUERIES
 from doorstep.plans.sql import duckdb_sql, has_sql
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, large_data_paths, time_zone_far_east
 
 exact_queries = pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 
 
+def compare_selected(request, spark, folder: Path) -> dict[str, Future]:
+    """Compare the queries of the selected tests that use the requesting fixture."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, str(folder)), duckdb_sql(name), str(folder))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_ordinary_tables(request, spark, data_root):
+    return compare_selected(request, spark, data_root / "sf0.01")
+
+
 @pytest.fixture(scope="module")
-def odd_data(data_root) -> str:
+def on_odd_tables(request, spark, data_root):
     if not (data_root / "odd").is_dir():
         pytest.skip("the data folder has no copy with extra nulls and repeats")
-    return str(data_root / "odd")
+    with large_data_paths(spark), time_zone_far_east(spark):
+        return compare_selected(request, spark, data_root / "odd")
 
 
 @pytest.fixture(scope="module")
-def empty_data(data_root, tmp_path_factory) -> str:
+def on_empty_tables(request, spark, data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for source in (data_root / "sf0.001").glob("*.parquet"):
         pq.write_table(pq.ParquetDataset(source).schema.empty_table(), folder / source.name)
-    return str(folder)
+    return compare_selected(request, spark, folder)
 
 
 @exact_queries
-def test_on_ordinary_tables(spark, medium_data, name):
-    assert_matches_sql(QUERIES[name](spark, medium_data), duckdb_sql(name), medium_data)
+def test_on_ordinary_tables(on_ordinary_tables, name):
+    on_ordinary_tables[name].result()
 
 
 @exact_queries
-@pytest.mark.usefixtures("as_if_huge", "far_from_utc")
-def test_on_odd_tables_along_the_paths_for_large_data(spark, odd_data, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), duckdb_sql(name), odd_data)
+def test_on_odd_tables_along_the_paths_for_large_data(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
 @exact_queries
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), duckdb_sql(name), empty_data)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize(
