@@ -13,7 +13,7 @@ from doorstep.pricing import diagnostics, encoding, features, storage
 from doorstep.pricing.factors import price_factors
 from doorstep.schema import CATEGORY_FIELDS, UNKNOWN
 from tests.builders import market, record, records
-from tests.support import assert_same_rows, rows_of, values_by
+from tests.support import assert_same_rows, physical_plan, rows_of, session_setting, values_by
 
 
 @pytest.fixture
@@ -92,6 +92,13 @@ def test_a_single_fold_has_no_encoding(spark):
     assert rows_of(encoding.encode_out_of_fold(rows), "fold", "type_enc") == [(1, None)] * 2
 
 
+def test_only_a_field_with_too_many_values_is_joined_by_shuffle(spark):
+    rows = records(spark, *[record(subtype=f"KIND_{number}") for number in range(500)])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10000"):
+        plan = physical_plan(encoding.encode_out_of_fold(rows))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (4, 1)
+
+
 def test_a_row_is_encoded_by_the_rows_before_it(clean):
     rows = sorted(clean.collect(), key=lambda row: hashlib.md5(b"%d" % row.record_id).hexdigest())
     mean = fmean(row.price for row in rows)
