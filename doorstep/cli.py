@@ -8,15 +8,16 @@ import sys
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from doorstep.commands import COMMANDS
+from doorstep.errors import OutputError, UsageError
 from doorstep.plans.catalogue import QUERIES
 from doorstep.schema import CRAWL_CATEGORIES
 from doorstep.scratch import discard_scratch
 from doorstep.session import build_session
 from doorstep.sources import filesystem
-from doorstep.sources.catalog import MissingTableError
 
 _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -77,8 +78,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         _check_output_spares_inputs(spark, options)
         COMMANDS[options.pop("command")](spark, **options)
-    except (MissingTableError, FileNotFoundError, FileExistsError) as error:
+    except UsageError as error:
         sys.exit(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        sys.exit(f"There is nothing at {error.getMessageParameters()['path']}.")
     finally:
         discard_scratch(spark)
 
@@ -89,4 +94,4 @@ def _check_output_spares_inputs(spark: SparkSession, options: Mapping[str, Any])
     output = filesystem.absolute(spark, options["output"]).rstrip("/")
     for name in INPUT_LOCATIONS.keys() & options.keys():
         if f"{filesystem.absolute(spark, options[name])}/".startswith(f"{output}/"):
-            raise FileExistsError(f"The output would replace the input {options[name]}.")
+            raise OutputError(f"The output would replace the input {options[name]}.")

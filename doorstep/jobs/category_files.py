@@ -6,10 +6,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.errors import InputError
 from doorstep.operators import csv_records
 from doorstep.operators.sequences import SLICE, Slices, Total
 from doorstep.schema import CSV_LINE_SCHEMA
-from doorstep.sources import catalog
+from doorstep.sources import catalog, filesystem
 from doorstep.sources.csv_files import replace_csv
 from doorstep.sources.stores import nights_of, read_store, replace_table
 
@@ -21,10 +22,9 @@ def import_file(spark: SparkSession, csv_file: str, lines_path: str, night: date
 
     A line's id is its number in the file. Each block of the file is numbered by its own task.
     """
-    text = spark.read.text(csv_file)
-    if len(text.inputFiles()) > 1:
-        raise ValueError(f"{csv_file} holds several files; line numbers need a single one.")
-    blocks = text.select(
+    if not filesystem.exists(spark, csv_file) or filesystem.is_folder(spark, csv_file):
+        raise InputError(f"{csv_file} is not a file; line numbers need a single one.")
+    blocks = spark.read.text(csv_file).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias(SLICE),

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from doorstep.errors import UsageError
 from doorstep.sources import filesystem
 from doorstep.sources.stores import replace_table
 
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not named and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+            raise UsageError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="doorstep-"))
     return (named or context.getCheckpointDir()).rstrip("/")
 

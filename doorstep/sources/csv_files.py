@@ -7,6 +7,7 @@ write it all.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from doorstep.errors import InputError
 from doorstep.schema import FIELDS
 from doorstep.sources import filesystem
 
@@ -60,6 +61,8 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
     names = {field.csv_header: field.name for field in FIELDS}
     names |= {header: "id" for header in table.columns if header.split(" ")[0] == "ID"}
     present = [names[header] for header in table.columns if header in names]
+    if not present:
+        raise InputError(f"The first line of {path} names none of the listing fields.")
     return table.withColumnsRenamed(names).select(present)
 
 

@@ -5,6 +5,8 @@ import hashlib
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from doorstep.errors import OutputError
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
@@ -24,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless the location is free or holds nothing but the part files of an earlier write.
 
@@ -37,8 +45,8 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     def count(pattern: str) -> int:
         return len(system.globStatus(location.suffix(f"/{pattern}")))
 
-    if system.getFileStatus(location).isFile() or count("[^._]*") > count("part-*"):
-        raise FileExistsError(f"{path} holds more than an earlier output, and is left as it is.")
+    if not is_folder(spark, path) or count("[^._]*") > count("part-*"):
+        raise OutputError(f"{path} holds more than an earlier output, and is left as it is.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

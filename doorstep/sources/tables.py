@@ -5,15 +5,38 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import schema, sizing
+from doorstep.errors import InputError
+
+_NO_FILES = "UNABLE_TO_INFER_SCHEMA"
+
+
+def read_checked(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
+    """Read Parquet with a declared schema, after checking one file for the columns.
+
+    Spark reads an absent column as null, so the wrong table would pass for an empty one. Only
+    listing fields may be absent, as they are in files from before they were crawled.
+    """
+    table = spark.read.schema(table_schema).parquet(path)
+    try:
+        found = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() == _NO_FILES:
+            return table
+        raise
+    missing = [name for name in table.columns if name not in found + schema.FIELD_NAMES]
+    if missing:
+        raise InputError(f"The table at {path} lacks the columns {', '.join(missing)}.")
+    return table
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The record store: one row per capture of a listing."""
-    return spark.read.schema(schema.RECORD_SCHEMA).parquet(path)
+    return read_checked(spark, path, schema.RECORD_SCHEMA)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +85,7 @@ def _read_texts(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
     Text compresses so well that a table too small to be split can still be a lot of work. Only
     such a table is shuffled; any larger one is parsed where it is read.
     """
-    texts = spark.read.schema(table_schema).parquet(path)
+    texts = read_checked(spark, path, table_schema)
     cores = sizing.cores(spark)
     if 2 * sizing.scan_tasks(texts) > cores:
         return texts

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from doorstep.errors import MissingTableError
 from doorstep.jobs import category_files
 from doorstep.operators import csv_records
 from doorstep.schema import FIELD_NAMES
@@ -166,5 +167,5 @@ def test_the_preview_shows_five_records_however_often_they_are_stored(spark, tab
 
 
 def test_a_missing_table_is_reported_by_name(spark):
-    with pytest.raises(catalog.MissingTableError, match="no_such_table"):
+    with pytest.raises(MissingTableError, match="no_such_table"):
         catalog.preview(spark, "no_such_table")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from doorstep.errors import OutputError
 from doorstep.functions.common import record_digest
 from doorstep.jobs.cleaning import clean_export, clean_store
 from doorstep.operators import cleaning, profiling
@@ -73,7 +74,7 @@ def test_a_location_with_other_content_is_not_replaced(spark, tmp_path, content)
     file.write_text("keep")
     for job in (clean_store, clean_export):
         for output in (tmp_path, file):
-            with pytest.raises(FileExistsError):
+            with pytest.raises(OutputError):
                 job(records(spark, record()), str(output))
     assert file.read_text() == "keep"
 
