@@ -157,10 +157,18 @@ def clean_csv(
 
 
 @command
-def train(spark: SparkSession, records: str, model: str, rounds: int = Boosting.rounds) -> None:
-    """Clean the record store, fit the price model, report its test error and save it."""
+def train(
+    spark: SparkSession,
+    records: str,
+    model: str,
+    rounds: int = Boosting.rounds,
+    output: str | None = None,
+) -> None:
+    """Fit, test and save the price model; store its test predictions if an output is given."""
     listings = cleaning_rules.clean(tables.read_records(spark, records), "record_id")
-    training.train(listings, model, Boosting(rounds=rounds))
+    trained = training.train(listings, model, Boosting(rounds=rounds))
+    if output:
+        replace_table(trained.predictions.where("split = 'test'"), output)
 
 
 @command

@@ -1,8 +1,10 @@
-"""Find the rows of a batch that a much larger store does not hold yet.
+"""Bring a batch together with a much larger store: find its new rows, or merge it in.
 
 The store is scanned, but only the part of it that may match the batch is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def first_unseen(arriving: DataFrame, stored: DataFrame, date: str) -> DataFrame
     of a record that is stored a billion times before the shuffle.
     """
     batch = materialize(arriving.groupBy(FIELD_NAMES).agg(F.min(date).alias(date)))
-    known = possibly_among(stored.select(FIELD_NAMES), batch, FIELD_NAMES)
+    known, _ = split_by_match(stored.select(FIELD_NAMES), batch, FIELD_NAMES)
     return (
         batch.unionByName(known.withColumn("stored", F.lit(True)), allowMissingColumns=True)
         .groupBy(FIELD_NAMES)
@@ -34,11 +36,28 @@ def first_unseen(arriving: DataFrame, stored: DataFrame, date: str) -> DataFrame
 def with_new_key(arriving: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of ``arriving`` whose ``key`` is not in ``stored``. It is unique on either side."""
     batch = materialize(arriving)
-    return batch.join(possibly_among(stored.select(key), batch, [key]), key, "left_anti")
+    known, _ = split_by_match(stored.select(key), batch, [key])
+    return batch.join(known, key, "left_anti")
+
+
+def upsert(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The same as ``merge(stored, batch)``, but most rows that the batch does not touch bypass it.
+
+    ``merge`` must leave a stored row as it is if the batch lacks its ``key``.
+    """
+    touched, untouched = split_by_match(stored, batch, [key])
+    return merge(touched, batch).unionByName(untouched)
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
-    """All ``rows`` that equal a row of ``wanted`` in the columns, and by chance some others.
+def split_by_match(
+    rows: DataFrame, wanted: DataFrame, columns: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may equal a row of ``wanted`` in the columns, and those that cannot.
 
     This is a Bloom filter with one hash function. Its bitmap is as large as the session allows a
     broadcast to be, whatever the size of ``wanted``; a larger batch only lets more rows through.
@@ -46,10 +65,10 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> Da
     """
     words = sizing.broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
     if words < 1:
-        return rows
+        return rows, rows.limit(0)
     code = F.xxhash64(*columns)
     word, bit = F.pmod(F.shiftright(code, 6), words), F.pmod(code, 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.common import record_digest
 from doorstep.operators import cleaning, csv_records
 from doorstep.operators.history import priced_captures
-from doorstep.operators.novelty import with_new_key
+from doorstep.operators.novelty import upsert, with_new_key
 from doorstep.schema import LISTING_SCHEMA
 from doorstep.sources import filesystem, snapshots
 from doorstep.sources.stores import read_store, replace_partition
@@ -60,16 +60,7 @@ def track_prices(records: DataFrame, output: str) -> DataFrame:
 
     def handle(batch: DataFrame, _: int) -> None:
         known = snapshots.read_published(batch.sparkSession, table, _PRICE_STATE_SCHEMA)
-        merged = known.unionByName(batch).groupBy("id")
-        snapshots.publish_table(
-            merged.agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.min("min_price").alias("min_price"),
-                F.max("max_price").alias("max_price"),
-            ),
-            table,
-        )
+        snapshots.publish_table(upsert(known, batch, "id", _merge_prices), table)
 
     capture = "struct(scraped_at, record_id, price)"
     states = priced_captures(records).selectExpr(
@@ -92,6 +83,19 @@ def track_prices(records: DataFrame, output: str) -> DataFrame:
     )
 
 
+def _merge_prices(known: DataFrame, arriving: DataFrame) -> DataFrame:
+    return (
+        known.unionByName(arriving)
+        .groupBy("id")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+        )
+    )
+
+
 def _with_digest(records: DataFrame) -> DataFrame:
     return cleaning.distinct_listings(records).withColumn("digest", record_digest())
 
