@@ -12,7 +12,7 @@ from doorstep.operators.sequences import SLICE, Slices, Total
 from doorstep.schema import CSV_LINE_SCHEMA
 from doorstep.sources import catalog, filesystem
 from doorstep.sources.csv_files import replace_csv
-from doorstep.sources.stores import nights_of, read_store, replace_table
+from doorstep.sources.stores import append_rows, nights_of, read_store, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def import_file(spark: SparkSession, csv_file: str, lines_path: str, night: date
         F.expr("lines_before + 1 AS line_id"), F.lit(night).alias("ingest_date"), "line"
     )
     known = read_store(spark, lines_path, CSV_LINE_SCHEMA)
-    numbered.join(known, "line_id", "left_anti").write.parquet(lines_path, mode="append")
+    append_rows(numbered.join(known, "line_id", "left_anti"), lines_path)
 
 
 def combine(lines: DataFrame, output: str) -> DataFrame:
@@ -54,7 +54,7 @@ def load_table(lines: DataFrame, name: str, path: str) -> dict[str, int]:
     per field among the appended rows.
     """
     spark = lines.sparkSession
-    catalog.create_table(spark, name, path, csv_records.TYPED_SCHEMA, partition_by="ingest_date")
+    catalog.ensure_table(spark, name, path, csv_records.TYPED_SCHEMA, partition_by="ingest_date")
     table = catalog.read_table(spark, name)
     loaded = table.where(F.col("ingest_date").isin(nights_of(lines, "ingest_date")))
     fresh = csv_records.checked_records(lines.join(loaded, csv_records.LINE_KEY, "left_anti"))
@@ -63,6 +63,6 @@ def load_table(lines: DataFrame, name: str, path: str) -> dict[str, int]:
     checked = fresh.select("unreadable.*").columns
     counts = [F.count_if(f"unreadable.{field}").alias(field) for field in checked]
     by_night = fresh.hint("rebalance", "ingest_date").observe(unreadable, *counts)
-    by_night.select(table.columns).write.insertInto(name)
+    catalog.append_to_table(by_night, name)
     log.info("Unreadable values per field: %s", unreadable.get)
     return unreadable.get

@@ -1,6 +1,7 @@
-"""Parquet outputs. Every write here can be repeated without doubling rows."""
+"""Parquet outputs. No write here publishes anything of an earlier one that was stopped."""
 
 import datetime
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -38,6 +39,20 @@ def nights_of(rows: DataFrame, night: str) -> list[datetime.date]:
     return sorted(row[0] for row in rows.select(night).distinct().collect())
 
 
+def own_attempt() -> tuple[str, int]:
+    """The name and value of a Hadoop setting under which an append publishes only its own files.
+
+    A job that is killed leaves the files of its finished tasks in ``_temporary/<attempt>``. The
+    attempt is normally 0, so the next append would publish them along with its own.
+    """
+    return "mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30)
+
+
+def append_rows(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add ``rows`` to the table at ``path``."""
+    rows.write.option(*own_attempt()).parquet(path, mode="append", partitionBy=partition_by)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole table at ``path``, and return the table as stored."""
     filesystem.check_replaceable(rows.sparkSession, path)

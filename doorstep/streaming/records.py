@@ -9,7 +9,7 @@ from doorstep.operators.history import priced_captures
 from doorstep.operators.novelty import upsert, with_new_key
 from doorstep.schema import LISTING_SCHEMA
 from doorstep.sources import filesystem, snapshots
-from doorstep.sources.stores import read_store, replace_partition
+from doorstep.sources.stores import append_rows, read_store, replace_partition
 from doorstep.streaming.arrivals import drain
 
 _CAPTURE = "struct<scraped_at: timestamp, record_id: bigint, price: double>"
@@ -105,4 +105,4 @@ def _append_unseen(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     if filesystem.exists(spark, path):
         rows = with_new_key(rows, read_store(spark, path, "digest binary"), "digest")
-    rows.write.parquet(path, mode="append")
+    append_rows(rows, path)

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import skew
+from doorstep.session import session_setting
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -55,16 +56,6 @@ def values_by(table: DataFrame, key: str, value: str) -> list:
     return [row[1] for row in sorted(table.select(key, value).collect(), key=lambda row: row[0])]
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: nothing is broadcast, and any large share is hot."""

@@ -11,10 +11,11 @@ from doorstep.errors import MissingTableError
 from doorstep.jobs import category_files
 from doorstep.operators import csv_records
 from doorstep.schema import FIELD_NAMES
+from doorstep.session import session_setting
 from doorstep.sources import catalog
 from doorstep.sources.csv_files import read_csv_text, replace_csv
 from tests import builders as make
-from tests.support import assert_same_rows, rows_of, session_setting, values_by
+from tests.support import assert_same_rows, rows_of, values_by
 
 
 def read_cells(spark, name: str, cells) -> dict:

@@ -12,8 +12,9 @@ from doorstep.plans.features import split_train_test
 from doorstep.pricing import diagnostics, encoding, features, storage
 from doorstep.pricing.factors import price_factors
 from doorstep.schema import CATEGORY_FIELDS, UNKNOWN
+from doorstep.session import session_setting
 from tests.builders import market, record, records
-from tests.support import assert_same_rows, physical_plan, rows_of, session_setting, values_by
+from tests.support import assert_same_rows, physical_plan, rows_of, values_by
 
 
 @pytest.fixture

@@ -3,8 +3,9 @@
 import pytest
 
 from doorstep.operators.novelty import first_unseen, split_by_match
+from doorstep.session import session_setting
 from tests.builders import night, record, records
-from tests.support import assert_same_rows, session_setting
+from tests.support import assert_same_rows
 
 
 def test_every_match_passes_and_hardly_anything_else(spark):

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from doorstep.operators import cleaning, crawl, csv_records, extraction, history, links, page_audit
+from doorstep.session import session_setting
 from doorstep.sources.tables import DataFolder
-from tests.support import physical_plan, session_setting
+from tests.support import physical_plan
 
 
 @pytest.fixture

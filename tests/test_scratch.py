@@ -35,7 +35,7 @@ def test_a_cluster_must_name_the_shared_folder():
 def test_discarding_leaves_what_others_put_there(spark, shared):
     spark.range(3).write.parquet(str(shared / "theirs"))
     name = scratch.new_table_name("numbers")
-    catalog.create_table(spark, name, str(shared / "theirs"), "id bigint")
+    catalog.ensure_table(spark, name, str(shared / "theirs"), "id bigint")
     assert all(str(shared) in file for file in scratch.materialize(spark.table(name)).inputFiles())
 
     scratch.discard_scratch(spark)
