@@ -46,22 +46,22 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_search_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per fetch of a search result page."""
-    return _read_texts(spark, path, schema.SEARCH_PAGE_SCHEMA)
+    return read_texts(spark, path, schema.SEARCH_PAGE_SCHEMA)
 
 
 def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per fetch of a listing's page."""
-    return _read_texts(spark, path, schema.LISTING_PAGE_SCHEMA)
+    return read_texts(spark, path, schema.LISTING_PAGE_SCHEMA)
 
 
 def read_web_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages of any site. They come without crawl details, so each counts as a good fetch."""
-    return _read_texts(spark, path, schema.WEB_PAGE_SCHEMA).withColumn("status", F.lit(200))
+    return read_texts(spark, path, schema.WEB_PAGE_SCHEMA).withColumn("status", F.lit(200))
 
 
 def read_category_lines(spark: SparkSession, **paths: str) -> DataFrame:
     """The CSV line tables of the named categories as one table."""
-    files = {name: _read_texts(spark, path, schema.CSV_LINE_SCHEMA) for name, path in paths.items()}
+    files = {name: read_texts(spark, path, schema.CSV_LINE_SCHEMA) for name, path in paths.items()}
     return union_labelled("category", **files)
 
 
@@ -79,7 +79,7 @@ def union_labelled(label: str, **parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 
-def _read_texts(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
+def read_texts(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
     """Read pages or lines, keyed by their first column, so that all cores share the parsing.
 
     Text compresses so well that a table too small to be split can still be a lot of work. Only
