@@ -6,7 +6,6 @@ on the path from the body to it is the threshold that other parts of the page mu
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -18,7 +17,9 @@ from doorstep.llm.corpus import readable
 from doorstep.llm.page_tree import BLOCKS, HEADINGS, Element, Page
 
 _RUNNING_TEXT = HEADINGS | {"p"}
-_PARTS_OF_TEXT = {"blockquote", "dl", "li", "ol", "table", "tbody", "tr", "ul"}
+_PARTS_OF_TEXT = _RUNNING_TEXT | set("blockquote dd dl li ol pre table tbody tr ul".split())
+
+Scores = dict[Element, float]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -63,53 +64,75 @@ def composite_density(element: Element, body: Element) -> float:
 
 def _content(page: Page) -> set[Element]:
     """The elements whose own text belongs to the article."""
-    body, *elements = _without_furniture(page)
-    density = {element: composite_density(element, body) for element in (body, *elements)}
-    sums: defaultdict[Element, float] = defaultdict(float)
-    for element in elements:
-        sums[element.parent] += density[element]
-    # A block with only running text in it has no parts, and stands for itself.
-    for element in (body, *elements):
-        if not element.has_blocks:
-            sums[element] = density[element] * (element.tag in BLOCKS)
-
-    best = _whole_text(max((body, *elements), key=sums.__getitem__), elements)
+    elements = _without_furniture(page)
+    density = {element: composite_density(element, elements[0]) for element in elements}
+    best = _article_root(elements, _density_sums(elements, density))
     threshold = min(density[element] for element in _path(best))
-    content = {best}
+    content = set()
     for element in elements:
         dense = density[element] >= threshold
-        if element.parent in content:
-            if not _is_link_list(element, dense):
-                content.add(element)
-        elif element.parent is best.parent and best.tag != "article":
-            continues = dense and element.names == best.names and element.tag == best.tag
-            if element.tag == "h1" or (continues and (best.names or best.tag == "section")):
-                content.add(element)
+        belongs = element is best or element.parent in content or _adjoins(element, best, dense)
+        if belongs and not _is_link_list(element, dense):
+            content.add(element)
     return content
 
 
 def _without_furniture(page: Page) -> list[Element]:
     """The readable elements outside menus, adverts and the like, in page order.
 
-    Forms and layout boxes with such names also wrap whole pages, title and most of the text.
+    Forms and boxes with such names can also wrap the article, with its title and most of the text.
     """
     body = page.elements[0]
     kept = {body: None}
     for element in page.elements[1:]:
-        wraps_page = element.has_title and 2 * element.chars > body.chars
-        if element.parent in kept and not element.unread and (wraps_page or not element.furniture):
+        is_large = 2 * element.chars > body.chars or element.tag in ("article", "main")
+        wanted = not element.furniture or (element.has_title and is_large)
+        if wanted and element.parent in kept and not element.unread:
             kept[element] = None
     return list(kept)
 
 
-def _whole_text(densest: Element, elements: list[Element]) -> Element:
-    """Widen a section to its article, and a paragraph, list or table to the text around it."""
-    article = next((element for element in _path(densest) if element.tag == "article"), None)
-    if article:
-        return article
-    with_text = {element.parent for element in elements if element.tag in _RUNNING_TEXT}
-    around = next(one for one in _path(densest) if one.tag not in _PARTS_OF_TEXT | _RUNNING_TEXT)
-    return around if around in with_text else densest
+def _density_sums(elements: list[Element], density: Scores) -> Scores:
+    """For each box, the sum over its children. Text that stands directly in it is one child."""
+    body, *others = elements
+    boxes = [element for element in others if element.has_blocks or element.tag in BLOCKS]
+    sums = dict.fromkeys([body, *boxes], 0.0)
+    for box in boxes:
+        sums[box.parent] += density[box]
+    for box in sums:
+        sums[box] += density[box] * max(box.tags, 1) * box.inline_chars / max(box.chars, 1)
+    return sums
+
+
+def _article_root(elements: list[Element], sums: Scores) -> Element:
+    """The box with the largest sum, widened if it is only a section, list or paragraph of a text.
+
+    A long row of boxes, as readers' comments are, gives way to paragraphs under the page's title.
+    """
+    best = max(sums, key=sums.get)
+    with_paragraphs = {element.parent for element in elements if element.tag == "p"}
+    if not (best.has_title or best.inline_chars or best in with_paragraphs):
+        above, titled = set(_path(best)), {}
+        for box in sums:
+            if box.parent in titled or (box.has_title and box not in above):
+                titled[box] = sums[box] * (box in with_paragraphs)
+        if 10 * max(titled.values(), default=0) > sums[best]:
+            best = max(titled, key=titled.get)
+
+    article = next((element for element in _path(best) if element.tag == "article"), None)
+    around = next(element for element in _path(best) if element.tag not in _PARTS_OF_TEXT)
+    is_text = any(one.parent is around and one.tag in _RUNNING_TEXT for one in elements)
+    return article or (around if is_text else best)
+
+
+def _adjoins(element: Element, best: Element, dense: bool) -> bool:
+    """Whether an element beside the best box is its title, or a further box of the same kind."""
+    if element.parent is not best.parent or best.tag == "article":
+        return False
+    if element.has_title:
+        return not best.has_title and not element.links
+    alike = (element.tag, element.names) == (best.tag, best.names)
+    return dense and alike and bool(best.names or best.tag == "section")
 
 
 def _is_link_list(element: Element, dense: bool) -> bool:

@@ -34,6 +34,7 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
+_ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits; no character has one anyway.
@@ -42,7 +43,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with counts over all that is below it."""
+    """An element, with counts over all that is below it; ``inline_chars`` are in no lower block."""
 
     tag: str
     parent: "Element | None" = None
@@ -54,6 +55,7 @@ class Element:
     has_blocks: bool = False
     has_title: bool = False
     chars: int = 0
+    inline_chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
@@ -70,8 +72,10 @@ class Page:
     def parse(cls, html: str) -> "Page":
         """Read any HTML, however broken. Nothing recurses, so any depth of nesting is fine."""
         builder = _TreeBuilder()
-        builder.feed(_ENDLESS_REFERENCE.sub("�", html))
-        builder.close()
+        # The parser raises on an unknown <![section]>, which a browser skips like a comment.
+        tamed = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! [")
+        # The space flushes the last text. Closing would also turn a cut-off tag into text.
+        builder.feed(f"{tamed} ")
         for element in reversed(builder.elements[1:]):
             if not element.unread:
                 parent = element.parent
@@ -79,8 +83,11 @@ class Page:
                 parent.link_chars += element.link_chars
                 parent.tags += element.tags + 1
                 parent.links += element.links + (element.tag == "a" and element.in_link)
-                parent.has_blocks |= element.has_blocks or element.tag in BLOCKS
-                parent.has_title |= element.has_title or element.tag in ("h1", "main")
+                if element.has_blocks or element.tag in BLOCKS:
+                    parent.has_blocks = True
+                else:
+                    parent.inline_chars += element.chars
+                parent.has_title |= element.has_title
         return cls(builder.elements, builder.pieces)
 
 
@@ -102,7 +109,9 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
         if tag in BLOCKS or tag in ("br", "hr"):
             self.pieces.append(None)
-        if tag not in _VOID and tag not in _IMPLIED:
+        if tag in _VOID:
+            self.current.tags += 1
+        elif tag not in _IMPLIED:
             self.current = _child_of(self.current, tag, dict(attrs))
             self.elements.append(self.current)
             self.open_tags[tag] += 1
@@ -120,6 +129,7 @@ class _TreeBuilder(HTMLParser):
         if not self.current.unread:
             self.pieces.append((self.current, data))
             self.current.chars += (chars := len(data.strip()))
+            self.current.inline_chars += chars
             self.current.link_chars += chars * self.current.in_link
 
 
@@ -128,7 +138,7 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
     # The header of an article holds its title; that of the page does not belong to it.
-    page_header = (tag == "header" or "header" in words) and not parent.in_article
+    page_header = "header" in (tag, *words) and not parent.in_article
     return Element(
         tag,
         parent,
@@ -136,5 +146,6 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
         unread=parent.unread or hidden or tag in _UNREAD,
         furniture=page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        in_article=parent.in_article or tag in ("article", "main"),
+        in_article=parent.in_article or bool({tag, *words} & _ARTICLE_WORDS),
+        has_title=tag in ("h1", "main"),
     )
