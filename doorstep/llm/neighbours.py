@@ -78,8 +78,12 @@ def nearest_neighbours(
         others = found.join(short.select(F.col("vec_id").alias("asker")), "asker", "left_anti")
         found = others.unionByName(_search(indexed, short, one_bucket, 1, wanted))
 
-    askers = queries.toDF("query_id", "embedding").join(asked.toDF("embedding", "asker"), "embedding")
-    answers = askers.join(found, "asker").where("vec_id != query_id")
+    answers = (
+        queries.toDF("query_id", "embedding")
+        .join(asked.toDF("embedding", "asker"), "embedding")
+        .join(found, "asker")
+        .where("vec_id != query_id")
+    )
     return _best(answers, "query_id", count)
 
 

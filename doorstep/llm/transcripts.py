@@ -92,7 +92,7 @@ class TranscriptModel:
             rows = [table.get(line.features[feature], table.get(_UNKNOWN)) for line in lines]
             evidence += np.reshape(rows, evidence.shape)
         states = viterbi(self.transitions[STATES], self.transitions[:STATES], evidence)
-        opening = [(line, ROLES[state // 2]) for line, state in zip(lines, states) if state % 2 == 0]
+        opening = [(line, ROLES[state // 2]) for line, state in zip(lines, states) if not state % 2]
         ends = [line.number for line, _ in opening[1:]] + [len(texts)]
         return [
             (role, line.speaker, "\n".join([line.spoken, *texts[line.number + 1 : end]]).strip())
@@ -108,7 +108,8 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     role outside ``ROLES`` teach nothing, and an empty table gives the prior.
     """
     partial = labelled.select("segments").mapInArrow(
-        lambda batches: map(_count_events, batches), "feature string, value string, state int, n long"
+        lambda batches: map(_count_events, batches),
+        "feature string, value string, state int, n bigint",
     )
     counts = store(partial.groupBy("feature", "value", "state").agg(F.sum("n").alias("n")))
     markers = counts.where("feature = 'marker'")
@@ -172,7 +173,8 @@ def _observe(texts: list[str]) -> Iterator[_Line]:
         if not text.strip():
             continue
         marker = None if number in quoted else _MARKER.match(text)
-        speaker, spoken = (marker[marker.lastindex], text[marker.end() :]) if marker else (None, text)
+        speaker = marker[marker.lastindex] if marker else None
+        spoken = text[marker.end() :] if marker else text
         ending = spoken.rstrip()[-1:]
         features = {
             "marker": speaker.lower() if speaker else _UNMARKED,
