@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from doorstep import sizing
 from doorstep.llm.arrays import distinct, run_starts
 from doorstep.llm.corpus import one_per_id, texts_of
 from doorstep.llm.steps import store
@@ -76,7 +77,9 @@ def ball_links(prints: DataFrame, max_distance: int) -> DataFrame:
     decided, width = 0, min(BITS, int(cells).bit_length())
     pending, links = prints.withColumn("variant", F.col("fingerprint")), None
     while True:
-        pending = _into_cells(pending, decided, width, reach)
+        # The rows are about to multiply, so their stored size would give them too few tasks.
+        spread = pending.repartition(sizing.shuffle_width(prints.sparkSession), "variant")
+        pending = _into_cells(spread, decided, width, reach)
         unfolded = F.lit([_ball_size(BITS - width, flips) for flips in range(reach + 1)])
         loads = pending.groupBy("cell").agg(F.sum(unfolded[_spare_flips(reach)]).alias("load"))
         too_large = (F.col("load") > MAX_VARIANTS_PER_CELL) & F.lit(width < BITS)
