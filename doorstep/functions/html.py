@@ -1,7 +1,7 @@
 """Anchors and scripts of an HTML page, found the way a browser's tokenizer finds them.
 
 Each pattern continues where its last match ended and steps over whole tokens until it meets the
-element it is after. That is how markup inside comments, scripts, styles and attribute values is
+element it is after. That is how markup inside comments, scripts, titles and attribute values is
 passed by. No repetition gives back what it took, so time is linear in the size of the page.
 """
 
@@ -40,7 +40,9 @@ def _raw_text(name: str) -> str:
 
 
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
-_RAW_ELEMENTS = [_start_tag(name) + _raw_text(name) for name in ("script", "style")]
+# The elements whose content a browser takes as text, whatever markup it resembles.
+_RAW_NAMES = ("script", "style", "title", "textarea", "iframe", "xmp", "noembed", "noframes")
+_RAW_ELEMENTS = [_start_tag(name) + _raw_text(name) for name in _RAW_NAMES]
 _TAG = f"</?[a-z]{_up_to(f'{_SPACE}/>')}{_ATTRIBUTES}>?"
 _DECLARATION = f"<[!?/]{_up_to('>')}>?"
 _MARKUP = "|".join([_COMMENT, *_RAW_ELEMENTS, _TAG, _DECLARATION, "<"])

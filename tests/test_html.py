@@ -31,6 +31,9 @@ def test_anchors_are_read_as_a_browser_reads_them(spark):
         '<!-- <a href="no"> --><a href="1"><!--><a href="2"><!-- <a href="no">': ["1", "2"],
         """<script>'<a href="no"><!--'</script ><a href="1">""": ["1"],
         '<STYLE>/* <a href="no"> */</style><styled><a href="1">': ["1"],
+        '<textarea><a href="no"></textarea><iframe><a href="no"></iframe><a href="1">': ["1"],
+        '<title>a <!-- b <a href="no"></title><a href="1">': ["1"],
+        "<xmp><a href=no></xmp><noembed><a href=no></noembed><noframes><a href=no>": [],
         """<img alt='<a href="no">'>1 < 2 <a href="1">""": ["1"],
         '<a href="1"><a href="cut off': ["1"],
         '<a href="1"><script><a href="no">': ["1"],
@@ -69,6 +72,8 @@ def test_scripts(spark):
         '<script data-rule="a>b">a</script><noscript>no</noscript>': ["a"],
         "<script>a</script><script>runs\nto the end": ["a", "runs\nto the end"],
         "<script>a</script><script src=": ["a"],
+        "<textarea><script>no</script></textarea><script>a</script>": ["a"],
+        "<title>a <!-- b</title><iframe><script>no</script></iframe><script>a</script>": ["a"],
     }
     assert apply(spark, script_texts, cases) == cases
 
