@@ -8,17 +8,19 @@ import datetime
 import logging
 from collections import Counter
 from collections.abc import Iterator
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.errors import InputError
 from doorstep.operators.cleaning import is_usable
 from doorstep.operators.crawl import follow_links, gives_record
-from doorstep.operators.novelty import first_unseen
-from doorstep.schema import CRAWL_CATEGORIES, LISTING_SCHEMA
+from doorstep.schema import CRAWL_CATEGORIES, FIELD_NAMES, LISTING_SCHEMA
 from doorstep.scratch import materialize, new_folder
 from doorstep.sources import stores
+from doorstep.sources.digest_index import unseen
 from doorstep.sources.tables import of_nights
 
 log = logging.getLogger(__name__)
@@ -45,20 +47,25 @@ class Entry(NamedTuple):
 def load_crawl(search_pages: DataFrame, listing_pages: DataFrame, output: str) -> DataFrame:
     """Load the unfinished nights in order into ``<output>/store``; return ``<output>/ledger``.
 
-    All these nights are worked out together, which reads the store once rather than per night.
+    All these nights are worked out together. What a night adds depends on the nights before it, so
+    a night that comes late has the later ones done again, and is refused without their pages.
     """
     spark = search_pages.sparkSession
     store, ledger = f"{output}/store", f"{output}/ledger"
-    finished = [Entry(*row) for row in read_ledger(spark, output).collect()]
-    done = {entry.crawl_date for entry in finished}
-    pending = [night for night in stores.nights_of(search_pages, NIGHT) if night not in done]
+    entries = {row[NIGHT]: Entry(*row) for row in read_ledger(spark, output).collect()}
+    crawled = stores.nights_of(search_pages, NIGHT)
+    pending = list(dropwhile(entries.__contains__, crawled))
     if not pending:
         return read_ledger(spark, output)
+    finished = [entry for night, entry in entries.items() if night < pending[0]]
+    _reopen(spark, ledger, [night for night in entries if night > pending[0]], pending)
 
     pages = of_nights(search_pages, pending), of_nights(listing_pages, pending)
     records = materialize(follow_links(*pages, CRAWL_CATEGORIES).where(gives_record()))
-    stored = stores.read_store(spark, store, STORE_SCHEMA).where(F.col(NIGHT).isin(done))
-    fresh = _staged_by_night(first_unseen(records, stored, NIGHT))
+    folders = [f"{store}/{NIGHT}={entry.crawl_date}" for entry in finished]
+    stored = stores.read_files(spark, folders, LISTING_SCHEMA)
+    first_seen = records.groupBy(FIELD_NAMES).agg(F.min(NIGHT).alias(NIGHT))
+    fresh = _staged_by_night(unseen(first_seen, stored, f"{store}/_index"))
     for entry in _entries(pending, records, fresh, finished):
         night = entry.crawl_date
         row = stores.small_table(spark, [entry], LEDGER_SCHEMA)
@@ -73,6 +80,19 @@ def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     return stores.read_store(spark, f"{output}/ledger", LEDGER_SCHEMA)
 
 
+def _reopen(
+    spark: SparkSession, ledger: str, overtaken: list[datetime.date], pending: list[datetime.date]
+) -> None:
+    """Take the nights that were loaded ahead of a pending one out of the ledger again."""
+    if missing := sorted(set(overtaken) - set(pending)):
+        raise InputError(
+            f"The night of {pending[0]} is older than nights that are loaded. "
+            f"To load it, give the pages of {', '.join(map(str, missing))} as well."
+        )
+    for night in overtaken:
+        stores.replace_partition(stores.no_rows(spark, LEDGER_SCHEMA), ledger, NIGHT, night)
+
+
 def _staged_by_night(records: DataFrame) -> DataFrame:
     """The records in a scratch table from which one night can be read without the others."""
     staging = new_folder(records.sparkSession, "pending-nights")

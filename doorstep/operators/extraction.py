@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.errors import UsageError
 from doorstep.functions import json_values
 from doorstep.functions.html import script_texts
 from doorstep.functions.payload import data_script_index, script_payload
 from doorstep.operators.columns import compute_once, type_fields
 from doorstep.schema import FIELDS
+from doorstep.session import REPEATED_JSON_KEYS
 
 # The site puts a listing's data in the twelfth script of its page.
 DATA_SCRIPT_INDEX = 11
@@ -36,7 +38,8 @@ def script_payloads(pages: DataFrame, script_index: int = DATA_SCRIPT_INDEX) ->
 def parse_pages(pages: DataFrame, script_index: int = DATA_SCRIPT_INDEX) -> DataFrame:
     """Add each page's ``payload``, its parsed ``document`` and the ``outcome`` of the attempt.
 
-    The outcome names the first thing that went wrong, or is 'ok'. No page raises an error.
+    The outcome names the first thing that went wrong, or is 'ok'. No page raises an error. JSON
+    beyond what Spark parses, about 1,000 levels of nesting or digits in a number, is 'bad_json'.
     """
     script = F.get(script_texts(F.when(answered(), F.col("html"))), script_index)
     outcome = (
@@ -84,8 +87,8 @@ def _parse_script(pages: DataFrame, script: Column) -> DataFrame:
     as the first element of a list whose second element is the payload's own hash: finding the
     hash in that place proves that nothing came between them.
     """
-    # Lets the last value of a repeated key count. Spark offers this only as a session setting.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if pages.sparkSession.conf.get(REPEATED_JSON_KEYS).lower() != "true":
+        raise UsageError(f"Set {REPEATED_JSON_KEYS}, or pages with a repeated key would be lost.")
     sealed = F.expr("try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))")
     document = F.expr(
         """IF(try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(payload),

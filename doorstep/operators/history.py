@@ -15,6 +15,7 @@ STATE_SCHEMA = (
     "record_id bigint, scraped_at timestamp, first_seen timestamp, records bigint, "
     + LISTING_SCHEMA
 )
+_STATE_COLUMNS = ["record_id", "scraped_at", "first_seen", "records", *FIELD_NAMES]
 
 
 def priced_captures(records: DataFrame) -> DataFrame:
@@ -83,29 +84,20 @@ def nightly_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(states: DataFrame, records: DataFrame) -> DataFrame:
-    """The latest state of every listing, from the states so far and records new to them.
+def as_states(records: DataFrame) -> DataFrame:
+    """Each of some distinct records as the state of a listing that has no other."""
+    own = {"first_seen": F.col("scraped_at"), "records": F.lit(1).cast("bigint")}
+    return records.withColumns(own).select(_STATE_COLUMNS)
 
-    Copies of a record matter only to the count, so only the two id columns are made distinct.
-    """
-    known = records.where(F.isnotnull("id"))
-    capture = F.struct(*CAPTURE_ORDER, *FIELD_NAMES).alias("capture")
-    captures = known.select("id", capture, F.col("scraped_at").alias("first_seen"))
-    counted = known.select("id", "record_id").distinct().select("id", F.lit(1).alias("records"))
-    merged = (
-        states.select("id", capture, "first_seen", "records")
-        .unionByName(captures, allowMissingColumns=True)
-        .unionByName(counted, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.max("capture").alias("last"),
-            F.min("first_seen").alias("first_seen"),
-            F.sum("records").alias("records"),
-        )
-    )
-    return merged.select("last.*", "first_seen", "records").select(
-        "record_id", "scraped_at", "first_seen", "records", *FIELD_NAMES
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """The latest state of every listing, from states that have no record in common."""
+    merged = states.groupBy("id").agg(
+        F.max(F.struct(*CAPTURE_ORDER, *FIELD_NAMES)).alias("last"),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("records").alias("records"),
     )
+    return merged.select("last.*", "first_seen", "records").select(_STATE_COLUMNS)
 
 
 def _listing() -> Column:

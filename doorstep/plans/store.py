@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.jobs.cleaning import clean_export, clean_store
+from doorstep.jobs.loading import sketch_nights
 from doorstep.operators import cleaning, profiling
 from doorstep.schema import FIELD_NAMES
 from doorstep.scratch import new_folder
@@ -72,6 +73,5 @@ def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listings per night, per week and overall, from stored summaries."""
-    sketches = profiling.nightly_id_sketches(DataFolder(spark, data_dir).records())
-    stored = replace_table(sketches, new_folder(spark, "sketches"))
+    stored = sketch_nights(DataFolder(spark, data_dir).records(), new_folder(spark, "sketches"))
     return profiling.distinct_listings_by_period(stored)

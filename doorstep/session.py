@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Lets the last value of a repeated JSON key count. Spark offers this only as a session setting.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,6 +29,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere fit for parsing listing pages."""
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting for the length of a block, where Spark offers no option to pass instead."""

@@ -4,7 +4,8 @@ An output is a folder of part files, each with a header line, so that no single
 write it all.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.errors import InputError
@@ -15,13 +16,8 @@ from doorstep.sources import filesystem
 DIALECT = {"quote": '"', "escape": '"'}
 
 _HEADERS = {field.name: field.csv_header for field in FIELDS}
-_FILE_OPTIONS = {
-    **DIALECT,
-    "header": True,
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CELL_OPTIONS = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FILE_OPTIONS = {**_CELL_OPTIONS, "header": True, "lineSep": "\n"}
 
 # Text may hold line breaks, so a file is read by one task. This keeps that task small.
 _ROWS_PER_FILE = 1_000_000
@@ -34,11 +30,45 @@ _UNUSED_NULL_MARKER = "\uffff"
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV at ``path``. Flags are spelled True and False, and null is left empty."""
     filesystem.check_replaceable(rows.sparkSession, path)
-    cells = [
-        f"{_spelling(name, dtype)} AS `{_HEADERS.get(name, name)}`" for name, dtype in rows.dtypes
-    ]
-    writer = rows.selectExpr(*cells).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.options(**_FILE_OPTIONS).csv(path, mode="overwrite")
+    _writer(rows).csv(path, mode="overwrite")
+
+
+def append_csv_nights(rows: DataFrame, path: str) -> None:
+    """Add rows to a category file, in one folder per ``ingest_date``. A night replaces itself."""
+    writer = _writer(rows.hint("rebalance", "ingest_date")).partitionBy("ingest_date")
+    writer.option("partitionOverwriteMode", "dynamic").csv(path, mode="overwrite")
+
+
+def write_csv_lines(lines: DataFrame, path: str) -> None:
+    """Write a line table as the text of a new category file, in one folder per night."""
+    by_night = lines.select("ingest_date", "line").hint("rebalance", "ingest_date")
+    by_night.write.partitionBy("ingest_date").text(path)
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all ``.csv`` and ``.txt`` files at or below ``path``, as a line table.
+
+    They have no ``line_id``, and an ``ingest_date`` only if their folder is named after one.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
+    texts = reader.text(path, lineSep="\n")
+    night = F.regexp_extract("_metadata.file_path", "/ingest_date=([0-9-]+)/", 1)
+    return texts.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        night.try_cast("date").alias("ingest_date"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def as_csv_lines(listings: DataFrame, night: str) -> DataFrame:
+    """Typed listings as the line table that appending them on their ``night`` would give."""
+    cells = F.struct(*(F.expr(_spelling(field.name, field.dtype)) for field in FIELDS))
+    options = {name: str(value) for name, value in _CELL_OPTIONS.items()}
+    return listings.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col(night).alias("ingest_date"),
+        F.to_csv(cells, options).alias("line"),
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -72,6 +102,13 @@ def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    cells = [
+        f"{_spelling(name, dtype)} AS `{_HEADERS.get(name, name)}`" for name, dtype in rows.dtypes
+    ]
+    return rows.selectExpr(*cells).write.options(**_FILE_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE)
+
+
 def _spelling(name: str, dtype: str) -> str:
     if dtype == "boolean":
         return f"CASE WHEN {name} THEN 'True' WHEN NOT {name} THEN 'False' END"

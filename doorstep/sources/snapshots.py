@@ -35,6 +35,12 @@ def current_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
     return max(found, key=lambda snapshot: snapshot.version, default=None)
 
 
+def current_notes(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What the writer of the current snapshot noted; nothing before the first one."""
+    snapshot = current_snapshot(spark, path)
+    return snapshot.notes if snapshot else {}
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None], **notes: Any) -> None:
     """Let ``write`` fill the idle folder, then make that folder the current snapshot."""
     previous = current_snapshot(spark, path)
@@ -45,6 +51,11 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None], **note
     filesystem.write_text(spark, f"{folder}/{VERSION_NOTE}", note)
 
 
+def publish_notes(spark: SparkSession, path: str, **notes: Any) -> None:
+    """Publish a snapshot that is nothing but its notes."""
+    publish(spark, path, lambda _: None, **notes)
+
+
 def publish_table(rows: DataFrame, path: str, **notes: Any) -> None:
     """Publish ``rows`` as the next snapshot. They may be derived from the current one."""
     publish(

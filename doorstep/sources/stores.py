@@ -1,8 +1,10 @@
 """Parquet outputs. No write here publishes anything of an earlier one that was stopped."""
 
 import datetime
+import re
 import secrets
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +36,22 @@ def read_store(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def file_versions(table: DataFrame) -> dict[str, str]:
+    """The files that a table reads, each with a mark that changes if it is replaced."""
+    paths = [_literally(unquote(uri)) for uri in table.inputFiles()]
+    if not paths:
+        return {}
+    listed = table.sparkSession.read.format("binaryFile").load(paths)
+    version = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+    return dict(listed.select("path", version).collect())
+
+
+def read_files(spark: SparkSession, paths: Iterable[str], schema: StructType | str) -> DataFrame:
+    """The rows of just these Parquet files or folders, of which there may be none."""
+    listed = sorted(map(_literally, paths))
+    return spark.read.schema(schema).parquet(*listed) if listed else no_rows(spark, schema)
+
+
 def nights_of(rows: DataFrame, night: str) -> list[datetime.date]:
     """The distinct dates in a column, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(night).distinct().collect())
@@ -85,3 +103,8 @@ def replace_listed_nights(
     for unwritten in set(nights) - replace_nights(rows, path, night):
         if filesystem.exists(rows.sparkSession, f"{path}/{night}={unwritten}"):
             replace_partition(rows.limit(0), path, night, unwritten)
+
+
+def _literally(path: str) -> str:
+    """Spark takes every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

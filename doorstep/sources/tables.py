@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from doorstep import schema, sizing
 from doorstep.errors import InputError
+from doorstep.functions.common import record_digest
+from doorstep.session import allow_repeated_json_keys
+from doorstep.sources import csv_files
 
 _NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
@@ -22,14 +25,9 @@ def read_checked(spark: SparkSession, path: str, table_schema: str) -> DataFrame
     listing fields may be absent, as they are in files from before they were crawled.
     """
     table = spark.read.schema(table_schema).parquet(path)
-    try:
-        found = spark.read.parquet(path).columns
-    except AnalysisException as error:
-        if error.getCondition() == _NO_FILES:
-            return table
-        raise
+    found = _stored_columns(spark, path)
     missing = [name for name in table.columns if name not in found + schema.FIELD_NAMES]
-    if missing:
+    if found and missing:
         raise InputError(f"The table at {path} lacks the columns {', '.join(missing)}.")
     return table
 
@@ -39,6 +37,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, schema.RECORD_SCHEMA)
 
 
+def read_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Any stored table of listing records, whichever load wrote it: ``record_id`` and the fields.
+
+    A table without a ``record_id`` gets one that is derived from each row's content.
+    """
+    found = _stored_columns(spark, path)
+    if found and not set(found) & set(schema.FIELD_NAMES):
+        raise InputError(f"The table at {path} has none of the listing fields.")
+    if "record_id" in found:
+        return spark.read.schema(f"record_id bigint, {schema.LISTING_SCHEMA}").parquet(path)
+    return with_record_id(spark.read.schema(schema.LISTING_SCHEMA).parquet(path))
+
+
+def with_record_id(listings: DataFrame) -> DataFrame:
+    """Listings with their own ``record_id``, or else with a hash of their fields as one."""
+    if "record_id" in listings.columns:
+        return listings
+    return listings.withColumn("record_id", F.xxhash64(record_digest()))
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export with any subset of the listing fields. Those it lacks stay absent."""
     return spark.read.parquet(path)
@@ -60,11 +78,21 @@ def read_web_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_category_lines(spark: SparkSession, **paths: str) -> DataFrame:
-    """The CSV line tables of the named categories as one table."""
-    files = {name: read_texts(spark, path, schema.CSV_LINE_SCHEMA) for name, path in paths.items()}
+    """The lines of the named categories' files as one table."""
+    files = {name: read_lines(spark, path) for name, path in paths.items()}
     return union_labelled("category", **files)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A category's CSV lines, from a line table, from CSV text, or from the store of its crawl."""
+    texts = csv_files.read_csv_lines(spark, path)
+    if texts.inputFiles():
+        return texts
+    if "crawl_date" in _stored_columns(spark, path):
+        return csv_files.as_csv_lines(read_listings(spark, path), night="crawl_date")
+    return read_texts(spark, path, schema.CSV_LINE_SCHEMA)
+
+
 def of_nights(pages: DataFrame, nights: Sequence[datetime.date]) -> DataFrame:
     """The pages that were fetched in the given nights; all pages if none is given."""
     return pages.where(F.col("crawl_date").isin(*nights)) if nights else pages
@@ -80,25 +108,45 @@ def union_labelled(label: str, **parts: DataFrame) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, path: str, table_schema: str) -> DataFrame:
-    """Read pages or lines, keyed by their first column, so that all cores share the parsing.
+    """Read pages or lines, keyed by their first column, so that all cores share the parsing."""
+    texts = read_checked(spark, path, table_schema)
+    return spread(texts, texts.columns[0])
 
-    Text compresses so well that a table too small to be split can still be a lot of work. Only
-    such a table is shuffled; any larger one is parsed where it is read.
+
+def spread(texts: DataFrame, key: str) -> DataFrame:
+    """Deal a stored table out by ``key`` if its files are too few to occupy half of the cores.
+
+    Text compresses so well that a table too small to be split can still be a lot of work. Any
+    larger one is parsed where it is read.
     """
-    texts = read_checked(spark, path, table_schema)
-    cores = sizing.cores(spark)
-    if 2 * sizing.scan_tasks(texts) > cores:
-        return texts
-    return texts.repartition(cores, texts.columns[0])
+    cores = sizing.cores(texts.sparkSession)
+    return texts if 2 * sizing.scan_tasks(texts) > cores else texts.repartition(cores, key)
+
+
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of one of the table's files; none if it has no files."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() == _NO_FILES:
+            return []
+        raise
 
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A folder that holds each input table as ``<name>.parquet``."""
+    """A folder that holds each input table as ``<name>.parquet``.
+
+    This is where named queries start, in whatever session they are given, so opening a folder
+    gives that session the one setting which parsing pages needs.
+    """
 
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        allow_repeated_json_keys(self.spark)
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 

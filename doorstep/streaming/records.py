@@ -1,15 +1,15 @@
 """Streams of listing records and of CSV lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.common import record_digest
+from doorstep.jobs.loading import append_unseen
 from doorstep.operators import cleaning, csv_records
 from doorstep.operators.history import priced_captures
-from doorstep.operators.novelty import upsert, with_new_key
 from doorstep.schema import LISTING_SCHEMA
-from doorstep.sources import filesystem, snapshots
-from doorstep.sources.stores import append_rows, read_store, replace_partition
+from doorstep.sources.digest_index import with_digest
+from doorstep.sources.increments import IncrementalTable
+from doorstep.sources.stores import read_store, replace_partition
 from doorstep.streaming.arrivals import drain
 
 _CAPTURE = "struct<scraped_at: timestamp, record_id: bigint, price: double>"
@@ -26,7 +26,7 @@ def ingest(records: DataFrame, output: str, progress: str | None = None) -> Data
     store = f"{output}/store"
 
     def handle(batch: DataFrame, _: int) -> None:
-        _append_unseen(_with_digest(batch), store)
+        append_unseen(with_digest(cleaning.distinct_listings(batch)), store)
 
     drain(records, progress or f"{output}/progress", handle)
     return read_store(records.sparkSession, store, LISTING_SCHEMA)
@@ -44,7 +44,7 @@ def clean_lines(lines: DataFrame, output: str) -> DataFrame:
         malformed = csv_records.malformed_lines(batch)
         replace_partition(malformed, f"{output}/quarantine", "batch", number)
         usable = csv_records.typed_records(batch).where(cleaning.is_usable())
-        _append_unseen(cleaning.fill_gaps(_with_digest(usable)), table)
+        append_unseen(cleaning.fill_gaps(with_digest(cleaning.distinct_listings(usable))), table)
 
     drain(lines, f"{output}/progress", handle)
     return read_store(lines.sparkSession, table, cleaning.CLEAN_SCHEMA)
@@ -56,11 +56,9 @@ def track_prices(records: DataFrame, output: str) -> DataFrame:
     All four are minima or maxima, so taking in a row twice or out of order changes nothing.
     Returns the table as it stands at the end.
     """
-    table = f"{output}/prices"
 
     def handle(batch: DataFrame, _: int) -> None:
-        known = snapshots.read_published(batch.sparkSession, table, _PRICE_STATE_SCHEMA)
-        snapshots.publish_table(upsert(known, batch, "id", _merge_prices), table)
+        _price_table(batch.sparkSession, output).add(batch)
 
     capture = "struct(scraped_at, record_id, price)"
     states = priced_captures(records).selectExpr(
@@ -71,7 +69,13 @@ def track_prices(records: DataFrame, output: str) -> DataFrame:
         "price AS max_price",
     )
     drain(states, f"{output}/progress", handle)
-    return snapshots.read_published(records.sparkSession, table, _PRICE_STATE_SCHEMA).selectExpr(
+    return read_prices(records.sparkSession, output)
+
+
+def read_prices(spark: SparkSession, output: str) -> DataFrame:
+    """The table that ``track_prices`` keeps, as of its last complete batch."""
+    states = _price_table(spark, output).read()
+    return states.selectExpr(
         "id",
         "first.price AS first_price",
         "first.scraped_at AS first_seen",
@@ -83,26 +87,14 @@ def track_prices(records: DataFrame, output: str) -> DataFrame:
     )
 
 
-def _merge_prices(known: DataFrame, arriving: DataFrame) -> DataFrame:
-    return (
-        known.unionByName(arriving)
-        .groupBy("id")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-        )
-    )
-
-
-def _with_digest(records: DataFrame) -> DataFrame:
-    return cleaning.distinct_listings(records).withColumn("digest", record_digest())
+def _price_table(spark: SparkSession, output: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{output}/prices", _PRICE_STATE_SCHEMA, _merge_prices)
 
 
-def _append_unseen(rows: DataFrame, path: str) -> None:
-    """Append the rows whose digest the table lacks. Of the table, only that column is read."""
-    spark = rows.sparkSession
-    if filesystem.exists(spark, path):
-        rows = with_new_key(rows, read_store(spark, path, "digest binary"), "digest")
-    append_rows(rows, path)
+def _merge_prices(states: DataFrame) -> DataFrame:
+    return states.groupBy("id").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )

@@ -91,6 +91,12 @@ def interrupted(owner: object, step: str, after_call: int = 1) -> Iterator[None]
             yield
 
 
+def data_files(folder: str) -> dict[Path, int]:
+    """The Parquet files below a folder, other than those of an index, and when each was written."""
+    files = (file for file in Path(folder).rglob("*.parquet") if "_index" not in file.parts)
+    return {file: file.stat().st_mtime_ns for file in files}
+
+
 def physical_plan(table: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return table._jdf.queryExecution().executedPlan().toString()

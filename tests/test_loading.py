@@ -1,16 +1,15 @@
 """Incremental loads give the same result however often they are stopped or repeated."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.errors import InputError
 from doorstep.jobs import ledger, loading
-from doorstep.operators.history import STATE_SCHEMA
 from doorstep.sources import snapshots, stores
 from tests.builders import (
     fetch,
     listing_pages,
+    market,
     moment,
     night,
     page_with_json,
@@ -19,7 +18,7 @@ from tests.builders import (
     search,
     search_pages,
 )
-from tests.support import assert_same_rows, interrupted, rows_of
+from tests.support import assert_same_rows, data_files, interrupted, rows_of
 
 LEDGER = [
     (night(0), 3, 0, 2, 2, 2),
@@ -28,10 +27,6 @@ LEDGER = [
 ]
 
 
-def data_files(folder: str) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
-
-
 @pytest.fixture
 def crawled(spark):
     searches = search_pages(
@@ -120,6 +115,49 @@ def test_finished_nights_are_not_loaded_again(crawled, out):
     assert finished.items() < complete.items() and data_files(out) == complete
 
 
+@pytest.mark.parametrize("writes", [1, 4])
+def test_a_late_night_gives_the_same_ledger_even_across_a_stop(spark, crawled, out, writes):
+    searches, fetches = crawled
+    ledger.load_crawl(searches.where(F.col("crawl_date") > night(0)), fetches, out)
+    with interrupted(stores, "replace_partition", after_call=writes):
+        ledger.load_crawl(searches, fetches, out)
+    assert rows_of(ledger.load_crawl(searches, fetches, out)) == LEDGER
+    assert spark.read.parquet(f"{out}/store").count() == 4
+
+
+def test_a_late_night_is_refused_without_the_pages_of_the_later_ones(crawled, out):
+    searches, fetches = crawled
+    ledger.load_crawl(searches.where(F.col("crawl_date") == night(2)), fetches, out)
+    before = data_files(out)
+    with pytest.raises(InputError, match=f"give the pages of {night(2)} as well"):
+        ledger.load_crawl(searches.where(F.col("crawl_date") < night(2)), fetches, out)
+    assert data_files(out) == before
+
+
+def test_the_rest_of_a_partly_merged_night_is_not_lost(spark, out):
+    everything = records(spark, *market(200))
+    at_once = loading.merge_current(everything, f"{out}/whole")
+    loading.merge_current(everything.where("record_id % 3 = 0"), f"{out}/parts")
+    assert_same_rows(loading.merge_current(everything, f"{out}/parts"), at_once)
+    before = data_files(out)
+    assert_same_rows(loading.merge_current(everything, f"{out}/parts"), at_once)
+    assert data_files(out) == before and at_once.agg(F.sum("records")).first()[0] == 199
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_records_of_a_stopped_merge_count_once_in_the_next(captures, out, writes):
+    loading.merge_current(captures.where("record_id = 1"), out)
+    with interrupted(stores, "replace_table", after_call=writes):
+        loading.merge_current(captures, out)
+    assert rows_of(loading.merge_current(captures, out), "id", "records") == [(1, 3), (2, 1)]
+
+
+def test_sketches_of_earlier_nights_are_kept(spark, out):
+    loading.sketch_nights(records(spark, record(0), record(1)), out)
+    stored = loading.sketch_nights(records(spark, record(1), record(1, id=2), record(2)), out)
+    assert rows_of(stored, "ingest_date", "row_count") == list(zip(map(night, range(3)), [1, 2, 1]))
+
+
 @pytest.mark.parametrize("nights_per_batch", [1, 2, 10])
 def test_merging_does_not_depend_on_batches_or_replays(captures, out, nights_per_batch):
     loading.merge_current(captures.where(F.col("ingest_date") == night(2)), out)
@@ -138,7 +176,7 @@ def test_a_failed_merge_leaves_the_previous_table_readable(spark, captures, out)
     failing = captures.repartition(2).withColumn("type", lost)
     with pytest.raises(Exception, match="lost"):
         loading.merge_current(failing, out)
-    assert rows_of(snapshots.read_published(spark, out, STATE_SCHEMA)) == before
+    assert rows_of(loading.current_listings(spark, out).read()) == before
     assert rows_of(loading.merge_current(captures, out), "id", "records") == [(1, 3), (2, 1)]
 
 
