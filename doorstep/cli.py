@@ -24,8 +24,8 @@ _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 INPUT_LOCATIONS = {
     "search_pages": {"help": "table of fetched search pages"},
     "listing_pages": {"help": "table of fetched listing pages"},
-    "houses": {"help": "line table of the house file"},
-    "apartments": {"help": "line table of the apartment file"},
+    "houses": {"help": "the house file: CSV text, its line table, or the crawl's store"},
+    "apartments": {"help": "the apartment file, in any of the same forms"},
     "records": {"help": "record store"},
     "export": {"help": "Parquet table with some or all of the listing fields"},
     "csv": {"help": "CSV text with a header line"},
@@ -35,10 +35,12 @@ INPUT_LOCATIONS = {
 OPTIONS = {
     **INPUT_LOCATIONS,
     "model": {"help": "location of the price model"},
+    "encodings": {"help": "location of saved category encodings, or of a price model"},
     "output": {"help": "location to write to"},
     "table": {"help": "name of a table in the catalog"},
     "key": {"help": "column that orders the table"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "QUERY"},
+    "category": {"help": "category to crawl", "choices": CRAWL_CATEGORIES},
     "categories": {"help": "categories to crawl", "nargs": "+", "choices": CRAWL_CATEGORIES},
     "night": {"help": "night to file the new lines under", **_DATE},
     "nights": {"help": "crawl only these nights", "nargs": "+", **_DATE},
@@ -48,6 +50,7 @@ OPTIONS = {
     "script_index": {"help": "position of the data script, from 0", "type": int},
     "rounds": {"help": "number of boosting rounds", "type": int},
     "strict": {"help": "stop at an unreadable value", "action": "store_true"},
+    "postcode_required": {"help": "drop rows without a postcode", "action": "store_true"},
     "multiline": {"help": "allow line breaks inside quoted values", "action": "store_true"},
 }
 

@@ -12,12 +12,14 @@ from doorstep import schema
 from doorstep.jobs import category_files, cleaning, crawling, ledger, loading, training
 from doorstep.jobs.nightly import run_night
 from doorstep.operators import cleaning as cleaning_rules
-from doorstep.operators import csv_records
+from doorstep.operators import csv_records, profiling
 from doorstep.operators.extraction import DATA_SCRIPT_INDEX
 from doorstep.operators.links import SEARCH_URL, seed_pages
 from doorstep.plans.catalogue import QUERIES
+from doorstep.pricing import evaluation, storage, validation
+from doorstep.pricing.encoding import CategoryEncodings
 from doorstep.pricing.model import Boosting
-from doorstep.pricing.storage import load_model
+from doorstep.scratch import materialize
 from doorstep.sources import catalog, tables
 from doorstep.sources.csv_files import read_csv_text
 from doorstep.sources.stores import replace_table, small_table
@@ -62,6 +64,21 @@ def crawl(
     crawling.crawl(*pages, output, categories, script_index)
 
 
+@command
+def append_crawl(
+    spark: SparkSession,
+    search_pages: str,
+    listing_pages: str,
+    category: str,
+    output: str,
+    nights: Nights = (),
+    script_index: int = DATA_SCRIPT_INDEX,
+) -> None:
+    """Append one category's crawled nights to its CSV folder."""
+    pages = _page_tables(spark, search_pages, listing_pages, nights)
+    crawling.append_crawl(*pages, category, output, script_index)
+
+
 @command
 def crawl_to_csv(
     spark: SparkSession,
@@ -120,14 +137,14 @@ def reload_nights(spark: SparkSession, houses: str, apartments: str, output: str
 
 @command
 def merge_current(spark: SparkSession, records: str, output: str) -> None:
-    """Merge new nights of the record store into the table of each listing's latest state."""
+    """Merge the new records of the store into the table of each listing's latest state."""
     loading.merge_current(tables.read_records(spark, records), output)
 
 
 @command
 def clean(spark: SparkSession, records: str, output: str) -> None:
     """Replace the clean table with the usable records of the store."""
-    cleaning.clean_store(tables.read_records(spark, records), output)
+    cleaning.clean_store(tables.read_listings(spark, records), output)
 
 
 @command
@@ -150,10 +167,16 @@ def clean_export(spark: SparkSession, export: str, output: str) -> None:
 
 @command
 def clean_csv(
-    spark: SparkSession, csv: str, output: str, strict: bool = False, multiline: bool = False
+    spark: SparkSession,
+    csv: str,
+    output: str,
+    strict: bool = False,
+    multiline: bool = False,
+    postcode_required: bool = False,
 ) -> None:
     """Replace the cleaned CSV with the usable rows of a CSV export."""
-    cleaning.clean_text_export(read_csv_text(spark, csv, multiline), output, strict)
+    texts = read_csv_text(spark, csv, multiline)
+    cleaning.clean_text_export(texts, output, strict, postcode_required)
 
 
 @command
@@ -165,8 +188,8 @@ def train(
     output: str | None = None,
 ) -> None:
     """Fit, test and save the price model; store its test predictions if an output is given."""
-    listings = cleaning_rules.clean(tables.read_records(spark, records), "record_id")
-    trained = training.train(listings, model, Boosting(rounds=rounds))
+    stored = tables.read_listings(spark, records)
+    trained = training.train_on_records(stored, model, Boosting(rounds=rounds))
     if output:
         replace_table(trained.predictions.where("split = 'test'"), output)
 
@@ -180,15 +203,68 @@ def train_csv(
     multiline: bool = False,
 ) -> None:
     """Fit, test and save the price model on a cleaned CSV."""
-    listings = csv_records.typed_export(read_csv_text(spark, csv, multiline), strict=True)
-    training.train(cleaning_rules.fill_gaps(listings), model, Boosting(rounds=rounds))
+    training.train_on_csv(read_csv_text(spark, csv, multiline), model, Boosting(rounds=rounds))
+
+
+@command
+def cross_validate(
+    spark: SparkSession, records: str, output: str, rounds: int = Boosting.rounds
+) -> None:
+    """Store the model's error on listings that it has never seen, in five folds."""
+    settings = Boosting(rounds=rounds)
+    replace_table(validation.cross_validate(_clean(spark, records), settings=settings), output)
+
+
+@command
+def tune(
+    spark: SparkSession, records: str, model: str, output: str, rounds: int = Boosting.rounds
+) -> None:
+    """Store a comparison of tree depths and learning rates, and save the best model."""
+    best, report = validation.tune(_clean(spark, records), settings=Boosting(rounds=rounds))
+    storage.save_model(best, model)
+    replace_table(report, output)
+
+
+@command
+def backtest(spark: SparkSession, records: str, output: str, rounds: int = Boosting.rounds) -> None:
+    """Store the errors of weekly retraining, replayed over the last three weeks."""
+    stored = tables.read_records(spark, records)
+    replace_table(validation.backtest_last_weeks(stored, Boosting(rounds=rounds)), output)
+
+
+@command
+def monitor(spark: SparkSession, records: str, model: str, output: str) -> None:
+    """Store the saved model's error on each night of a store."""
+    stored = tables.read_checked(spark, records, loading.NIGHTLY_STORE_SCHEMA)
+    replace_table(evaluation.nightly_errors(storage.load_model(spark, model), stored), output)
+
+
+@command
+def learn_encodings(spark: SparkSession, records: str, output: str) -> None:
+    """Save the category encodings of a store's clean listings."""
+    storage.save_encodings(CategoryEncodings.learn(_clean(spark, records)), output)
+
+
+@command
+def encode(spark: SparkSession, records: str, encodings: str, output: str) -> None:
+    """Store records with their gaps filled and their categories under saved encodings."""
+    filled = cleaning_rules.fill_gaps(tables.read_listings(spark, records))
+    replace_table(storage.load_encodings(spark, encodings).apply(filled), output)
+
+
+@command
+def count_listings(spark: SparkSession, records: str, output: str) -> None:
+    """Add each night's sketch of its listing ids to a store, and show the estimated counts."""
+    stored = tables.read_checked(spark, records, loading.NIGHTLY_STORE_SCHEMA)
+    estimates = profiling.distinct_listings_by_period(loading.sketch_nights(stored, output))
+    estimates.orderBy("row_count", ascending=False).show(truncate=False)
 
 
 @command
 def score(spark: SparkSession, records: str, model: str, output: str) -> None:
     """Estimate a price for the stored listings that show none."""
-    listings = cleaning_rules.unpriced(tables.read_records(spark, records))
-    replace_table(load_model(spark, model).predict(listings), output)
+    listings = cleaning_rules.unpriced(tables.read_listings(spark, records))
+    replace_table(storage.load_model(spark, model).predict(listings), output)
 
 
 @command
@@ -251,7 +327,7 @@ def stream_links(spark: SparkSession, search_pages: str, listing_pages: str, out
 @command
 def stream_score(spark: SparkSession, listing_pages: str, model: str, output: str) -> None:
     """Value the listings of newly arrived pages with the saved model."""
-    saved = load_model(spark, model)
+    saved = storage.load_model(spark, model)
     page_streams.value_listings(_arriving_pages(spark, listing_pages), saved, output)
 
 
@@ -274,6 +350,10 @@ def _page_tables(
     )
 
 
+def _clean(spark: SparkSession, records: str) -> DataFrame:
+    return materialize(cleaning_rules.clean(tables.read_listings(spark, records), "record_id"))
+
+
 def _lines(spark: SparkSession, houses: str, apartments: str) -> DataFrame:
     return tables.read_category_lines(spark, house=houses, apartment=apartments)
 

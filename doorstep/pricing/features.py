@@ -35,8 +35,8 @@ Means = Mapping[str, float | None]
 
 
 def feature_means(clean: DataFrame) -> Means:
-    """The mean of each numeric feature of clean listings; None for one without values."""
-    means = [F.avg(_number(name)).alias(name) for name in NUMERIC_FEATURES]
+    """The mean of each numeric feature and of the price; None for one without values."""
+    means = [F.avg(_number(name)).alias(name) for name in (*NUMERIC_FEATURES, TARGET)]
     return clean.agg(*means).first().asDict()
 
 

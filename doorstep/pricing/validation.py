@@ -11,12 +11,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.operators import cleaning
 from doorstep.pricing.features import feature_means
 from doorstep.pricing.model import Boosting, PriceModel, TrainingSet, absolute_error
+from doorstep.scratch import materialize
 from doorstep.sources.stores import small_table
 
-# Comparing models takes several fits, so they are shorter by default than the final one.
-TRIAL_BOOSTING = Boosting(rounds=20)
+BACKTEST_WEEKS = (3, 2, 1)
 
 _SCORE_SCHEMA = (
     "train_rows bigint, test_rows bigint, baseline_mae double, rounds int, model_mae double"
@@ -33,9 +34,7 @@ class Score(NamedTuple):
     model_mae: float | None
 
 
-def cross_validate(
-    clean: DataFrame, folds: int = 5, settings: Boosting = TRIAL_BOOSTING
-) -> DataFrame:
+def cross_validate(clean: DataFrame, folds: int = 5, settings: Boosting = Boosting()) -> DataFrame:
     """One score per fold. Folds go by listing id, so no listing is on both sides of a fit."""
     spark = clean.sparkSession
     fold = F.coalesce(F.pmod("id", folds), F.lit(0))
@@ -52,7 +51,7 @@ def backtest(
     clean: DataFrame,
     cutoffs: Sequence[datetime.date],
     horizon: datetime.timedelta = datetime.timedelta(days=7),
-    settings: Boosting = TRIAL_BOOSTING,
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """One score per cutoff: fit on the rows stored by then, test on those that came next."""
     spark, date = clean.sparkSession, F.col("ingest_date")
@@ -65,11 +64,19 @@ def backtest(
     return small_table(spark, rows, f"cutoff date, {_SCORE_SCHEMA}")
 
 
+def backtest_last_weeks(records: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
+    """Backtest on a record store, with cutoffs three, two and one weeks before its last night."""
+    last = records.agg(F.max("ingest_date")).first()[0]
+    cutoffs = [last - datetime.timedelta(weeks=back) for back in BACKTEST_WEEKS] if last else []
+    dated = cleaning.fill_gaps(cleaning.originals(records.where(cleaning.is_usable())))
+    return backtest(materialize(dated), cutoffs, settings=settings)
+
+
 def tune(
     clean: DataFrame,
     depths: Sequence[int] = (6, 8),
     learning_rates: Sequence[float] = (0.05, 0.1),
-    settings: Boosting = TRIAL_BOOSTING,
+    settings: Boosting = Boosting(),
 ) -> tuple[PriceModel, DataFrame]:
     """The best model of a grid, and all their scores on every fifth listing id."""
     spark = clean.sparkSession
