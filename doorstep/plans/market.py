@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.operators import cleaning, market
+from doorstep.operators import cleaning, comparables, market
 from doorstep.pricing.factors import price_factors
 from doorstep.sources.tables import DataFolder
 
@@ -27,6 +27,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_outliers(cleaning.clean(DataFolder(spark, data_dir).records(), "record_id"))
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listing, the five priced ones of its kind and postcode that are nearest in area."""
+    return comparables.comparable_listings(DataFolder(spark, data_dir).records())
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high asking prices per postcode, over all captures."""
     return market.approx_price_quantiles(DataFolder(spark, data_dir).records())
