@@ -35,7 +35,7 @@ def edit_links(texts: DataFrame, max_edits: int) -> DataFrame:
     ``texts`` has a ``text`` and its ``node`` number, neither null. Rows may repeat.
     """
     slots = _shared_slots(texts, max_edits)
-    suspects = texts.join(slots.hint("merge"), "node").distinct()
+    suspects = texts.dropDuplicates(["node"]).join(slots.hint("merge"), "node")
     members = suspects.select("node", "text", F.explode("slots").alias("slot"))
     members = members.withColumn("piece", _pieces("text", F.lit(0), max_edits)[F.col("slot")])
     members = store(_as_members(members, "text", F.col("slot") <= max_edits))

@@ -10,14 +10,12 @@ from doorstep.operators.columns import compute_once
 from doorstep.operators.components import smallest_connected
 from doorstep.operators.skew import Lookup, join_lookups
 
-_BLANKS = " \t\r"
-
 
 def dedupe_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Keep only the first line of each class of similar lines, by ``doc_id`` and then position.
 
     Two lines are in one class if a chain of steps of at most ``max_edits`` character edits leads
-    from one to the other through lines of the corpus. No such link is missed. Blanks around a line
+    from one to the other through lines of the corpus. No such link is missed. Spaces around a line
     do not count, and lines under ``min_chars`` always stay, since they resemble others by chance.
     Equal lines are recognised by a 64-bit hash.
 
@@ -60,7 +58,7 @@ def _repeated_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFra
     """The ``removed_lines`` of each document that has any."""
     lines = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "line_no", F.btrim("line", F.lit(_BLANKS)).alias("text"))
+        .select("doc_id", "line_no", F.trim("line").alias("text"))
         .where(F.length(F.substring("text", 1, min_chars)) == min_chars)
         .withColumn("node", F.xxhash64("text"))
     )
