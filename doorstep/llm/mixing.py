@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep import sizing
 from doorstep.errors import InputError
 from doorstep.llm.corpus import one_per_id, readable
 from doorstep.llm.shard_tree import MAX_BLOCKS, ShardTree
@@ -129,7 +130,13 @@ def arrange(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """
     places = store(plan.select("doc_id", *PLACE_COLUMNS))
     mixed = one_per_id(documents).drop(*PLACE_COLUMNS).join(places, "doc_id")
-    return mixed.repartition("shard").sortWithinPartitions("shard", "position")
+    tasks = sizing.shuffle_width(documents.sparkSession)
+    return mixed.repartitionById(tasks, "shard").sortWithinPartitions("shard", "position")
+
+
+def write_shards(arranged: DataFrame, path: str) -> None:
+    """Write what ``arrange`` gives to a new location, as one file per shard in its order."""
+    arranged.write.partitionBy("shard").parquet(path)
 
 
 def _uses(documents: DataFrame, seed: int) -> DataFrame:
@@ -156,6 +163,7 @@ def _gap_fillers(laid_out: DataFrame) -> DataFrame:
     """Per source, the unused document that best fills what the last epoch leaves open, if any."""
     unused = laid_out.where("NOT fits")
     ends = unused.groupBy("source_no").agg(F.min("before").alias("before"))
+    # One row per source, so at most MAX_SOURCES.
     moved_up = unused.drop("before").join(F.broadcast(ends), "source_no")
     helpful = moved_up.withColumn("miss", F.expr("abs(remainder - before - size)")).where(
         "miss < remainder - before"
