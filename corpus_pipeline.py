@@ -5,6 +5,9 @@ and ``sf_dir`` is the data folder with the labels and the benchmark. All stages
 ``one_per_id`` does, pass extra columns along, and turn an empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from doorstep.llm.line_dedup import drop_repeated_lines
 from doorstep.llm.simhash import drop_near_duplicates
 from doorstep.llm.steps import store
 from doorstep.llm.toxicity import drop_toxic
+from doorstep.scratch import discard_scratch
+from doorstep.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
+    """Apply all stages to the folder's documents, handing over through the shared folder."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
+    for stage in earlier:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training mix of a data folder, with one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="location that does not exist yet")
+    options, spark = parser.parse_args(argv), build_session()
+    try:
+        mixing.write_shards(run(spark, options.data), options.output)
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
