@@ -44,5 +44,6 @@ def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
     finally:
         if before is None:
             spark.conf.unset(name)
-        else:
+        # A value that was there already may be another thread's, which must not be revived.
+        elif before != str(value):
             spark.conf.set(name, before)
