@@ -5,8 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CANDIDATE_FEATURES = 1024
-MIN_EXAMPLES_PER_FEATURE = 2
 # The chi-squared at which a feature's L1 penalty is 1. Chance alone seldom gives more.
 NOISE_LEVEL = 20
 L2_PENALTY = 0.01
@@ -41,15 +39,18 @@ class LinearModel:
         return sigmoid(sums + inputs @ self.input_weights + self.bias)
 
 
-def fit_logistic(presence: Presence, inputs: np.ndarray, labels: np.ndarray) -> LinearModel:
+def fit_logistic(
+    presence: Presence, inputs: np.ndarray, labels: np.ndarray, strengths: np.ndarray
+) -> LinearModel:
     """Fit by coordinate descent on the rows whose label is 0 or 1; NaN leaves a row out.
 
-    The L1 penalty is adaptive: the weaker a word's own evidence, the more its weight costs. Most
-    words then get none, so long texts do not pile up noise, and telling ones are hardly shrunk.
+    ``strengths`` has each feature's chi-squared against the label, or 0 to leave it out. The weaker
+    a feature, the larger its L1 penalty. Most words then get no weight, so long texts do not pile
+    up noise, and telling ones are hardly shrunk.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    chosen, strengths = _telling_features(presence, labels)
-    penalties = (NOISE_LEVEL / strengths) ** 2
+    known, chosen = np.flatnonzero(~np.isnan(labels)), np.flatnonzero(strengths)
+    chosen = chosen[np.argsort(-strengths[chosen], kind="stable")]
+    penalties = (NOISE_LEVEL / strengths[chosen]) ** 2
     rows_of_feature = _rows_with(presence, chosen, ~np.isnan(labels))
     columns = [(known, values, 0) for values in (np.ones(len(known)), *inputs[known].T)]
     columns += [(rows, np.ones(len(rows)), cost) for rows, cost in zip(rows_of_feature, penalties)]
@@ -71,20 +72,6 @@ def fit_logistic(presence: Presence, inputs: np.ndarray, labels: np.ndarray) ->
     return LinearModel(feature_weights, weights[1:first_feature], weights[0])
 
 
-def _telling_features(presence: Presence, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the largest chi-squared against the label, and that value for each."""
-    known, positive = ~np.isnan(labels), labels == 1
-    seen = np.bincount(presence.features[known[presence.rows]], minlength=presence.width)
-    hits = np.bincount(presence.features[positive[presence.rows]], minlength=presence.width)
-    share, rate = seen / (known.sum() + 1), (positive.sum() + 0.5) / (known.sum() + 1)
-    variance = np.maximum(seen * (1 - share), 1) * rate * (1 - rate)
-    strengths = (hits - seen * rate) ** 2 / variance
-
-    eligible = np.flatnonzero((seen >= MIN_EXAMPLES_PER_FEATURE) & (strengths > 0))
-    chosen = eligible[np.argsort(-strengths[eligible], kind="stable")[:CANDIDATE_FEATURES]]
-    return chosen, strengths[chosen]
-
-
 def _rows_with(presence: Presence, features: np.ndarray, usable: np.ndarray) -> list[np.ndarray]:
     """For each of the features, the usable rows that have it."""
     ranks = np.full(presence.width, -1, np.int32)

@@ -3,16 +3,20 @@
 Each category has a linear model over a text's words and the probabilities of the categories
 before it. In training, those probabilities come from models that have not seen the row, so that
 a later model trusts them no more than it can on new texts.
+
+Spark counts the words of a bounded sample and picks the telling ones for each model. Only their
+occurrences are collected for the fit.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import distinct, offsets_of
@@ -29,12 +33,12 @@ STEM_BYTES = 5
 class Sample:
     """The bound on the labelled rows that a chain is fitted on, and the number of folds.
 
-    Rows are drawn by a hash of their id until there are ``max_rows``, or until their distinct
-    words and stems number ``max_features`` in all. Fitting takes about 40 bytes per feature.
+    At most ``max_rows`` are drawn, by a hash of their id. Each model is offered the
+    ``max_features`` words and stems that tell most about its category.
     """
 
     max_rows: int = 20_000
-    max_features: int = 6_000_000
+    max_features: int = 1_000
     folds: int = 3
 
 
@@ -77,22 +81,31 @@ def fit_chain(
     labels of one id or text disagree, 1 wins. A category without labels is given 0.5 throughout.
     """
     examples = _examples(documents, labels, categories, sample)
-    folds = examples["digest"].to_numpy() % sample.folds
-    codes, hashes = pd.factorize(pc.list_flatten(examples["features"]).to_numpy())
-    lengths = pc.list_value_length(examples["features"]).to_numpy()
-    rows = np.repeat(np.arange(len(folds), dtype=np.int32), lengths)
-    presence = Presence(rows, codes, len(folds), len(hashes))
-
-    models, earlier = [], np.empty((len(folds), 0))
-    for place in range(len(categories)):
-        truth = examples[f"label_{place}"].to_numpy()
-        models.append(fit_logistic(presence, earlier, truth))
-        if len(models) < len(categories):
-            earlier = np.column_stack([earlier, out_of_fold(presence, earlier, truth, folds)])
+    # Every category but the last is also fitted without each fold, for the sake of the later ones.
+    fits = {f"fit_{place}": F.col(f"label_{place}") for place in range(len(categories))}
+    for place, fold in product(range(len(categories) - 1), range(sample.folds)):
+        fits[f"fit_{place}_{fold}"] = F.when(F.col("fold") != fold, F.col(f"label_{place}"))
+    examples = examples.withColumns(fits).select("draw", "fold", "features", *fits)
+    strengths = _telling_features(examples, list(fits), sample.max_features)
+    rows, presence = _collect(examples, strengths.index)
+
+    def fit(name: str, inputs: np.ndarray) -> LinearModel:
+        return fit_logistic(presence, inputs, rows[name].to_numpy(), strengths[name].to_numpy())
+
+    earlier = np.empty((len(rows), 0))
+    models = [fit("fit_0", earlier)]
+    for place in range(1, len(categories)):
+        out_of_fold = np.empty(len(rows))
+        for fold in range(sample.folds):
+            held_out = rows["fold"].to_numpy() == fold
+            model = fit(f"fit_{place - 1}_{fold}", earlier)
+            out_of_fold[held_out] = model.probabilities(presence, earlier)[held_out]
+        earlier = np.column_stack([earlier, out_of_fold])
+        models.append(fit(f"fit_{place}", earlier))
 
     used = np.flatnonzero(np.any([model.weights for model in models], axis=0))
     compact = tuple(replace(model, weights=model.weights[used]) for model in models)
-    return ClassifierChain(tuple(categories), pd.Index(hashes[used]), compact)
+    return ClassifierChain(tuple(categories), strengths.index[used], compact)
 
 
 def classify(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -115,22 +128,10 @@ def drop_toxic(
     return documents.where(F.array_max(relevant) <= threshold)
 
 
-def out_of_fold(
-    presence: Presence, inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray
-) -> np.ndarray:
-    """Each row's probability by a model that was fitted without the row's fold."""
-    probabilities = np.empty(len(labels))
-    for fold in distinct(folds):
-        held_out = folds == fold
-        model = fit_logistic(presence, inputs, np.where(held_out, np.nan, labels))
-        probabilities[held_out] = model.probabilities(presence, inputs)[held_out]
-    return probabilities
-
-
 def _examples(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], sample: Sample
 ) -> pa.Table:
-    """The sample: per text a ``digest``, its ``features``, and ``label_0`` and so on."""
+    """The sample: per text its ``draw``, ``fold`` and ``features``, and ``label_0`` and so on."""
 
     @F.arrow_udf("array<bigint>")
     def feature_sets(texts: pa.Array) -> pa.Array:
@@ -149,13 +150,45 @@ def _examples(
     )
     texts = one_per_id(texts_of(documents)).join(F.broadcast(drawn), "doc_id")
     once = texts.groupBy("text").agg(F.min("draw").alias("draw"), *strongest)
-    described = {"digest": F.xxhash64("text"), "features": feature_sets("text")}
-    examples = store(once.withColumns(described).drop("text"))
+    fold = F.pmod(F.xxhash64("text"), sample.folds)
+    return store(once.withColumns({"fold": fold, "features": feature_sets("text")}).drop("text"))
+
+
+def _telling_features(examples: DataFrame, fits: list[str], count: int) -> pd.DataFrame:
+    """By feature and fit, the chi-squared against that fit's labels if among its largest, or 0."""
+    totals = examples.agg(*(F.array(F.count(fit), F.count_if(F.col(fit) == 1)) for fit in fits))
+
+    def chi_squared(fit: str, known: int, positive: int) -> Column:
+        seen, rate = F.count(fit), (positive + 0.5) / (known + 1)
+        variance = seen * (1 - seen / (known + 1)) * rate * (1 - rate)
+        return F.when(seen > 1, (F.sum(fit) - seen * rate) ** 2 / variance).alias(fit)
+
+    rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("strength"), "feature"))
+    strongest = (
+        examples.withColumn("feature", F.explode("features"))
+        .groupBy("feature")
+        .agg(*(chi_squared(fit, *counts) for fit, counts in zip(fits, totals.first())))
+        .unpivot("feature", fits, "fit", "strength")
+        .where("strength > 0")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= count)
+    )
+    table = strongest.toArrow().to_pandas().pivot(index="feature", columns="fit", values="strength")
+    return table.reindex(columns=fits).fillna(0.0)
+
+
+def _collect(examples: DataFrame, features: pd.Index) -> tuple[pa.Table, Presence]:
+    """The examples in a fixed order, and which of the given features each has."""
+
+    @F.arrow_udf("array<int>")
+    def positions(sets: pa.Array) -> pa.Array:
+        found = (features.get_indexer(hashes.values.to_numpy()).astype(np.int32) for hashes in sets)
+        return pa.array([places[places >= 0] for places in found], pa.list_(pa.int32()))
 
-    sizes = examples.select("draw", F.size("features").alias("size")).toArrow().sort_by("draw")
-    excess = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) > sample.max_features)
-    within = examples.where(F.col("draw") < excess[0].as_py()) if len(excess) else examples
-    return within.toArrow().sort_by("draw")
+    rows = examples.withColumn("features", positions("features")).toArrow().sort_by("draw")
+    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["features"]).to_numpy())
+    columns = pc.list_flatten(rows["features"]).to_numpy()
+    return rows, Presence(owners, columns, len(rows), len(features))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,15 @@
 """The classifier chain on held-out texts. The rude words here are made up for the tests."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from doorstep.llm import toxicity
+from doorstep.llm import logistic, toxicity
 from doorstep.llm.logistic import Presence, fit_logistic
-from doorstep.llm.toxicity import Sample, classify, drop_toxic, fit_chain, out_of_fold
+from doorstep.llm.toxicity import Sample, classify, drop_toxic, fit_chain
 from doorstep.sources.stores import small_table
 from tests.llm.builders import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_same_rows, values_by
@@ -51,26 +53,30 @@ def test_a_later_model_relies_on_the_earlier_categories(chain):
     assert (chain.models[2].input_weights > 1).all()
 
 
-def test_a_row_has_no_part_in_its_own_out_of_fold_probability():
-    rows = np.arange(90)
-    presence, nothing = Presence(rows, rows % 5, 90, 5), np.empty((90, 0))
-    labels, folds = (rows % 5 == 0).astype(float), rows % 3
-    before = out_of_fold(presence, nothing, labels, folds)
-    after = out_of_fold(presence, nothing, np.where(folds == 0, 1 - labels, labels), folds)
-    assert ((before == after) == (folds == 0)).all() and ((before > 0.5) == labels).all()
+def test_a_later_model_is_trained_on_probabilities_that_never_saw_the_row(labelled, monkeypatch):
+    texts, labels = labelled
+    noisy = labels.withColumn("noise", F.pmod(F.hash("doc_id"), 2))
+    monkeypatch.setattr(logistic, "NOISE_LEVEL", 1)
+    with mock.patch.object(toxicity, "fit_logistic", wraps=fit_logistic) as fit:
+        fit_chain(texts, noisy, ["noise", "insult"])
+    first, *_, last = (call.args for call in fit.call_args_list)
+    (presence, nothing, noise, _), (_, handed_on, _, _) = first, last
+    learned_by_heart = fit_logistic(*first).probabilities(presence, nothing)
+    assert np.corrcoef(noise, learned_by_heart)[0, 1] > 0.9
+    assert abs(np.corrcoef(noise, handed_on[:, 0])[0, 1]) < 0.15
 
 
 def test_without_features_the_fit_is_the_rate_of_the_known_labels():
     presence, nothing = Presence(*np.empty((2, 0), int), 1_000, 0), np.empty((1_000, 0))
-    model = fit_logistic(presence, nothing, np.tile([1, 0, 0, 0, np.nan], 200))
+    model = fit_logistic(presence, nothing, np.tile([1, 0, 0, 0, np.nan], 200), np.empty(0))
     assert model.probabilities(presence, nothing) == pytest.approx(0.25, abs=1e-3)
 
 
-def test_the_sample_keeps_to_both_of_its_bounds(labelled):
-    by_rows = toxicity._examples(*labelled, CATEGORIES, Sample(max_rows=50))
-    by_features = toxicity._examples(*labelled, CATEGORIES, Sample(max_features=2_000))
-    assert 48 <= len(by_rows) <= 50
-    assert 1_700 < sum(map(len, by_features["features"])) <= 2_000
+def test_a_fit_keeps_to_both_bounds_of_the_sample(labelled):
+    with mock.patch.object(toxicity, "fit_logistic", wraps=fit_logistic) as fit:
+        fit_chain(*labelled, ["insult"], Sample(max_rows=50, max_features=7))
+    presence = fit.call_args.args[0]
+    assert 48 <= presence.height <= 50 and presence.width == 7
 
 
 def test_odd_rows_pass_through_and_a_long_text_is_read_to_its_end(spark, chain):
