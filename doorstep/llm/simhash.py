@@ -29,7 +29,7 @@ SHINGLE_SEED = 42
 MAX_VARIANTS_PER_CELL = 2_000_000
 
 # Cells are planned this many times smaller than the limit, so that only clusters exceed it.
-_HEADROOM = 8
+_HEADROOM = 2
 _BITS_PER_SPLIT = 8
 
 
