@@ -4,8 +4,9 @@ Each category has a linear model over a text's words and the probabilities of th
 before it. In training, those probabilities come from models that have not seen the row, so that
 a later model trusts them no more than it can on new texts.
 
-Spark counts the words of a bounded sample and picks the telling ones for each model. Only their
-occurrences are collected for the fit.
+A feature says that a word or stem occurs in a text, or that it does so more than once. Spark counts
+the features of a bounded sample and picks the telling ones for each model. Only their occurrences
+are collected for the fit.
 """
 
 from collections.abc import Sequence
@@ -19,14 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.llm.arrays import distinct, offsets_of
+from doorstep.llm.arrays import distinct, offsets_of, ragged, run_starts
 from doorstep.llm.corpus import one_per_id, readable, texts_of
 from doorstep.llm.logistic import LinearModel, Presence, fit_logistic
 from doorstep.llm.steps import slice_bounds, store
 from doorstep.llm.words import Words
 
-# A word also counts by its stem, so that forms which the sample lacks are recognised.
-STEM_BYTES = 5
+# A word also counts by its stems, so that forms and compounds which the sample lacks are
+# recognised. Where a stem ends differs by word and language, so the labels choose among these.
+STEM_BYTES = range(3, 9)
+
+# The bit that turns the hash of a word or stem into the feature "more than once".
+_REPEATED = 1
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class Sample:
     """The bound on the labelled rows that a chain is fitted on, and the number of folds.
 
     At most ``max_rows`` are drawn, by a hash of their id. Each model is offered the
-    ``max_features`` words and stems that tell most about its category.
+    ``max_features`` features that tell most about its category.
     """
 
     max_rows: int = 20_000
@@ -62,10 +67,11 @@ class ClassifierChain:
         return predict(text)
 
     def _predict(self, texts: pa.Array) -> np.ndarray:
-        rows, hashes = _features(texts)
+        vocabulary = distinct(self.features.to_numpy(np.int64) & ~_REPEATED)
+        rows, hashes = _features(*_terms(texts), vocabulary)
         features = self.features.get_indexer(hashes)
-        cells = distinct((rows << 32 | features)[features >= 0])
-        presence = Presence(*np.divmod(cells, 2**32), len(texts), len(self.features))
+        used = features >= 0
+        presence = Presence(rows[used], features[used], len(texts), len(self.features))
         earlier = np.empty((len(texts), 0))
         for model in self.models:
             earlier = np.column_stack([earlier, model.probabilities(presence, earlier)])
@@ -130,7 +136,7 @@ def drop_toxic(
 
 def _examples(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], sample: Sample
-) -> pa.Table:
+) -> DataFrame:
     """The sample: per text its ``draw``, ``fold`` and ``features``, and ``label_0`` and so on."""
 
     @F.arrow_udf("array<bigint>")
@@ -191,14 +197,29 @@ def _collect(examples: DataFrame, features: pd.Index) -> tuple[pa.Table, Presenc
     return rows, Presence(owners, columns, len(rows), len(features))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text and the hash for every word and stem, repeats included."""
     words = Words.of_letters(texts)
-    hashes = np.column_stack([words.hashes(), words.hashes(STEM_BYTES)])
-    return np.repeat(words.owners(), 2), hashes.ravel()
+    owners = words.owners()
+    longer, stems = zip(*words.stems(STEM_BYTES))
+    rows = np.concatenate([owners, *(owners[some] for some in longer)])
+    return rows, np.concatenate([words.hashes(), *stems]) & ~_REPEATED
+
+
+def _features(
+    rows: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text by text, its number and each feature that its terms from the ``vocabulary`` give it."""
+    numbers = pd.Index(vocabulary).get_indexer(terms)
+    known = np.flatnonzero(numbers >= 0)
+    cells = np.sort(rows[known] << 32 | numbers[known])
+    starts = run_starts(cells)
+    cell, occurrence = ragged(np.minimum(np.diff(starts, append=len(cells)), 2))
+    rows, numbers = np.divmod(cells[starts[cell]], 2**32)
+    return rows, vocabulary[numbers] | occurrence * _REPEATED
 
 
 def _feature_sets(texts: pa.Array) -> pa.ListArray:
-    rows, hashes = _features(texts)
-    bounds = offsets_of(np.bincount(rows, minlength=len(texts)))[1:-1]
-    return pa.array(map(distinct, np.split(hashes, bounds)), pa.list_(pa.int64()))
+    rows, terms = _terms(texts)
+    rows, features = _features(rows, terms, distinct(terms))
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), features)

@@ -1,5 +1,6 @@
 """Split a batch of texts into hashed words, without making a Python object of any word."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,10 +53,9 @@ class Words:
         text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
         return cls(data, starts, ends - starts, np.diff(np.searchsorted(starts, text_starts)))
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of at most ``max_bytes``."""
-        lengths = np.minimum(self.lengths, max_bytes) if max_bytes else self.lengths
-        cells = np.ndarray(len(self.data) - _CELL + 1, "<i8", self.data, strides=(1,))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        lengths, cells = self.lengths, self._cells()
         hashes = scramble(cells[self.starts] & _CELL_MASKS[np.minimum(lengths, _CELL)]) + lengths
 
         long = np.flatnonzero(lengths > _CELL)
@@ -67,6 +67,17 @@ class Words:
         hashes[long] += np.add.reduceat(placed, offsets_of(more_cells)[:-1])
         return hashes
 
+    def stems(self, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to 8, the words that have more bytes, and a hash of that many."""
+        heads = self._cells()[self.starts]
+        for size in sizes:
+            longer = np.flatnonzero(self.lengths > size)
+            yield longer, scramble(heads[longer] & _CELL_MASKS[size]) - size
+
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    def _cells(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        return np.ndarray(len(self.data) - _CELL + 1, "<i8", self.data, strides=(1,))

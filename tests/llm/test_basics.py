@@ -31,6 +31,13 @@ def test_words_get_the_same_hash_exactly_if_they_are_the_same(split, plainly):
     assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
 
 
+def test_a_stem_belongs_to_longer_words_and_differs_from_the_word_itself():
+    words = Words.of_letters(pa.array(["Haus, Häuser Haustür", "", "hausen ha"]))
+    [(longer, stems)] = words.stems([4])
+    assert longer.tolist() == [1, 2, 3]
+    assert stems[0] != stems[1] == stems[2] != words.hashes()[0]
+
+
 def test_each_id_counts_once_with_its_greatest_text(spark):
     rows = odd_documents(spark)
     chosen = one_per_id(rows)

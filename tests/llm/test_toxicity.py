@@ -28,6 +28,14 @@ def example(seed: int) -> tuple[str, list[int]]:
     return " ".join(draw.sample(words, len(words))), [insult, threat, insult & threat]
 
 
+def flagged_after_few_labels(spark, text) -> list[int]:
+    """Which of the texts 100 to 199 are flagged, if every fifth of those before is an insult."""
+    texts = documents(spark, *map(text, range(200)))
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id % 5 = 0) AS insult")
+    scored = classify(texts.where("doc_id >= 100"), fit_chain(texts, labels, ["insult"]))
+    return sorted(row.doc_id for row in scored.where("insult_probability > 0.5").collect())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     texts, labels = zip(*map(example, range(800)))
@@ -48,6 +56,21 @@ def test_held_out_texts_get_the_right_categories(spark, chain):
     assert ((flagged == labels).mean(axis=0) >= 0.98).all()
 
 
+@pytest.mark.parametrize("stem", ["grr", "blörfig"])
+def test_few_labels_teach_a_stem_that_is_harmless_as_a_word(spark, stem):
+    def text(seed: int) -> str:
+        return f"{prose(seed, 30)} {stem}{prose(-seed, 1) if seed % 5 == 0 else ''}"
+
+    assert flagged_after_few_labels(spark, text) == list(range(100, 200, 5))
+
+
+def test_a_word_may_be_rude_only_when_repeated(spark):
+    def text(seed: int) -> str:
+        return f"snarg {prose(seed, 30)}{' snarg' * (seed % 5 == 0) * (1 + seed % 3)}"
+
+    assert flagged_after_few_labels(spark, text) == list(range(100, 200, 5))
+
+
 def test_a_later_model_relies_on_the_earlier_categories(chain):
     assert [len(model.input_weights) for model in chain.models] == [0, 1, 2]
     assert (chain.models[2].input_weights > 1).all()
