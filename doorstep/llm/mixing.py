@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from doorstep.sources.stores import small_table
 # Weights are settings, so sources are few enough to be collected and broadcast.
 MAX_SOURCES = 100_000
 
+# A source that lacks more than this share of its target is topped up with shorter documents.
+TOLERANCE = 0.01
+
 PLACE_COLUMNS = ["shard", "position", "epoch"]
 
 Source = str | None
@@ -97,9 +101,10 @@ def with_targets(inventory: Inventory, recipe: Recipe) -> DataFrame:
 def plan_mix(inventory: Inventory, recipe: Recipe) -> DataFrame:
     """One row per use of a document: ``shard``, ``position``, ``epoch``, ``doc_id`` and ``size``.
 
-    A source misses its target by at most half a document, and mostly by a few words. Documents
-    without words are not used, and an empty inventory gives an empty plan. The plan depends on the
-    rows and the recipe alone, not on their order or partitions.
+    A source comes within ``TOLERANCE`` of its target or within half of its shortest unused
+    document, and mostly within a few words. Documents without words are not used, and an empty
+    inventory gives an empty plan. The plan depends on the rows and the recipe alone, not on their
+    order or partitions.
     """
     targets = source_targets(inventory.source_sizes, recipe).values()
     block_words = max(recipe.block_words, math.ceil(sum(targets) / MAX_BLOCKS))
@@ -141,15 +146,15 @@ def write_shards(arranged: DataFrame, path: str) -> None:
 
 def _uses(documents: DataFrame, seed: int) -> DataFrame:
     """Each use of a document, with its ``epoch`` and its ``start`` in its source's stream."""
-    drawn = documents.where("size > 0").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    ordered = Sequences.of(drawn, ["source_no"], ["draw", "doc_id"], drop_copies=False)
-    laid_out = store(
-        ordered.look(before=Total("size"))
-        .rows()
-        .withColumn("epochs", F.expr("floor(target) DIV source_size"))
-        .withColumn("remainder", F.expr("floor(target) % source_size"))
-        .withColumn("fits", F.expr("before + size <= remainder"))
+    drawn = documents.where("size > 0").withColumns(
+        {
+            "draw": F.xxhash64(F.lit(seed), "doc_id"),
+            "epochs": F.expr("floor(target) DIV source_size"),
+            "remainder": F.expr("floor(target) % source_size"),
+            "filled": F.lit(0),
+        }
     )
+    laid_out = _lay_out(drawn, "size")
     times = F.expr("epochs + CAST(fits AS INT)")
     epoch = F.explode(F.sequence(F.lit(0), times - 1))
     fitting = laid_out.where(times > 0).withColumn("epoch", epoch)
@@ -159,14 +164,46 @@ def _uses(documents: DataFrame, seed: int) -> DataFrame:
     return fitting.select(*columns).unionByName(last.select(*columns))
 
 
+def _lay_out(documents: DataFrame, length: str) -> DataFrame:
+    """Line documents up behind the ``filled`` words of their source, each taking ``length``.
+
+    Adds the words ``before`` each, and whether it ``fits`` into the last epoch's ``remainder``.
+    """
+    ordered = Sequences.of(documents, ["source_no"], ["draw", "doc_id"], drop_copies=False)
+    placed = ordered.look(before=Total(length)).rows()
+    placed = placed.withColumn("before", F.expr("filled + before"))
+    return store(placed.withColumn("fits", F.expr("before + size <= remainder")))
+
+
 def _gap_fillers(laid_out: DataFrame) -> DataFrame:
-    """Per source, the unused document that best fills what the last epoch leaves open, if any."""
-    unused = laid_out.where("NOT fits")
-    ends = unused.groupBy("source_no").agg(F.min("before").alias("before"))
+    """The unused documents that fill what the last epoch of each source leaves open.
+
+    A long document that does not fit leaves a wide gap. The line then goes on without those that
+    are too long, until the gap is narrow. The one document that is closest in size comes last.
+    """
+    is_wide = F.expr("remainder - filled") > TOLERANCE * F.col("target")
+    has_room = "filled + size <= remainder"
+    unused, fillers, narrow = _unused(laid_out), [], []
+    while not unused.where(is_wide).where(has_room).isEmpty():
+        narrow.append(unused.where(~is_wide))
+        laid_out = _lay_out(unused.where(is_wide), f"if({has_room}, size, 0)")
+        fillers.append(laid_out.where("fits").drop("fits"))
+        unused = _unused(laid_out)
+    closest = _closest(reduce(DataFrame.unionByName, narrow, unused))
+    return reduce(DataFrame.unionByName, fillers, closest)
+
+
+def _unused(laid_out: DataFrame) -> DataFrame:
+    """The documents that did not fit, with the words that the others have ``filled``."""
+    filled = F.max(F.expr("if(fits, before + size, filled)")).alias("filled")
     # One row per source, so at most MAX_SOURCES.
-    moved_up = unused.drop("before").join(F.broadcast(ends), "source_no")
-    helpful = moved_up.withColumn("miss", F.expr("abs(remainder - before - size)")).where(
-        "miss < remainder - before"
-    )
-    best = F.min_by(F.struct(*helpful.columns), F.struct("miss", "draw", "doc_id"))
+    ends = F.broadcast(laid_out.groupBy("source_no").agg(filled))
+    return laid_out.where("NOT fits").drop("filled", "before", "fits").join(ends, "source_no")
+
+
+def _closest(unused: DataFrame) -> DataFrame:
+    """Per source, the document that brings it nearest to its target, if any brings it nearer."""
+    helpful = unused.where("size < 2 * (remainder - filled)").withColumn("before", F.col("filled"))
+    miss = F.expr("abs(remainder - filled - size)")
+    best = F.min_by(F.struct(*helpful.columns), F.struct(miss, "draw", "doc_id"))
     return helpful.groupBy("source_no").agg(best.alias("best")).select("best.*")
