@@ -6,6 +6,7 @@ on the path from the body to it is the threshold that other parts of the page mu
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -19,6 +20,9 @@ from doorstep.llm.page_tree import BLOCKS, HEADINGS, Element, Page
 _RUNNING_TEXT = HEADINGS | {"p"}
 _PARTS_OF_TEXT = _RUNNING_TEXT | set("blockquote dd dl li ol pre table tbody tr ul".split())
 
+# By its number of paragraphs, how many times a box must outweigh the text under the page's title.
+_LEAD_OVER_TITLE = {0: 10, 1: 3}
+
 Scores = dict[Element, float]
 
 
@@ -68,11 +72,11 @@ def _content(page: Page) -> set[Element]:
     density = {element: composite_density(element, elements[0]) for element in elements}
     best = _article_root(elements, _density_sums(elements, density))
     threshold = min(density[element] for element in _path(best))
-    content = set()
+    content, preamble = set(), _boxes_before_title(elements) - {best}
     for element in elements:
         dense = density[element] >= threshold
         belongs = element is best or element.parent in content or _adjoins(element, best, dense)
-        if belongs and not _is_link_list(element, dense):
+        if belongs and element not in preamble and not _is_link_list(element, dense):
             content.add(element)
     return content
 
@@ -108,15 +112,17 @@ def _article_root(elements: list[Element], sums: Scores) -> Element:
     """The box with the largest sum, widened if it is only a section, list or paragraph of a text.
 
     A long row of boxes, as readers' comments are, gives way to paragraphs under the page's title.
+    So does a lone paragraph, as in a notice.
     """
     best = max(sums, key=sums.get)
-    with_paragraphs = {element.parent for element in elements if element.tag == "p"}
-    if not (best.has_title or best.inline_chars or best in with_paragraphs):
+    paragraphs = Counter(element.parent for element in elements if element.tag == "p")
+    is_bare_text = 2 * best.inline_chars > best.chars
+    if not (best.has_title or is_bare_text) and paragraphs[best] in _LEAD_OVER_TITLE:
         above, titled = set(_path(best)), {}
         for box in sums:
             if box.parent in titled or (box.has_title and box not in above):
-                titled[box] = sums[box] * (box in with_paragraphs)
-        if 10 * max(titled.values(), default=0) > sums[best]:
+                titled[box] = sums[box] * (box in paragraphs)
+        if _LEAD_OVER_TITLE[paragraphs[best]] * max(titled.values(), default=0) > sums[best]:
             best = max(titled, key=titled.get)
 
     article = next((element for element in _path(best) if element.tag == "article"), None)
@@ -125,6 +131,13 @@ def _article_root(elements: list[Element], sums: Scores) -> Element:
     return article or (around if is_text else best)
 
 
+def _boxes_before_title(elements: list[Element]) -> set[Element]:
+    """The boxes with which a page opens before its title, such as notices."""
+    outermost = [element for element in elements if element.parent is elements[0]]
+    title_at = next((at for at, element in enumerate(outermost) if element.has_title), 0)
+    return {box for box in outermost[:title_at] if box.tag == "div" and box.has_blocks}
+
+
 def _adjoins(element: Element, best: Element, dense: bool) -> bool:
     """Whether an element beside the best box is its title, or a further box of the same kind."""
     if element.parent is not best.parent or best.tag == "article":

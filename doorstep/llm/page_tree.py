@@ -34,6 +34,12 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
+# Headings with which such boxes customarily begin.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader(s['’]?)? )?comments?( \(\d+\))?|\d+ (replies|responses)|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement|sponsored",
+    re.IGNORECASE,
+)
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -131,6 +137,9 @@ class _TreeBuilder(HTMLParser):
             self.current.chars += (chars := len(data.strip()))
             self.current.inline_chars += chars
             self.current.link_chars += chars * self.current.in_link
+            if self.current.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(data.strip()):
+                box = self.current.parent
+                box.furniture |= self.elements[-2] is box and not box.chars
 
 
 def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:

@@ -31,6 +31,8 @@ LAYOUTS = {
         <div id="comments">{REMARKS}</div><form><p>{BLURB}</p><button>Send</button></form>""",
     "nameless comments": f"""<div>{LINKS}</div><div><div>{TITLE}{FIRST}{SECOND}</div>
         <div><h3>What readers say</h3>{REMARKS}</div></div>""",
+    "boxes known by their headings": f"""<div>{TITLE}{FIRST}<div><h4>Advertisement</h4>{BLURB}</div>
+        {SECOND}<section><h3> 9 Comments </h3>{REMARKS}</section></div>""",
     "table layout": f"""<table><tr><td colspan=2>{BLURB}<tr><td>{LINKS}<td>{TITLE}{FIRST}{SECOND}
         <tr><td colspan=2><a href="/">home</a> {BLURB}</table>""",
     "split article": f"""<div>{LINKS}</div><div>{TITLE}<div class="part">{FIRST}</div>
@@ -73,6 +75,18 @@ def test_text_is_normalised_and_markup_left_out(html, text):
     assert main_text(html) == text
 
 
+def test_a_brief_article_beats_a_longer_notice_but_a_motto_does_not_beat_an_article():
+    notice = f"<div><p>{prose(5, 50)}</p></div>"
+    assert main_text(f"{notice}<div>{TITLE}<p>{BLURB}</p></div>") == f"{BLOCKS[0]}\n{BLURB}"
+    site = f"<div><h1>Site</h1><p>{prose(6, 6)}</p>{LINKS}</div>"
+    assert main_text(f"{site}<div><h2>News</h2><p>{BLOCKS[1]}</p></div>") == f"News\n{BLOCKS[1]}"
+
+
+def test_a_heading_within_the_text_does_not_condemn_its_box():
+    text = main_text(f"<div>{FIRST}<h2>Comments</h2>{SECOND}</div>")
+    assert text.split("\n") == [*BLOCKS[1:3], "Comments", *BLOCKS[3:]]
+
+
 def test_the_density_follows_its_formula():
     page = Page.parse(f"<div><p>{'x' * 80}</p><a href=y>{'y' * 20}</a></div><p>{'z' * 100}</p>")
     body, box, *_ = page.elements
