@@ -36,8 +36,8 @@ _FURNITURE_WORDS = set(
 )
 # Headings with which such boxes customarily begin.
 _FURNITURE_HEADING = re.compile(
-    r"(\d+ |reader(s['’]?)? )?comments?( \(\d+\))?|\d+ (replies|responses)|leave a (comment|reply)"
-    r"|related (articles|posts|stories)|advertisement|sponsored",
+    r"(\d+ |reader(s['’]?)? )?comments?( \(\d+\))?|\d+ (replies|responses)"
+    r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored",
     re.IGNORECASE,
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
