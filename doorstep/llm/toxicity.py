@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from doorstep.llm.arrays import distinct, offsets_of, ragged, run_starts
 from doorstep.llm.corpus import one_per_id, readable, texts_of
 from doorstep.llm.logistic import LinearModel, Presence, fit_logistic
-from doorstep.llm.steps import slice_bounds, store
+from doorstep.llm.steps import SLICE_BYTES, slice_bounds, store, text_slices
 from doorstep.llm.words import Words
+from doorstep.session import session_setting
 
 # A word also counts by its stems, so that forms and compounds which the sample lacks are
 # recognised. Where a stem ends differs by word and language, so the labels choose among these.
@@ -33,6 +34,8 @@ STEM_BYTES = range(3, 9)
 # The bit that turns the hash of a word or stem into the feature "more than once".
 _REPEATED = 1
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -138,11 +141,6 @@ def _examples(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], sample: Sample
 ) -> DataFrame:
     """The sample: per text its ``draw``, ``fold`` and ``features``, and ``label_0`` and so on."""
-
-    @F.arrow_udf("array<bigint>")
-    def feature_sets(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_feature_sets(texts.slice(*at)) for at in slice_bounds(texts)])
-
     names = [f"label_{place}" for place in range(len(categories))]
     marks = [(F.col(category).cast("double") > 0).cast("double") for category in categories]
     strongest = [F.max(name).alias(name) for name in names]
@@ -156,8 +154,9 @@ def _examples(
     )
     texts = one_per_id(texts_of(documents)).join(F.broadcast(drawn), "doc_id")
     once = texts.groupBy("text").agg(F.min("draw").alias("draw"), *strongest)
-    fold = F.pmod(F.xxhash64("text"), sample.folds)
-    return store(once.withColumns({"fold": fold, "features": feature_sets("text")}).drop("text"))
+    folded = once.withColumn("fold", F.pmod(F.xxhash64("text"), sample.folds))
+    schema = f"{folded.drop('text').schema.toDDL()}, features array<bigint>"
+    return store(folded.mapInArrow(lambda rows: map(_with_features, text_slices(rows)), schema))
 
 
 def _telling_features(examples: DataFrame, fits: list[str], count: int) -> pd.DataFrame:
@@ -191,7 +190,8 @@ def _collect(examples: DataFrame, features: pd.Index) -> tuple[pa.Table, Presenc
         found = (features.get_indexer(hashes.values.to_numpy()).astype(np.int32) for hashes in sets)
         return pa.array([places[places >= 0] for places in found], pa.list_(pa.int32()))
 
-    rows = examples.withColumn("features", positions("features")).toArrow().sort_by("draw")
+    with session_setting(examples.sparkSession, _BATCH_BYTES, 4 * SLICE_BYTES):
+        rows = examples.withColumn("features", positions("features")).toArrow().sort_by("draw")
     owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["features"]).to_numpy())
     columns = pc.list_flatten(rows["features"]).to_numpy()
     return rows, Presence(owners, columns, len(rows), len(features))
@@ -219,7 +219,10 @@ def _features(
     return rows, vocabulary[numbers] | occurrence * _REPEATED
 
 
-def _feature_sets(texts: pa.Array) -> pa.ListArray:
-    rows, terms = _terms(texts)
+def _with_features(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace each ``text`` by the list of all its ``features``."""
+    rows, terms = _terms(examples["text"])
     rows, features = _features(rows, terms, distinct(terms))
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), features)
+    offsets = offsets_of(np.bincount(rows, minlength=len(examples)))
+    lists = pa.ListArray.from_arrays(offsets, features)
+    return examples.drop_columns("text").append_column("features", lists)
