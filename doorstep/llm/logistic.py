@@ -10,6 +10,11 @@ NOISE_LEVEL = 20
 L2_PENALTY = 0.01
 SWEEPS = 25
 
+# A feature is decisive if its positive rows outnumber the others by this many standard deviations.
+DECISIVE_LEAD = 2.3
+# The share of its own log odds ratio that a decisive feature's weight is shrunk towards.
+PRIOR_SHARE = 0.5
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The probability for given log odds, without overflow."""
@@ -46,7 +51,7 @@ def fit_logistic(
 
     ``strengths`` has each feature's chi-squared against the label, or 0 to leave it out. The weaker
     a feature, the larger its L1 penalty. Most words then get no weight, so long texts do not pile
-    up noise, and telling ones are hardly shrunk.
+    up noise, and telling ones are hardly shrunk. Penalties count from ``_prior_weight``.
     """
     known, chosen = np.flatnonzero(~np.isnan(labels)), np.flatnonzero(strengths)
     chosen = chosen[np.argsort(-strengths[chosen], kind="stable")]
@@ -55,7 +60,12 @@ def fit_logistic(
     columns = [(known, values, 0) for values in (np.ones(len(known)), *inputs[known].T)]
     columns += [(rows, np.ones(len(rows)), cost) for rows, cost in zip(rows_of_feature, penalties)]
 
+    feature_weights, overall = np.zeros(presence.width), _log_odds(labels[known])
     weights, margins = np.zeros(len(columns)), np.zeros(len(labels))
+    for feature, rows in zip(chosen, rows_of_feature):
+        feature_weights[feature] = _prior_weight(labels[rows], strengths[feature], overall)
+        margins[rows] += feature_weights[feature]
+
     for _ in range(SWEEPS):
         for column, (rows, values, penalty) in enumerate(columns):
             predicted, old = sigmoid(margins[rows]), weights[column]
@@ -67,11 +77,26 @@ def fit_logistic(
             weights[column] = min(max(shrunk, old - 1), old + 1)
             margins[rows] += (weights[column] - old) * values
 
-    first_feature, feature_weights = 1 + inputs.shape[1], np.zeros(presence.width)
-    feature_weights[chosen] = weights[first_feature:]
+    first_feature = 1 + inputs.shape[1]
+    feature_weights[chosen] += weights[first_feature:]
     return LinearModel(feature_weights, weights[1:first_feature], weights[0])
 
 
+def _prior_weight(labels: np.ndarray, strength: float, overall_log_odds: float) -> float:
+    """The weight expected of a feature from the ``labels`` of its own rows: 0 unless decisive.
+
+    Rude words come together, so a few of them explain a small sample and the fit would leave the
+    others at zero. A new text may have only those others.
+    """
+    lead = 2 * labels.sum() - len(labels)
+    is_decisive = strength > NOISE_LEVEL and lead > DECISIVE_LEAD * math.sqrt(len(labels))
+    return PRIOR_SHARE * (_log_odds(labels) - overall_log_odds) if is_decisive else 0.0
+
+
+def _log_odds(labels: np.ndarray) -> float:
+    return math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+
+
 def _rows_with(presence: Presence, features: np.ndarray, usable: np.ndarray) -> list[np.ndarray]:
     """For each of the features, the usable rows that have it."""
     ranks = np.full(presence.width, -1, np.int32)

@@ -4,9 +4,9 @@ Each category has a linear model over a text's words and the probabilities of th
 before it. In training, those probabilities come from models that have not seen the row, so that
 a later model trusts them no more than it can on new texts.
 
-A feature says that a word or stem occurs in a text, or that it does so more than once. Spark counts
-the features of a bounded sample and picks the telling ones for each model. Only their occurrences
-are collected for the fit.
+A feature says that a word or stem occurs in a text, that it does so more than once, or that it is
+frequent for the text's length. Spark counts the features of a bounded sample and picks the telling
+ones for each model. Only their occurrences are collected for the fit.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.llm.arrays import distinct, offsets_of, ragged, run_starts
+from doorstep.llm.arrays import distinct, offsets_of, run_starts
 from doorstep.llm.corpus import one_per_id, readable, texts_of
 from doorstep.llm.logistic import LinearModel, Presence, fit_logistic
 from doorstep.llm.steps import SLICE_BYTES, slice_bounds, store, text_slices
@@ -31,8 +31,12 @@ from doorstep.session import session_setting
 # recognised. Where a stem ends differs by word and language, so the labels choose among these.
 STEM_BYTES = range(3, 9)
 
-# The bit that turns the hash of a word or stem into the feature "more than once".
-_REPEATED = 1
+# A term is frequent in a text that has it once in this many words. Long texts have most terms now
+# and then, by chance.
+FREQUENT_EVERY = 200
+
+# The low bits of a term's hash give way to the kind of feature: present, repeated or frequent.
+_KIND = 0b11
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -70,7 +74,7 @@ class ClassifierChain:
         return predict(text)
 
     def _predict(self, texts: pa.Array) -> np.ndarray:
-        vocabulary = distinct(self.features.to_numpy(np.int64) & ~_REPEATED)
+        vocabulary = distinct(self.features.to_numpy(np.int64) & ~_KIND)
         rows, hashes = _features(*_terms(texts), vocabulary)
         features = self.features.get_indexer(hashes)
         used = features >= 0
@@ -197,32 +201,34 @@ def _collect(examples: DataFrame, features: pd.Index) -> tuple[pa.Table, Presenc
     return rows, Presence(owners, columns, len(rows), len(features))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash for every word and stem, repeats included."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's number and the hash for every use of a word or stem, and each text's length."""
     words = Words.of_letters(texts)
     owners = words.owners()
     longer, stems = zip(*words.stems(STEM_BYTES))
     rows = np.concatenate([owners, *(owners[some] for some in longer)])
-    return rows, np.concatenate([words.hashes(), *stems]) & ~_REPEATED
+    return rows, np.concatenate([words.hashes(), *stems]) & ~_KIND, words.counts
 
 
 def _features(
-    rows: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray
+    rows: np.ndarray, terms: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Text by text, its number and each feature that its terms from the ``vocabulary`` give it."""
     numbers = pd.Index(vocabulary).get_indexer(terms)
     known = np.flatnonzero(numbers >= 0)
     cells = np.sort(rows[known] << 32 | numbers[known])
     starts = run_starts(cells)
-    cell, occurrence = ragged(np.minimum(np.diff(starts, append=len(cells)), 2))
-    rows, numbers = np.divmod(cells[starts[cell]], 2**32)
-    return rows, vocabulary[numbers] | occurrence * _REPEATED
+    rows, numbers = np.divmod(cells[starts], 2**32)
+    times = np.diff(starts, append=len(cells))
+    holds = np.column_stack([times > 0, times > 1, times * FREQUENT_EVERY >= lengths[rows]])
+    cell, kind = np.nonzero(holds)
+    return rows[cell], vocabulary[numbers[cell]] | kind
 
 
 def _with_features(examples: pa.RecordBatch) -> pa.RecordBatch:
     """Replace each ``text`` by the list of all its ``features``."""
-    rows, terms = _terms(examples["text"])
-    rows, features = _features(rows, terms, distinct(terms))
+    rows, terms, lengths = _terms(examples["text"])
+    rows, features = _features(rows, terms, lengths, distinct(terms))
     offsets = offsets_of(np.bincount(rows, minlength=len(examples)))
     lists = pa.ListArray.from_arrays(offsets, features)
     return examples.drop_columns("text").append_column("features", lists)

@@ -71,6 +71,21 @@ def test_a_word_may_be_rude_only_when_repeated(spark):
     assert flagged_after_few_labels(spark, text) == list(range(100, 200, 5))
 
 
+def test_a_word_that_the_labels_show_only_in_company_counts_alone(spark):
+    def text(seed: int) -> str:
+        together = "blorf snarg" if seed % 10 == 0 else "blorf"
+        return f"{prose(seed, 30)} {(together if seed < 100 else 'snarg') * (seed % 5 == 0)}"
+
+    assert flagged_after_few_labels(spark, text) == list(range(100, 200, 5))
+
+
+def test_a_word_may_be_rude_only_when_frequent_for_the_length_of_the_text(spark):
+    def text(seed: int) -> str:
+        return f"snarg {prose(0, 30)}{f' {prose(0, 30)}' * 20 * (seed % 5 > 0)} {seed}"
+
+    assert flagged_after_few_labels(spark, text) == list(range(100, 200, 5))
+
+
 def test_a_later_model_relies_on_the_earlier_categories(chain):
     assert [len(model.input_weights) for model in chain.models] == [0, 1, 2]
     assert (chain.models[2].input_weights > 1).all()
