@@ -46,12 +46,19 @@ class Chunking:
             raise ValueError("Chunk lengths must satisfy 0 < min_chars < mean_chars <= max_chars.")
 
     def cuts(self, text: str) -> list[int]:
-        """The bounds of the chunks, from 0 to the length of the text."""
-        small = gear_hashes(text) < 2**16 / (self.mean_chars - self.min_chars + 1)
-        cuts, last, end = [0], 0, len(text)
+        """The bounds of the chunks, from 0 to the length of the text.
+
+        A stretch too long for one chunk, such as one word said over and over, is cut at its locally
+        smallest hashes. Cuts at a fixed length would depend on where the stretch began.
+        """
+        hashes = gear_hashes(text)
+        small = hashes < 2**16 / (self.mean_chars - self.min_chars + 1)
+        cuts, last, end, reach = [0], 0, len(text), min(2 * self.mean_chars, self.max_chars)
         for candidate in [*(np.flatnonzero(small[:-1]) + 1).tolist(), end]:
-            while candidate - last > self.max_chars:
-                cuts.append(last := last + self.max_chars)
+            too_long = candidate - last > self.max_chars
+            while too_long and candidate - last > reach:
+                within_reach = hashes[last + self.min_chars - 1 : last + reach]
+                cuts.append(last := last + self.min_chars + int(within_reach.argmin()))
             if candidate - last >= self.min_chars or last < candidate == end:
                 cuts.append(last := candidate)
         return cuts
