@@ -8,13 +8,14 @@ same context without its oldest token, and mixes its own followers with what the
 A context is retained if that distribution diverges enough from its parent's. A token is scored in
 the longest retained context before it.
 
-Contexts are hashes, and an entry's key is ``state XOR token``. The vocabulary and the followers
-grow with the corpus and stay in tables; only the list of states is held in memory.
+Contexts are hashes, and an entry's key is ``state XOR token``. The vocabulary, the states and
+their followers all grow with the corpus, and stay in tables.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import run_starts, scramble
 from doorstep.llm.corpus import one_per_id, texts_of
+from doorstep.llm.key_filter import KeyFilter
 from doorstep.llm.steps import store, text_slices
 from doorstep.llm.words import Words
 
@@ -35,6 +37,7 @@ WEIGHTS = (0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99)
 # They answer most lookups, and leave no hot key for the join that answers the others.
 COMMON_SHARE = 1e-6
 
+_TERMS = ("n_known", "base_score", "score")
 _SCORE_COLUMNS = "n_tokens: bigint, n_known: bigint, base_score: double, score: double"
 
 
@@ -42,12 +45,11 @@ _SCORE_COLUMNS = "n_tokens: bigint, n_known: bigint, base_score: double, score:
 class Growth:
     """Which contexts are tested, and what they must show to be retained.
 
-    A context is tested if it precedes at least ``min_share`` of all tokens and ``min_count`` of
-    them, so there are at most ``1 / min_share`` per depth. ``min_divergence`` is in nats.
+    Every context that precedes at least ``min_count`` tokens is tested, however large the corpus.
+    ``min_divergence`` is in nats.
     """
 
     max_depth: int = 3
-    min_share: float = 5e-5
     min_count: int = 8
     min_divergence: float = 0.02
 
@@ -56,16 +58,21 @@ class Growth:
 class SuffixTree:
     """A fitted tree, in the form that makes a token's log10 probability a sum.
 
-    Each retained state on the way from the root to the longest one adds its ``escapes`` value,
+    Each retained state on the way from the root to the longest one adds its ``escape``,
     log10(1 - weight), and the ``boost`` of its entry for the token if ``entries`` has one.
+    ``states`` has those below the root, each with the ``key`` of the entry that leads to it.
     """
 
     train_tokens: int
     vocabulary: int
     depth: int
-    escapes: pd.Series
+    states: DataFrame
     entries: DataFrame
 
+    @property
+    def root_escape(self) -> float:
+        return -math.log10(self.train_tokens + self.vocabulary + 1)
+
 
 def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Grow a tree on all given texts, with one counting pass for each depth.
@@ -75,22 +82,30 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTr
     any document, the only token is the unknown one, and it has probability 1.
     """
     texts = one_per_id(texts_of(documents)).select("text")
-    counted = _count_followers(texts, 0, np.array([ROOT]), min_count=1)
+    counted = _count_followers(texts, 0, min_count=1)
     total, vocabulary = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    floor = max(growth.min_count, growth.min_share * total)
 
     level = counted.withColumn("probability", (F.col("count") + 1) / (total + vocabulary + 1))
     entries = counted.selectExpr("token AS key", "0 AS depth", "count", "log10(count + 1) AS boost")
-    escapes, depth = pd.Series([-math.log10(total + vocabulary + 1)], [ROOT]), 0
-    while depth < growth.max_depth and len(contexts := _longer_contexts(level, depth, floor)):
+    states = entries.limit(0).selectExpr("key", "depth", "count AS visits", "0D AS weight")
+    depth = 0
+    while depth < growth.max_depth:
+        contexts = _longer_contexts(level, depth, growth.min_count)
+        if contexts.isEmpty():
+            break
         depth += 1
-        followers = _followers(texts, depth, contexts, level)
-        weights = _test_contexts(followers, growth.min_divergence)
-        level = _smooth(followers, weights)
-        retained = level.where("weight > 0").withColumn("depth", F.lit(depth))
-        entries = entries.unionByName(retained.select(entries.columns))
-        escapes = pd.concat([escapes, np.log10(1 - weights[weights > 0])])
-    return SuffixTree(total, vocabulary, depth, escapes, store(entries))
+        # A token can only repeat after a context if it does so after that context's parent.
+        repeated = counted.where("count > 1").selectExpr("state ^ token")
+        filters = KeyFilter.of(contexts.select("state")), KeyFilter.of(repeated)
+        counted = _count_followers(texts, depth, min_count=2, filters=filters)
+        followers = _followers(counted, contexts, level)
+        tested = _test_contexts(followers, contexts, growth.min_divergence)
+        tested = tested.withColumn("depth", F.lit(depth))
+        level = _smooth(followers, tested)
+        entries = entries.unionByName(level.where("weight > 0").select(entries.columns))
+        states = states.unionByName(tested.where("weight > 0").select(states.columns))
+    states = states.withColumn("escape", F.log10(1 - F.col("weight")))
+    return SuffixTree(total, vocabulary, depth, store(states), store(entries))
 
 
 def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -102,58 +117,54 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     A null or empty text is just the end mark, and texts of any length are read whole. Ids are
     taken as by ``one_per_id``, other columns are ignored, and an empty table gives an empty result.
     """
-    is_common = F.col("count") >= COMMON_SHARE * tree.train_tokens
-    common = tree.entries.where(is_common).select("key", "boost").toArrow()
-    boosts = pd.Series(common["boost"].to_numpy(), common["key"].to_numpy())
-    depth, escapes = tree.depth, tree.escapes
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches):
-            yield from _score_common(piece, depth, escapes, boosts)
-
-    lookups = one_per_id(texts_of(documents)).mapInArrow(
-        look_up, f"doc_id bigint, wanted bigint, settled struct<{_SCORE_COLUMNS}>"
-    )
-    rare = tree.entries.where(~is_common).hint("merge")
-    answered = lookups.join(rare, F.expr("wanted = key AND settled IS NULL"), "left")
-    root_boost = F.when(F.col("depth") == 0, F.col("boost"))
+    texts = one_per_id(texts_of(documents))
+    # With a pass for each depth, the lookups of only one are on disk at a time.
+    parts = (store(_score_depth(texts, tree, depth)) for depth in range(tree.depth + 1))
+    at_root = F.max("n_tokens") * tree.root_escape
     return (
-        answered.where("settled IS NOT NULL OR boost IS NOT NULL")
+        reduce(DataFrame.unionByName, parts)
         .groupBy("doc_id")
         .agg(
-            F.sum("settled.n_tokens").alias("n_tokens"),
-            F.sum(F.expr("coalesce(settled.n_known, if(depth = 0, 1, 0))")).alias("n_known"),
-            F.sum(F.coalesce("settled.base_score", root_boost)).alias("base_score"),
-            F.sum(F.coalesce("settled.score", "boost")).alias("score"),
+            F.max("n_tokens").alias("n_tokens"),
+            F.sum("n_known").alias("n_known"),
+            (F.sum("base_score") + at_root).alias("base_score"),
+            (F.sum("score") + at_root).alias("score"),
         )
     )
 
 
-def _longer_contexts(level: DataFrame, depth: int, floor: float) -> pa.Table:
+def _longer_contexts(level: DataFrame, depth: int, min_count: int) -> DataFrame:
     """The states to test next: each frequent pair of a state and a follower, as one context.
 
     As a context of its own, the end mark stands for the start of a text.
     """
-    frequent = level.where(F.col("count") >= floor)
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, shorter, visits = (column.to_numpy() for column in batch.columns)
+            parent = scramble(shorter) if depth else np.full_like(key, ROOT)
+            columns = {"key": key, "state": scramble(key), "parent": parent, "visits": visits}
+            yield pa.record_batch(columns)
+
+    frequent = level.where(F.col("count") >= min_count)
     if depth:
         frequent = frequent.where(F.col("token") != END)
-    found = frequent.toArrow()
-    state, token = found["state"].to_numpy(), found["token"].to_numpy()
-    parent = scramble(found["parent"].to_numpy() ^ token) if depth else np.full_like(state, ROOT)
-    return pa.table({"state": scramble(state ^ token), "parent": parent, "visits": found["count"]})
+    pairs = frequent.selectExpr("state ^ token", "parent ^ token" if depth else "token", "count")
+    schema = "key bigint, state bigint, parent bigint, visits bigint"
+    return store(pairs.toDF("key", "shorter", "visits").mapInArrow(extend, schema))
 
 
-def _followers(texts: DataFrame, depth: int, contexts: pa.Table, parents: DataFrame) -> DataFrame:
+def _followers(counted: DataFrame, contexts: DataFrame, parents: DataFrame) -> DataFrame:
     """The tokens that follow each context more than once, with their parent's probability."""
-    counted = _count_followers(texts, depth, contexts["state"].to_numpy(), min_count=2)
     masses = counted.groupBy("state").agg(F.sum(F.col("count") - 1).alias("mass"))
-    states = F.broadcast(masses.join(texts.sparkSession.createDataFrame(contexts), "state"))
+    states = store(masses.join(contexts.drop("key"), "state"))
     inherited = parents.selectExpr("state AS parent", "token", "probability AS inherited")
-    return store(counted.join(states, "state").join(inherited.hint("merge"), ["parent", "token"]))
+    followers = counted.join(states, "state").join(inherited.hint("merge"), ["parent", "token"])
+    return store(followers.drop("parent"))
 
 
-def _test_contexts(followers: DataFrame, min_divergence: float) -> pd.Series:
-    """Each state's best weight, or zero if even that does not diverge enough from the parent.
+def _test_contexts(followers: DataFrame, contexts: DataFrame, min_divergence: float) -> DataFrame:
+    """Each context with its best ``weight``, or zero if even that does not diverge enough.
 
     The Kullback-Leibler divergence is estimated with each occurrence left out of the counts that
     predict it. From the plain counts, every sparse context would seem to diverge.
@@ -165,16 +176,17 @@ def _test_contexts(followers: DataFrame, min_divergence: float) -> pd.Series:
         + seen_once * math.log(1 - weight)
         for weight in WEIGHTS
     ]
-    divergences = [(gain / F.col("visits")).alias(f"at_{at}") for at, gain in enumerate(gains)]
-    tested = followers.groupBy("state", "visits").agg(*divergences).toArrow()
-    table = np.column_stack([column.to_numpy() for column in tested.columns[2:]])
-    best = np.array(WEIGHTS)[table.argmax(axis=1)]
-    return pd.Series(best * (table.max(axis=1) >= min_divergence), tested["state"].to_numpy())
+    divergences = F.array(*(gain / F.col("visits") for gain in gains))
+    tested = followers.groupBy("state", "visits").agg(divergences.alias("divergences"))
+    largest = F.array_max("divergences")
+    place = F.array_position("divergences", largest).cast("int")
+    best = F.element_at(F.array(*map(F.lit, WEIGHTS)), place)
+    weight = F.when(largest >= min_divergence, best).otherwise(0.0)
+    return store(tested.select("state", weight.alias("weight")).join(contexts, "state"))
 
 
-def _smooth(followers: DataFrame, weights: pd.Series) -> DataFrame:
-    chosen = pa.table({"state": weights.index.to_numpy(), "weight": weights.to_numpy()})
-    weighted = followers.join(F.broadcast(followers.sparkSession.createDataFrame(chosen)), "state")
+def _smooth(followers: DataFrame, tested: DataFrame) -> DataFrame:
+    weighted = followers.join(tested.drop("key", "visits"), "state")
     own, passed_on = F.expr("weight * (count - 1) / mass"), F.expr("(1 - weight) * inherited")
     return weighted.withColumns(
         {
@@ -185,19 +197,25 @@ def _smooth(followers: DataFrame, weights: pd.Series) -> DataFrame:
     )
 
 
-def _count_followers(texts: DataFrame, depth: int, states: np.ndarray, min_count: int) -> DataFrame:
-    """How often each ``token`` follows each given ``state`` of that depth, over all texts."""
+def _count_followers(
+    texts: DataFrame, depth: int, min_count: int, filters: tuple[KeyFilter, KeyFilter] | None = None
+) -> DataFrame:
+    """How often each ``token`` follows each ``state`` of that depth, over all texts.
+
+    With ``filters``, the state must pass the first, and the key of its parent's entry the second.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = pd.Index(states)
         for piece in text_slices(batches):
             tokens, _ = _tokens(piece["text"])
-            *_, contexts = _contexts(tokens, depth)
-            places = np.flatnonzero(wanted.get_indexer(contexts) >= 0)
-            keys = contexts[places] ^ tokens[places]
+            *shorter, contexts = _contexts(tokens, depth)
+            if filters:
+                wanted = filters[0].may_hold(contexts) & filters[1].may_hold(shorter[-1] ^ tokens)
+                contexts, tokens = contexts[wanted], tokens[wanted]
+            keys = contexts ^ tokens
             order = np.argsort(keys)
             starts = run_starts(keys[order])
-            first, times = places[order[starts]], np.diff(starts, append=len(keys))
+            first, times = order[starts], np.diff(starts, append=len(keys))
             yield pa.record_batch({"state": contexts[first], "token": tokens[first], "n": times})
 
     partial = texts.mapInArrow(count, "state bigint, token bigint, n bigint")
@@ -205,31 +223,62 @@ def _count_followers(texts: DataFrame, depth: int, states: np.ndarray, min_count
     return store(counts.where(F.col("count") >= min_count))
 
 
+def _terms(tree: SuffixTree, depth: int) -> DataFrame:
+    """What each occurrence of a ``key`` of that depth adds to the sums of its text.
+
+    That is its boost, and the escape of the state that it leads to, which the next token owes.
+    The end mark leads to the start of a text, of which every text also has exactly one.
+    """
+    boosts = tree.entries.where(F.col("depth") == depth).selectExpr(
+        "key", "count", "if(depth = 0, 1L, 0L)", "if(depth = 0, boost, 0D)", "boost"
+    )
+    reached = tree.states.where(F.col("depth") == depth + 1)
+    escapes = reached.selectExpr("key", "visits", "0L", "0D", "escape")
+    return boosts.union(escapes).toDF("key", "count", *_TERMS)
+
+
+def _score_depth(texts: DataFrame, tree: SuffixTree, depth: int) -> DataFrame:
+    """Each document's ``n_tokens``, and its sums over the terms of one depth."""
+    terms, is_common = _terms(tree, depth), F.col("count") >= COMMON_SHARE * tree.train_tokens
+    summed = terms.where(is_common).groupBy("key").sum(*_TERMS).toDF("key", *_TERMS)
+    common, rare = summed.toArrow().to_pandas().set_index("key"), terms.where(~is_common)
+    rare_keys = KeyFilter.of(rare.select("key"))
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_slices(batches):
+            yield from _score_common(piece, depth, common, rare_keys)
+
+    lookups = texts.mapInArrow(
+        look_up, f"doc_id bigint, wanted bigint, settled struct<{_SCORE_COLUMNS}>"
+    )
+    answered = lookups.join(rare.hint("merge"), F.expr("wanted = key AND settled IS NULL"), "left")
+    sums = (F.sum(F.coalesce(f"settled.{name}", name)).alias(name) for name in _TERMS)
+    return (
+        answered.where("settled IS NOT NULL OR key IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.sum("settled.n_tokens").alias("n_tokens"), *sums)
+    )
+
+
 def _score_common(
-    documents: pa.RecordBatch, depth: int, escapes: pd.Series, boosts: pd.Series
+    documents: pa.RecordBatch, depth: int, common: pd.DataFrame, rare_keys: KeyFilter
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the lookups that ``boosts`` cannot answer, then each document's sums over the rest."""
+    """Yield the lookups that may find a rare term, then each document's sums of common ones."""
     ids = documents["doc_id"].to_numpy()
     tokens, counts = _tokens(documents["text"])
     owners = np.repeat(np.arange(len(ids)), counts)
-    sums, found, open_lookups = [], [], []
-    for contexts in _contexts(tokens, depth):
-        state = escapes.index.get_indexer(contexts)
-        places = np.flatnonzero(state >= 0)
-        keys, owner = contexts[places] ^ tokens[places], owners[places]
-        entry = boosts.index.get_indexer(keys)
-        hit = entry >= 0
-        terms = escapes.to_numpy()[state[places]]
-        terms[hit] += boosts.to_numpy()[entry[hit]]
-        sums.append(np.bincount(owner, terms, len(ids)))
-        found.append(np.bincount(owner[hit], minlength=len(ids)))
-        open_lookups.append((ids[owner[~hit]], keys[~hit]))
-
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    settled = pa.StructArray.from_arrays([counts, found[0], sums[0], sum(sums)], names)
-    for doc_ids, keys in open_lookups:
-        unsettled = pa.nulls(len(keys), settled.type)
-        yield pa.record_batch({"doc_id": doc_ids, "wanted": keys, "settled": unsettled})
+    *_, contexts = _contexts(tokens, depth)
+    keys = contexts ^ tokens
+    term = common.index.get_indexer(keys)
+    hit = term >= 0
+
+    asked = np.flatnonzero(~hit & rare_keys.may_hold(keys))
+    term, owner = term[hit], owners[hit]
+    columns = (common[name].to_numpy() for name in _TERMS)
+    sums = [np.bincount(owner, values[term], len(ids)).astype(values.dtype) for values in columns]
+    settled = pa.StructArray.from_arrays([counts, *sums], ["n_tokens", *_TERMS])
+    doc_ids, unsettled = ids[owners[asked]], pa.nulls(len(asked), settled.type)
+    yield pa.record_batch({"doc_id": doc_ids, "wanted": keys[asked], "settled": unsettled})
     # These rows want nothing; their key only spreads them evenly over the join.
     yield pa.record_batch({"doc_id": ids, "wanted": ids, "settled": settled})
 

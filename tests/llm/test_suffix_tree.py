@@ -6,12 +6,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from doorstep.llm import suffix_tree
+from doorstep.llm import key_filter, suffix_tree
 from doorstep.llm.suffix_tree import WEIGHTS, Growth, fit_suffix_tree, score_documents
 from tests.llm.builders import by_id, documents, odd_documents
 from tests.support import assert_same_rows
 
-GROWTH = Growth(max_depth=3, min_share=0.001, min_count=8, min_divergence=0.02)
+GROWTH = Growth(max_depth=3, min_count=8, min_divergence=0.02)
 
 
 def sentence(seed: int) -> str:
@@ -30,9 +30,8 @@ class PlainTree:
             for dropped in range(len(context) + 1):
                 self.followers[context[dropped:]][token] += 1
         self.weights = {}
-        floor = max(GROWTH.min_count, GROWTH.min_share * self.followers[()].total())
         for context in sorted(self.followers, key=len)[1:]:
-            if self.followers[context].total() >= floor:
+            if self.followers[context].total() >= GROWTH.min_count:
                 weight = max(WEIGHTS, key=lambda weight: self.divergence(context, weight))
                 if self.divergence(context, weight) >= GROWTH.min_divergence:
                     self.weights[context] = weight
@@ -90,7 +89,7 @@ def test_scores_are_those_of_the_plain_tree(spark, tree, plain, share, monkeypat
 
 
 def test_only_contexts_that_tell_more_than_their_parent_are_retained(tree, plain):
-    assert len(tree.escapes) == len(plain.weights) + 1
+    assert tree.states.count() == len(plain.weights)
     assert {(b"cup",), (b"of",), (b"cup", b"of"), (b"piece", b"of")} <= plain.weights.keys()
     assert not {(b"a", b"cup"), (b"a", b"cup", b"of")} & plain.weights.keys()
 
@@ -124,4 +123,17 @@ def test_empty_tables(spark, tree):
 
 def test_a_context_whose_followers_never_repeat_is_not_retained(spark):
     texts = documents(spark, *(f"word{number}" for number in range(20)))
-    assert len(fit_suffix_tree(texts).escapes) == 1
+    assert fit_suffix_tree(texts).states.count() == 0
+
+
+@pytest.mark.parametrize("cells", [1, 1024], ids=["full filters", "roomy filters"])
+def test_rare_contexts_are_retained_however_large_the_corpus(spark, cells, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_CELLS", cells)
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.001)
+    phrases = ["pot of jam", "bag of nuts"]
+    training = [*phrases * 8, *TRAINING, "filler " * 400_000]
+    plain, tree = PlainTree(training), fit_suffix_tree(documents(spark, *training))
+    assert {(b"pot",), (b"pot", b"of")} <= plain.weights.keys()
+    texts = phrases + HELD_OUT
+    expected = [(doc_id, *plain.row(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(score_documents(documents(spark, *texts), tree), expected)
