@@ -16,8 +16,8 @@ def dedupe_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20)
 
     Two lines are in one class if a chain of steps of at most ``max_edits`` character edits leads
     from one to the other through lines of the corpus. No such link is missed. Spaces around a line
-    do not count, and lines under ``min_chars`` always stay, since they resemble others by chance.
-    Equal lines are recognised by a 64-bit hash.
+    do not count. Lines under ``min_chars`` resemble others by chance, so they are in a class only
+    with their exact copies, and stay if blank. Equal lines are recognised by a 64-bit hash.
 
     Returns per document ``doc_id``, the remaining ``text`` and ``removed_lines``: for each its
     ``line_no`` from 0, and its class as ``kept_doc_id`` and ``kept_line_no``. Null and empty texts
@@ -56,13 +56,14 @@ def _shorten(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 def _repeated_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The ``removed_lines`` of each document that has any."""
+    is_long = F.length(F.substring("text", 1, min_chars)) == min_chars
     lines = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("doc_id", "line_no", F.trim("line").alias("text"))
-        .where(F.length(F.substring("text", 1, min_chars)) == min_chars)
+        .where(is_long | F.col("text").rlike(r"(?U)\S"))
         .withColumn("node", F.xxhash64("text"))
     )
-    roots = smallest_connected(edit_links(lines.select("node", "text"), max_edits))
+    roots = smallest_connected(edit_links(lines.where(is_long).select("node", "text"), max_edits))
     linked = join_lookups(store(lines.drop("text")), roots)
     places = store(linked.select("doc_id", "line_no", F.coalesce("root", "node").alias("class")))
 

@@ -64,7 +64,7 @@ def test_later_copies_lose_their_passages_and_lines(result, texts):
     assert copies.any() and (passages.text[copies] == "").all()
     assert (passages.text.str.len() + passages.removed_chars == texts.str.len()).all()
     kept = Counter(line for text in lines.text.dropna() for line in text.split("\n"))
-    assert max(times for line, times in kept.items() if len(line.strip()) >= 20) == 1
+    assert max(times for line, times in kept.items() if line.strip()) == 1
     assert ((lines.text.fillna("") == texts) == (lines.n_removed == 0)).all()
 
 
