@@ -31,6 +31,7 @@ class BlockMaxIndex:
 
     terms: pd.Index
     entries: np.ndarray
+    ranks: np.ndarray
     postings: np.ndarray
     impacts: np.ndarray
     list_max: np.ndarray
@@ -42,7 +43,8 @@ class BlockMaxIndex:
         """Index hashed words, given with the number of the entry that each belongs to."""
         codes, terms = pd.factorize(words)
         by_length = np.argsort(np.bincount(entries), kind="stable")
-        postings, impacts = _relative_impacts(codes, np.argsort(by_length)[entries])
+        ranks = np.argsort(by_length)
+        postings, impacts = _relative_impacts(codes, ranks[entries])
 
         ends = np.arange(len(terms) + 1) << 32 | len(by_length)
         places = np.searchsorted(postings, ends)
@@ -53,6 +55,7 @@ class BlockMaxIndex:
         return cls(
             terms=pd.Index(terms),
             entries=by_length,
+            ranks=ranks,
             postings=postings,
             impacts=impacts,
             list_max=table["impact"][::-1].groupby(term[::-1]).cummax().sort_index().to_numpy(),
@@ -101,6 +104,14 @@ class BlockMaxIndex:
             cursors[leading] = self.postings[places] << 32 | places
         return hits
 
+    def best_score(self, queries: np.ndarray, terms: np.ndarray, entry: int) -> float:
+        """The most that any query scores on one entry. Queries are given as to ``search``."""
+        pairs = distinct(queries << 32 | terms)
+        wanted = (pairs & _LOW) << 32 | self.ranks[entry]
+        places = np.searchsorted(self.postings, wanted)
+        impacts = self.impacts[places] * (self.postings[places] == wanted)
+        return float(np.bincount(pairs >> 32, impacts).max(initial=0))
+
     def _first_cursors(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
         pairs = distinct(queries << 32 | terms)
         lengths = np.bincount(pairs >> 32)

@@ -2,7 +2,8 @@
 
 The items are put into a BM25 index that goes to every task, and each passage of each document is
 a query against it. What is retrieved is then verified by word shingles, separately for an item's
-question and its answer. The corpus is scanned, never shuffled.
+question and its answer. Long verbatim excerpts are looked up directly, since they may be too small
+a part of their item to be retrieved. The corpus is scanned, never shuffled.
 """
 
 import math
@@ -10,12 +11,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.arrays import offsets_of, ragged, scramble
+from doorstep.llm.arrays import distinct, offsets_of, ragged, scramble
 from doorstep.llm.bm25 import BlockMaxIndex
 from doorstep.llm.corpus import one_per_id, readable, texts_of
 from doorstep.llm.steps import store, text_slices
@@ -41,12 +43,14 @@ class Matching:
     by half, so a copy of an entry lies wholly within one. An item is retrieved if a passage gets
     ``min_score`` of the BM25 score that a full copy would. It has leaked if shingles found in the
     document cover ``min_overlap`` of its question or of its answer, and half of all its words.
+    Whatever its score, it has also leaked if the document has ``run_words`` of its words in a row.
     """
 
     entry_words: int = 64
     min_score: float = 0.5
     shingle_words: int = 5
     min_overlap: float = 0.8
+    run_words: int = 13
 
 
 def as_completions(passages: DataFrame) -> DataFrame:
@@ -98,6 +102,33 @@ def _leaks(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     return reduce(DataFrame.unionByName, (store(scan(shard)) for shard in range(shards)))
 
 
+@dataclass(frozen=True)
+class _Excerpts:
+    """The distinct runs of ``size`` words in the items, and for each the items that have it."""
+
+    size: int
+    runs: pd.Index
+    offsets: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, owners: np.ndarray, size: int) -> "_Excerpts":
+        hashes, items = _runs(words, owners, size)
+        codes, runs = pd.factorize(hashes)
+        pairs = distinct(codes << 32 | items)
+        run, item = np.divmod(pairs, 1 << 32)
+        return cls(size, pd.Index(runs), offsets_of(np.bincount(run)), item)
+
+    def quoted(self, words: np.ndarray, owners: np.ndarray) -> set[tuple[int, int]]:
+        """Each document and item that have a run in common."""
+        hashes, documents = _runs(words, owners, self.size)
+        run = self.runs.get_indexer(hashes)
+        documents, run = np.divmod(distinct(documents[run >= 0] << 32 | run[run >= 0]), 1 << 32)
+        hit, place = ragged(self.offsets[run + 1] - self.offsets[run])
+        items = self.items[self.offsets[run[hit]] + place]
+        return set(zip(documents[hit].tolist(), items.tolist()))
+
+
 @dataclass(frozen=True)
 class _IndexedItems:
     """Items with their hashed words, of which the first ``asked`` are the question."""
@@ -108,6 +139,7 @@ class _IndexedItems:
     asked: np.ndarray
     item_of_entry: np.ndarray
     index: BlockMaxIndex
+    excerpts: _Excerpts
     matching: Matching
 
     @classmethod
@@ -127,21 +159,26 @@ class _IndexedItems:
             asked=Words.of_letters(questions).counts,
             item_of_entry=ragged(entries)[0],
             index=BlockMaxIndex.build(entry, hashes),
+            excerpts=_Excerpts.of(hashes, item, matching.run_words),
             matching=matching,
         )
 
     def leaks(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of_letters(documents["text"])
         hashes, offsets, rows = words.hashes(), offsets_of(words.counts), []
-        for (document, item), score in self._retrieve(hashes, words.counts).items():
-            overlaps = self._verify(item, hashes[offsets[document] : offsets[document + 1]])
+        scores = self._retrieve(hashes, words.counts)
+        quoted = self.excerpts.quoted(hashes, words.owners())
+        for document, item in sorted(scores.keys() | quoted):
+            text = hashes[offsets[document] : offsets[document + 1]]
+            overlaps = self._verify(item, text, (document, item) in quoted)
             if overlaps:
+                score = scores.get((document, item)) or self._score(item, text)
                 doc_id = documents["doc_id"][document].as_py()
                 rows.append((doc_id, self.ids[item], round(score, 9), *overlaps))
         return pa.RecordBatch.from_struct_array(pa.array(rows, _LEAK))
 
-    def _retrieve(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], float]:
-        """The best score of each document and item that reach the threshold in some passage."""
+    def _passages(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The passages as queries and terms for the index, and the document of each."""
         stride = self.matching.entry_words
         passages = np.maximum(1, -(-counts // stride) - 1)
         terms = self.index.terms.get_indexer(words)
@@ -151,17 +188,27 @@ class _IndexedItems:
         earlier = first + np.maximum(place // stride - 1, 0)
         later = first + np.minimum(place // stride, passages[document] - 1)
 
-        queries, terms = np.concatenate([earlier, later]), np.tile(terms[known], 2)
-        document_of_passage, best = ragged(passages)[0], {}
+        return np.concatenate([earlier, later]), np.tile(terms[known], 2), ragged(passages)[0]
+
+    def _retrieve(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], float]:
+        """The best score of each document and item that reach the threshold in some passage."""
+        queries, terms, document_of_passage = self._passages(words, counts)
+        best = {}
         for passage, entry, score in self.index.search(queries, terms, self.matching.min_score):
             pair = int(document_of_passage[passage]), int(self.item_of_entry[entry])
             best[pair] = max(score, best.get(pair, 0))
         return best
 
-    def _verify(self, item: int, document: np.ndarray) -> list[float | None] | None:
+    def _score(self, item: int, document: np.ndarray) -> float:
+        """The best score of the document's passages on an item, however low."""
+        queries, terms, _ = self._passages(document, np.array([len(document)]))
+        entries = range(*np.searchsorted(self.item_of_entry, [item, item + 1]))
+        return max(self.index.best_score(queries, terms, entry) for entry in entries)
+
+    def _verify(self, item: int, document: np.ndarray, quoted: bool) -> list[float | None] | None:
         """The overlaps of question and answer with the document's words, if they make a leak."""
         words = self.words[self.offsets[item] : self.offsets[item + 1]]
-        size = self.matching.shingle_words
+        size = min(self.matching.shingle_words, self.matching.run_words)
         if min(len(words), len(document)) < size:
             return None
         found = np.isin(_shingles(words, size), _shingles(document, size))
@@ -170,7 +217,14 @@ class _IndexedItems:
         overlaps = [part.mean().item() if len(part) else None for part in parts]
         strongest = max(overlap or 0 for overlap in overlaps)
         leaked = strongest >= self.matching.min_overlap and covered.mean() >= 0.5
-        return overlaps if leaked else None
+        return overlaps if leaked or quoted else None
+
+
+def _runs(words: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the owner of every run of ``size`` words that lies within one text."""
+    hashes = _shingles(words, size)
+    whole = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
+    return hashes[whole], owners[whole]
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:

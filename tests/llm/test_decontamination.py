@@ -83,6 +83,17 @@ def test_retrieved_items_are_verified_by_question_and_answer(spark):
     ]
 
 
+def test_a_long_excerpt_is_a_leak_wherever_the_answer_begins(spark):
+    words = [f"w{number}" for number in range(59)]
+    passages = small_table(spark, [(n, " ".join(words)) for n in (7, 8)], BENCHMARK_SCHEMA)
+    leaked = [words[9:55], words[40:], words[34:47]]
+    clean = [words[:12], words[12:24], [*words[:12], "gap", *words[12:24]]]
+    texts = documents(spark, *map(" ".join, leaked + clean)).coalesce(1)
+    found = [(0, 46 / 59, 31 / 40, 15 / 19), (1, 19 / 59, 0.0, 1.0), (2, 13 / 59, 6 / 40, 7 / 19)]
+    expected = [(doc_id, item_id, *rest) for doc_id, *rest in found for item_id in (7, 8)]
+    assert_same_rows(find_leaks(texts, as_completions(passages)), expected)
+
+
 def test_odd_rows(spark):
     rows = [(None, prose(4), None)] * 2 + [(1, None, None), (1, "", ""), (2, "b", "wins")]
     items, texts = with_clashing_columns(small_table(spark, rows, ITEMS)), odd_documents(spark)
