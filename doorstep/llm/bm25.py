@@ -19,6 +19,15 @@ POSTINGS_PER_BLOCK = 32
 _LOW = 2**32 - 1
 
 
+@dataclass(frozen=True)
+class Collection:
+    """How many entries and words there are in all indexes, and in how many entries a word is."""
+
+    entries: int
+    words: int
+    spread: pd.Series
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """All posting lists in one sorted array of ``term << 32 | rank``, a position in ``entries``.
@@ -39,12 +48,17 @@ class BlockMaxIndex:
     block_end: np.ndarray
 
     @classmethod
-    def build(cls, entries: np.ndarray, words: np.ndarray) -> "BlockMaxIndex":
-        """Index hashed words, given with the number of the entry that each belongs to."""
+    def build(
+        cls, entries: np.ndarray, words: np.ndarray, collection: Collection | None = None
+    ) -> "BlockMaxIndex":
+        """Index hashed words, given with the number of the entry that each belongs to.
+
+        Entries that are part of a larger ``collection`` score as in an index of all of it.
+        """
         codes, terms = pd.factorize(words)
         by_length = np.argsort(np.bincount(entries), kind="stable")
         ranks = np.argsort(by_length)
-        postings, impacts = _relative_impacts(codes, ranks[entries])
+        postings, impacts = _relative_impacts(codes, ranks[entries], terms, collection)
 
         ends = np.arange(len(terms) + 1) << 32 | len(by_length)
         places = np.searchsorted(postings, ends)
@@ -126,13 +140,17 @@ class BlockMaxIndex:
         return np.searchsorted(self.postings, self.postings[places] & ~_LOW | ranks)
 
 
-def _relative_impacts(terms: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _relative_impacts(
+    terms: np.ndarray, ranks: np.ndarray, vocabulary: np.ndarray, collection: Collection | None
+) -> tuple[np.ndarray, np.ndarray]:
     """The sorted postings, and the share of each in its entry's greatest possible BM25 score."""
     lengths = np.bincount(ranks)
     postings, frequency = np.unique(terms << 32 | ranks, return_counts=True)
     term, rank = postings >> 32, postings & _LOW
-    spread = np.bincount(term)[term]
-    rarity = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-    damping = K1 * (1 - B + B * lengths[rank] * len(lengths) / max(len(terms), 1))
+    if collection is None:
+        collection = Collection(len(lengths), len(terms), pd.Series(np.bincount(term), vocabulary))
+    spread = collection.spread.loc[vocabulary].to_numpy()[term]
+    rarity = np.log1p((collection.entries - spread + 0.5) / (spread + 0.5))
+    damping = K1 * (1 - B + B * lengths[rank] * collection.entries / max(collection.words, 1))
     impacts = rarity * frequency * (K1 + 1) / (frequency + damping)
     return postings, impacts / np.bincount(rank, impacts)[rank]

@@ -7,18 +7,18 @@ a part of their item to be retrieved. The corpus is scanned, never shuffled.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import distinct, offsets_of, ragged, scramble
-from doorstep.llm.bm25 import BlockMaxIndex
+from doorstep.llm.bm25 import BlockMaxIndex, Collection
 from doorstep.llm.corpus import one_per_id, readable, texts_of
 from doorstep.llm.steps import store, text_slices
 from doorstep.llm.words import Words
@@ -92,14 +92,52 @@ def _leaks(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     parts = [readable(part).alias(part) for part in ("question", "answer")]
     items = store(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
-    shards = math.ceil((size or 1) / MAX_INDEX_BYTES)
-
-    def scan(shard: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64(*items.columns), shards) == shard)
-        indexed = _IndexedItems.of(own.toArrow(), matching)
+    count = math.ceil((size or 1) / MAX_INDEX_BYTES)
+    number = F.pmod(F.xxhash64(*items.columns), count)
+    whole = F.concat_ws(" ", "question", "answer").alias("text")
+    shards = [items.where(number == at).select("item_id", "question", whole) for at in range(count)]
+    collections = _collections(items.select(whole), shards, matching) if count > 1 else [None]
+
+    def scan(shard: DataFrame, collection: Collection | None) -> DataFrame:
+        indexed = _IndexedItems.of(shard.toArrow(), matching, collection)
         return texts.mapInArrow(lambda rows: map(indexed.leaks, text_slices(rows)), _LEAK_SCHEMA)
 
-    return reduce(DataFrame.unionByName, (store(scan(shard)) for shard in range(shards)))
+    return reduce(DataFrame.unionByName, map(store, map(scan, shards, collections)))
+
+
+def _collections(
+    items: DataFrame, shards: list[DataFrame], matching: Matching
+) -> Iterator[Collection]:
+    """The counts over all items, for each shard with the spread of just its own words."""
+    counts = store(_word_counts(items, matching))
+    entries, words = counts.agg(F.sum("openings"), F.sum("uses")).first()
+    for shard in shards:
+        own = counts.join(_word_counts(shard, matching), "word", "left_semi").toArrow()
+        spread = pd.Series(own["spread"].to_numpy(), own["word"].to_numpy())
+        yield Collection(entries or 0, words or 0, spread)
+
+
+def _word_counts(items: DataFrame, matching: Matching) -> DataFrame:
+    """For each word, its uses, the entries that have it, and the entries that open with it."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_slices(batches):
+            words = Words.of_letters(piece["text"])
+            entry, _ = _entries(words.counts, matching.entry_words)
+            uses = pd.DataFrame({"word": words.hashes(), "entry": entry, "uses": 1})
+            uses = uses.assign(spread=~uses.duplicated(), openings=~uses["entry"].duplicated())
+            sums = uses.drop(columns="entry").groupby("word", as_index=False).sum()
+            yield pa.RecordBatch.from_pandas(sums.astype(np.int64), preserve_index=False)
+
+    partial = items.mapInArrow(count, "word bigint, uses bigint, spread bigint, openings bigint")
+    return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+
+
+def _entries(counts: np.ndarray, entry_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For items of so many words, the entry of each word and the item of each entry."""
+    entries = -(-counts // entry_words)
+    item, place = ragged(counts)
+    return offsets_of(entries)[item] + place * entries[item] // counts[item], ragged(entries)[0]
 
 
 @dataclass(frozen=True)
@@ -143,23 +181,23 @@ class _IndexedItems:
     matching: Matching
 
     @classmethod
-    def of(cls, items: pa.Table, matching: Matching) -> "_IndexedItems":
-        questions, answers = (
-            items[part].combine_chunks().cast(pa.string()) for part in ("question", "answer")
+    def of(
+        cls, items: pa.Table, matching: Matching, collection: Collection | None
+    ) -> "_IndexedItems":
+        questions, texts = (
+            items[part].combine_chunks().cast(pa.string()) for part in ("question", "text")
         )
-        words = Words.of_letters(pc.binary_join_element_wise(questions, answers, " "))
-        entries = -(-words.counts // matching.entry_words)
-        item, place = ragged(words.counts)
-        entry = offsets_of(entries)[item] + place * entries[item] // words.counts[item]
+        words = Words.of_letters(texts)
+        entry, item_of_entry = _entries(words.counts, matching.entry_words)
         hashes = words.hashes()
         return cls(
             ids=items["item_id"].to_pylist(),
             words=hashes,
             offsets=offsets_of(words.counts),
             asked=Words.of_letters(questions).counts,
-            item_of_entry=ragged(entries)[0],
-            index=BlockMaxIndex.build(entry, hashes),
-            excerpts=_Excerpts.of(hashes, item, matching.run_words),
+            item_of_entry=item_of_entry,
+            index=BlockMaxIndex.build(entry, hashes, collection),
+            excerpts=_Excerpts.of(hashes, words.owners(), matching.run_words),
             matching=matching,
         )
 

@@ -94,6 +94,16 @@ def test_a_long_excerpt_is_a_leak_wherever_the_answer_begins(spark):
     assert_same_rows(find_leaks(texts, as_completions(passages)), expected)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rows = [(n, prose(n, 20 + n), prose(100 + n, 10)) for n in range(6)]
+    items = small_table(spark, [*rows, (6, prose(6, 150), ""), (7, "", None)], ITEMS)
+    texts = documents(spark, *(question for _, question, _ in rows))
+    expected = rows_of(find_leaks(texts, items))
+    assert len(expected) == 6 and all(score < 1 for _, _, score, *_ in expected)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 250)
+    assert_same_rows(find_leaks(texts, items), expected)
+
+
 def test_odd_rows(spark):
     rows = [(None, prose(4), None)] * 2 + [(1, None, None), (1, "", ""), (2, "b", "wins")]
     items, texts = with_clashing_columns(small_table(spark, rows, ITEMS)), odd_documents(spark)
