@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.operators.sequences import Nearest, Sequences, Total, latest
+from doorstep.operators.skew import reduce_by_key
 from doorstep.schema import FIELD_NAMES, LISTING_SCHEMA
 
 CAPTURE_ORDER = ["scraped_at", "record_id"]
@@ -69,8 +70,9 @@ def nightly_changes(records: DataFrame) -> DataFrame:
     """
     night = ["id", "ingest_date"]
     known = records.where(F.isnotnull("id")).select(*night, *CAPTURE_ORDER, _listing())
+    states = reduce_by_key(known, ["id"], lambda rows: latest(rows, night, CAPTURE_ORDER))
     nights = Window.partitionBy("id").orderBy("ingest_date")
-    compared = latest(known, night, CAPTURE_ORDER).select(
+    compared = states.select(
         "ingest_date",
         (F.col("listing") == F.lag("listing").over(nights)).alias("same"),
         F.lead("ingest_date").over(nights).alias("next_seen"),

@@ -5,6 +5,7 @@ Aggregations cope with that by themselves, since they combine rows before the sh
 windows do not, and go through this module or ``sequences``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -49,6 +50,21 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> HotKeys | None:
     return HotKeys(key_hash.isin(*hot), pieces)
 
 
+def reduce_by_key(
+    records: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``combine(records)`` in tasks of bounded size, with the rows of a key left together.
+
+    ``combine`` merges rows that share their ``keys``, and can be applied to its own result. Left
+    to itself, it would first sort or hash all that a task reads, which for wide and well
+    compressed records is gigabytes. Here only the rows of hot keys are combined that early.
+    """
+    tasks = sizing.record_tasks(records.sparkSession, records.count())
+    if hot := find_hot_keys(records, keys):
+        records = records.where(~hot.condition).unionByName(combine(records.where(hot.condition)))
+    return combine(records.repartition(tasks, *keys))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one row per key, whose size has been measured."""

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 # The most rows that one task should have to sort or keep in memory.
 MAX_ROWS_PER_TASK = 2_000_000
 
+# The same for whole listing records, which take several hundred bytes each.
+RECORDS_PER_TASK = 400_000
+
 
 def cores(spark: SparkSession) -> int:
     """The number of tasks that can run at once."""
@@ -32,3 +35,8 @@ def task_count(rows: int, wanted: int, min_rows_per_task: int) -> int:
     """The ``wanted`` number of tasks; fewer if they would be tiny, and more if too large."""
     worthwhile = min(wanted, math.ceil(rows / min_rows_per_task))
     return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def record_tasks(spark: SparkSession, records: int) -> int:
+    """Enough tasks to occupy the cores, and to give none more than ``RECORDS_PER_TASK``."""
+    return max(cores(spark), math.ceil(records / RECORDS_PER_TASK))

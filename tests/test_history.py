@@ -1,10 +1,13 @@
 """Listings over time, and the statistics on their prices."""
 
+import re
+
 import pytest
 
+from doorstep import sizing
 from doorstep.operators import cleaning, history, identity, market
 from tests.builders import moment, night, record, records
-from tests.support import assert_same_rows, rows_of, values_by
+from tests.support import assert_same_rows, physical_plan, rows_of, values_by
 
 
 @pytest.fixture
@@ -116,3 +119,12 @@ def test_outliers_are_sought_only_in_markets_of_ten_rows(spark):
         (1, "Unknown", "low"),
         (2, "Unknown", "high"),
     ]
+
+
+def test_nightly_changes_sort_records_only_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "RECORDS_PER_TASK", 10)
+    captures = [record(day, id=number) for day in (0, 1) for number in range(100)]
+    changes = history.nightly_changes(records(spark, *captures))
+    reading = physical_plan(changes).rpartition("Exchange")[2]
+    assert re.match(r" hashpartitioning\(id#\w+, 20\)", reading) and "Sort" not in reading
+    assert_same_rows(changes, [(night(0), 100, 100, 0, 0, 0), (night(1), 100, 0, 0, 100, 100)])
