@@ -1,31 +1,41 @@
 """Building blocks for jobs whose intermediate results are as large as the corpus."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import run_starts
 from doorstep.operators.skew import Lookup, join_lookups
-from doorstep.scratch import materialize
+from doorstep.scratch import interim_tables, materialize
 from doorstep.session import session_setting
 
 SLICE_BYTES = 1 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Store = Callable[[DataFrame], DataFrame]
 
-def store(rows: DataFrame) -> DataFrame:
+
+def store(rows: DataFrame, write: Store = materialize) -> DataFrame:
     """Write ``rows`` to the shared folder and release the shuffle files that they came from.
 
     A job of many steps then needs the disk of its largest step, not that of all of them. A
     stored table is also a join side on which adaptive execution can split a hot key.
     """
     with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return materialize(rows)
+        return write(rows)
+
+
+@contextmanager
+def interim_store(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` whose tables give their disk back at the end of the block."""
+    with interim_tables(spark) as write:
+        yield lambda rows: store(rows, write)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

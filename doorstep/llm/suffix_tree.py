@@ -16,6 +16,8 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep import sizing
 from doorstep.llm.arrays import run_starts, scramble
 from doorstep.llm.corpus import one_per_id, texts_of
 from doorstep.llm.key_filter import KeyFilter
-from doorstep.llm.steps import store, text_slices
+from doorstep.llm.parcels import PARCEL_SCHEMA, RecordType, deliveries
+from doorstep.llm.steps import Store, interim_store, store, text_slices
 from doorstep.llm.words import Words
 
 ROOT = 0
@@ -37,8 +41,18 @@ WEIGHTS = (0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99)
 # They answer most lookups, and leave no hot key for the join that answers the others.
 COMMON_SHARE = 1e-6
 
+# Counts and lookups are shuffled to one bucket of keys for this many bytes of text.
+TEXT_BYTES_PER_BUCKET = 4 << 20
+
 _TERMS = ("n_known", "base_score", "score")
-_SCORE_COLUMNS = "n_tokens: bigint, n_known: bigint, base_score: double, score: double"
+_SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
+_TERM_FIELDS = list(zip(_TERMS, ("<i8", "<f8", "<f8")))
+_FOLLOWER = RecordType(0, [("state", "<i8"), ("token", "<i8"), ("count", "<i8")])
+# In the order of their kinds, a bucket's terms come before its lookups.
+_TERM = RecordType(1, [("key", "<i8"), *_TERM_FIELDS])
+_LOOKUP = RecordType(2, [("key", "<i8"), ("doc_id", "<i8")])
+_SETTLED = RecordType(3, [("doc_id", "<i8"), ("n_tokens", "<i8"), *_TERM_FIELDS])
 
 
 @dataclass(frozen=True)
@@ -81,31 +95,8 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTr
     They are told apart by 64-bit hashes. Odd rows are taken as by ``score_documents``. Without
     any document, the only token is the unknown one, and it has probability 1.
     """
-    texts = one_per_id(texts_of(documents)).select("text")
-    counted = _count_followers(texts, 0, min_count=1)
-    total, vocabulary = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    level = counted.withColumn("probability", (F.col("count") + 1) / (total + vocabulary + 1))
-    entries = counted.selectExpr("token AS key", "0 AS depth", "count", "log10(count + 1) AS boost")
-    states = entries.limit(0).selectExpr("key", "depth", "count AS visits", "0D AS weight")
-    depth = 0
-    while depth < growth.max_depth:
-        contexts = _longer_contexts(level, depth, growth.min_count)
-        if contexts.isEmpty():
-            break
-        depth += 1
-        # A token can only repeat after a context if it does so after that context's parent.
-        repeated = counted.where("count > 1").selectExpr("state ^ token")
-        filters = KeyFilter.of(contexts.select("state")), KeyFilter.of(repeated)
-        counted = _count_followers(texts, depth, min_count=2, filters=filters)
-        followers = _followers(counted, contexts, level)
-        tested = _test_contexts(followers, contexts, growth.min_divergence)
-        tested = tested.withColumn("depth", F.lit(depth))
-        level = _smooth(followers, tested)
-        entries = entries.unionByName(level.where("weight > 0").select(entries.columns))
-        states = states.unionByName(tested.where("weight > 0").select(states.columns))
-    states = states.withColumn("escape", F.log10(1 - F.col("weight")))
-    return SuffixTree(total, vocabulary, depth, store(states), store(entries))
+    with interim_store(documents.sparkSession) as keep:
+        return _grow(one_per_id(texts_of(documents)).select("text"), growth, keep)
 
 
 def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -118,8 +109,9 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     taken as by ``one_per_id``, other columns are ignored, and an empty table gives an empty result.
     """
     texts = one_per_id(texts_of(documents))
+    buckets = _bucket_count(texts, tree.entries.count())
     # With a pass for each depth, the lookups of only one are on disk at a time.
-    parts = (store(_score_depth(texts, tree, depth)) for depth in range(tree.depth + 1))
+    parts = (store(_score_depth(texts, tree, depth, buckets)) for depth in range(tree.depth + 1))
     at_root = F.max("n_tokens") * tree.root_escape
     return (
         reduce(DataFrame.unionByName, parts)
@@ -133,6 +125,42 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
+def _grow(texts: DataFrame, growth: Growth, keep: Store) -> SuffixTree:
+    """The tree in tables of its own, which need none of those that are passed to ``keep``."""
+    buckets = _bucket_count(texts)
+    counted = keep(_count_followers(texts, 0, buckets, min_count=1))
+    total, vocabulary = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+    level = counted.withColumn("probability", (F.col("count") + 1) / (total + vocabulary + 1))
+    entries = counted.selectExpr("token AS key", "0 AS depth", "count", "log10(count + 1) AS boost")
+    states = entries.limit(0).selectExpr("key", "depth", "count AS visits", "0D AS weight")
+    depth = 0
+    while depth < growth.max_depth:
+        contexts = keep(_longer_contexts(level, depth, growth.min_count))
+        if contexts.isEmpty():
+            break
+        depth += 1
+        # A token can only repeat after a context if it does so after that context's parent.
+        repeated = counted.where("count > 1").selectExpr("state ^ token")
+        filters = KeyFilter.of(contexts.select("state")), KeyFilter.of(repeated)
+        counted = keep(_count_followers(texts, depth, buckets, min_count=2, filters=filters))
+        followers = keep(_followers(counted, keep(_with_mass(contexts, counted)), level))
+        tested = keep(_test_contexts(followers, contexts, growth.min_divergence))
+        tested = tested.withColumn("depth", F.lit(depth))
+        level = _smooth(followers, tested)
+        entries = entries.unionByName(level.where("weight > 0").select(entries.columns))
+        states = states.unionByName(tested.where("weight > 0").select(states.columns))
+    states = states.withColumn("escape", F.log10(1 - F.col("weight")))
+    return SuffixTree(total, vocabulary, depth, store(states), store(entries))
+
+
+def _bucket_count(texts: DataFrame, terms: int = 0) -> int:
+    """Enough buckets that a task can hold one's share of the texts' tokens, and of the terms."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 1)).first()[0] or 0
+    wanted = math.ceil(terms / sizing.MAX_ROWS_PER_TASK), math.ceil(size / TEXT_BYTES_PER_BUCKET)
+    return max(4 * sizing.cores(texts.sparkSession), *wanted)
+
+
 def _longer_contexts(level: DataFrame, depth: int, min_count: int) -> DataFrame:
     """The states to test next: each frequent pair of a state and a follower, as one context.
 
@@ -151,16 +179,19 @@ def _longer_contexts(level: DataFrame, depth: int, min_count: int) -> DataFrame:
         frequent = frequent.where(F.col("token") != END)
     pairs = frequent.selectExpr("state ^ token", "parent ^ token" if depth else "token", "count")
     schema = "key bigint, state bigint, parent bigint, visits bigint"
-    return store(pairs.toDF("key", "shorter", "visits").mapInArrow(extend, schema))
+    return pairs.toDF("key", "shorter", "visits").mapInArrow(extend, schema)
 
 
-def _followers(counted: DataFrame, contexts: DataFrame, parents: DataFrame) -> DataFrame:
-    """The tokens that follow each context more than once, with their parent's probability."""
+def _with_mass(contexts: DataFrame, counted: DataFrame) -> DataFrame:
     masses = counted.groupBy("state").agg(F.sum(F.col("count") - 1).alias("mass"))
-    states = store(masses.join(contexts.drop("key"), "state"))
+    return masses.join(contexts.drop("key"), "state")
+
+
+def _followers(counted: DataFrame, states: DataFrame, parents: DataFrame) -> DataFrame:
+    """The tokens that follow each context more than once, with their parent's probability."""
     inherited = parents.selectExpr("state AS parent", "token", "probability AS inherited")
     followers = counted.join(states, "state").join(inherited.hint("merge"), ["parent", "token"])
-    return store(followers.drop("parent"))
+    return followers.drop("parent")
 
 
 def _test_contexts(followers: DataFrame, contexts: DataFrame, min_divergence: float) -> DataFrame:
@@ -182,7 +213,7 @@ def _test_contexts(followers: DataFrame, contexts: DataFrame, min_divergence: fl
     place = F.array_position("divergences", largest).cast("int")
     best = F.element_at(F.array(*map(F.lit, WEIGHTS)), place)
     weight = F.when(largest >= min_divergence, best).otherwise(0.0)
-    return store(tested.select("state", weight.alias("weight")).join(contexts, "state"))
+    return tested.select("state", weight.alias("weight")).join(contexts, "state")
 
 
 def _smooth(followers: DataFrame, tested: DataFrame) -> DataFrame:
@@ -198,7 +229,11 @@ def _smooth(followers: DataFrame, tested: DataFrame) -> DataFrame:
 
 
 def _count_followers(
-    texts: DataFrame, depth: int, min_count: int, filters: tuple[KeyFilter, KeyFilter] | None = None
+    texts: DataFrame,
+    depth: int,
+    buckets: int,
+    min_count: int,
+    filters: tuple[KeyFilter, KeyFilter] | None = None,
 ) -> DataFrame:
     """How often each ``token`` follows each ``state`` of that depth, over all texts.
 
@@ -212,15 +247,25 @@ def _count_followers(
             if filters:
                 wanted = filters[0].may_hold(contexts) & filters[1].may_hold(shorter[-1] ^ tokens)
                 contexts, tokens = contexts[wanted], tokens[wanted]
-            keys = contexts ^ tokens
-            order = np.argsort(keys)
-            starts = run_starts(keys[order])
-            first, times = order[starts], np.diff(starts, append=len(keys))
-            yield pa.record_batch({"state": contexts[first], "token": tokens[first], "n": times})
+            states, followers, times = _tally(contexts, tokens, np.ones_like(tokens))
+            yield _FOLLOWER.pack(states ^ followers, buckets, states, followers, times)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        states, tokens, times = _tally(*_FOLLOWER.unpack(bucket).values())
+        kept = times >= min_count
+        return pa.table({"state": states[kept], "token": tokens[kept], "count": times[kept]})
+
+    partial = texts.mapInArrow(count, PARCEL_SCHEMA).groupBy("bucket")
+    return partial.applyInArrow(add_up, "state bigint, token bigint, count bigint")
 
-    partial = texts.mapInArrow(count, "state bigint, token bigint, n bigint")
-    counts = partial.groupBy("state", "token").agg(F.sum("n").alias("count"))
-    return store(counts.where(F.col("count") >= min_count))
+
+def _tally(states: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair of a state and a token once, with the sum of its ``times``."""
+    keys = states ^ tokens
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    first = order[starts]
+    return states[first], tokens[first], np.add.reduceat(times[order], starts)
 
 
 def _terms(tree: SuffixTree, depth: int) -> DataFrame:
@@ -237,7 +282,7 @@ def _terms(tree: SuffixTree, depth: int) -> DataFrame:
     return boosts.union(escapes).toDF("key", "count", *_TERMS)
 
 
-def _score_depth(texts: DataFrame, tree: SuffixTree, depth: int) -> DataFrame:
+def _score_depth(texts: DataFrame, tree: SuffixTree, depth: int, buckets: int) -> DataFrame:
     """Each document's ``n_tokens``, and its sums over the terms of one depth."""
     terms, is_common = _terms(tree, depth), F.col("count") >= COMMON_SHARE * tree.train_tokens
     summed = terms.where(is_common).groupBy("key").sum(*_TERMS).toDF("key", *_TERMS)
@@ -246,22 +291,26 @@ def _score_depth(texts: DataFrame, tree: SuffixTree, depth: int) -> DataFrame:
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
-            yield from _score_common(piece, depth, common, rare_keys)
+            yield from _score_common(piece, depth, common, rare_keys, buckets)
+
+    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, *values = (column.to_numpy() for column in batch.columns)
+            yield _TERM.pack(keys, buckets, keys, *values)
 
-    lookups = texts.mapInArrow(
-        look_up, f"doc_id bigint, wanted bigint, settled struct<{_SCORE_COLUMNS}>"
-    )
-    answered = lookups.join(rare.hint("merge"), F.expr("wanted = key AND settled IS NULL"), "left")
-    sums = (F.sum(F.coalesce(f"settled.{name}", name)).alias(name) for name in _TERMS)
     return (
-        answered.where("settled IS NOT NULL OR key IS NOT NULL")
+        texts.mapInArrow(look_up, PARCEL_SCHEMA)
+        .union(rare.select("key", *_TERMS).mapInArrow(offer, PARCEL_SCHEMA))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "kind")
+        .mapInArrow(_score_rare, _SCORE_SCHEMA)
         .groupBy("doc_id")
-        .agg(F.sum("settled.n_tokens").alias("n_tokens"), *sums)
+        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_TERMS)))
     )
 
 
 def _score_common(
-    documents: pa.RecordBatch, depth: int, common: pd.DataFrame, rare_keys: KeyFilter
+    documents: pa.RecordBatch, depth: int, common: pd.DataFrame, rare_keys: KeyFilter, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Yield the lookups that may find a rare term, then each document's sums of common ones."""
     ids = documents["doc_id"].to_numpy()
@@ -269,18 +318,42 @@ def _score_common(
     owners = np.repeat(np.arange(len(ids)), counts)
     *_, contexts = _contexts(tokens, depth)
     keys = contexts ^ tokens
-    term = common.index.get_indexer(keys)
-    hit = term >= 0
-
+    hit, sums = _sum_terms(common, keys, owners, len(ids))
     asked = np.flatnonzero(~hit & rare_keys.may_hold(keys))
+    yield _LOOKUP.pack(keys[asked], buckets, keys[asked], ids[owners[asked]])
+    yield _SETTLED.pack(ids, buckets, ids, counts, *sums)
+
+
+def _score_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each bucket's lookups from its terms, and pass the settled sums on.
+
+    Only the terms are held. The lookups stream past, however often a key is asked for.
+    """
+    for _, bucket in groupby(deliveries(batches), itemgetter(0)):
+        terms = None
+        for _, kind, parcels in bucket:
+            if kind == _TERM.kind:
+                offered = pd.DataFrame(_TERM.unpack(parcels)).set_index("key")
+                terms = pd.concat([terms, offered]).groupby("key", sort=False).sum()
+            elif kind == _SETTLED.kind:
+                yield pa.record_batch(_SETTLED.unpack(parcels))
+            elif terms is not None:
+                keys, doc_ids = _LOOKUP.unpack(parcels).values()
+                owners, ids = pd.factorize(doc_ids)
+                _, sums = _sum_terms(terms, keys, owners, len(ids))
+                columns = {"doc_id": ids, "n_tokens": np.zeros_like(ids)}
+                yield pa.record_batch(columns | dict(zip(_TERMS, sums)))
+
+
+def _sum_terms(
+    terms: pd.DataFrame, keys: np.ndarray, owners: np.ndarray, size: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which keys have a term, and what those add up to for each of ``size`` owners."""
+    term = terms.index.get_indexer(keys)
+    hit = term >= 0
     term, owner = term[hit], owners[hit]
-    columns = (common[name].to_numpy() for name in _TERMS)
-    sums = [np.bincount(owner, values[term], len(ids)).astype(values.dtype) for values in columns]
-    settled = pa.StructArray.from_arrays([counts, *sums], ["n_tokens", *_TERMS])
-    doc_ids, unsettled = ids[owners[asked]], pa.nulls(len(asked), settled.type)
-    yield pa.record_batch({"doc_id": doc_ids, "wanted": keys[asked], "settled": unsettled})
-    # These rows want nothing; their key only spreads them evenly over the join.
-    yield pa.record_batch({"doc_id": ids, "wanted": ids, "settled": settled})
+    columns = (terms[name].to_numpy() for name in _TERMS)
+    return hit, [np.bincount(owner, values[term], size).astype(values.dtype) for values in columns]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

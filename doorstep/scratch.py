@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -75,6 +77,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return replace_table(rows, new_folder(rows.sparkSession, "step"))
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` that writes to a new folder, which is removed at the end of the block."""
+    folder = new_folder(spark, "interim")
+    try:
+        yield lambda rows: replace_table(rows, f"{folder}/step-{uuid.uuid4().hex}")
+    finally:
+        system, own = filesystem.locate(spark, folder)
+        system.delete(own, True)
+
+
 def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and take the named aggregates over them in the same pass."""
     observation = Observation()

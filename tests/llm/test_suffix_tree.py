@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from doorstep import scratch
 from doorstep.llm import key_filter, suffix_tree
 from doorstep.llm.suffix_tree import WEIGHTS, Growth, fit_suffix_tree, score_documents
+from doorstep.session import session_setting
 from tests.llm.builders import by_id, documents, odd_documents
 from tests.support import assert_same_rows
 
@@ -137,3 +139,18 @@ def test_rare_contexts_are_retained_however_large_the_corpus(spark, cells, monke
     texts = phrases + HELD_OUT
     expected = [(doc_id, *plain.row(text)) for doc_id, text in enumerate(texts)]
     assert_same_rows(score_documents(documents(spark, *texts), tree), expected)
+
+
+def test_a_fit_leaves_nothing_on_disk_but_the_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    tree = fit_suffix_tree(documents(spark, *TRAINING), Growth(max_depth=1))
+    needed = tree.states.inputFiles() + tree.entries.inputFiles()
+    left = {file.name for file in tmp_path.rglob("*.parquet")}
+    assert left == {file.rpartition("/")[2] for file in needed}
+
+
+def test_a_bucket_may_span_many_batches(spark, tree, plain, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 2)
+    expected = [(doc_id, *plain.row(text)) for doc_id, text in enumerate(HELD_OUT)]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert_same_rows(score_documents(documents(spark, *HELD_OUT), tree), expected)
