@@ -8,9 +8,10 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep import sizing
 from doorstep.operators import cleaning
 from doorstep.pricing.features import feature_means
 from doorstep.pricing.model import Boosting, PriceModel, TrainingSet, absolute_error
@@ -19,6 +20,7 @@ from doorstep.sources.stores import small_table
 
 BACKTEST_WEEKS = (3, 2, 1)
 
+_MAX_FITS_AT_ONCE = 12
 _SCORE_SCHEMA = (
     "train_rows bigint, test_rows bigint, baseline_mae double, rounds int, model_mae double"
 )
@@ -39,7 +41,7 @@ def cross_validate(clean: DataFrame, folds: int = 5, settings: Boosting = Boosti
     spark = clean.sparkSession
     fold = F.coalesce(F.pmod("id", folds), F.lit(0))
     scores = _side_by_side(
-        spark,
+        clean,
         lambda held: _trial(clean.where(fold != held), clean.where(fold == held), settings),
         range(folds),
     )
@@ -60,7 +62,7 @@ def backtest(
         following = (date > cutoff) & (date <= cutoff + horizon)
         return _trial(clean.where(date <= cutoff), clean.where(following), settings)
 
-    rows = [(day, *score) for day, score in zip(cutoffs, _side_by_side(spark, replay, cutoffs))]
+    rows = [(day, *score) for day, score in zip(cutoffs, _side_by_side(clean, replay, cutoffs))]
     return small_table(spark, rows, f"cutoff date, {_SCORE_SCHEMA}")
 
 
@@ -89,7 +91,7 @@ def tune(
         model = training.fit(replace(settings, depth=point[0], learning_rate=point[1]))
         return model, _score(model, training.size, validation)
 
-    models, scores = zip(*_side_by_side(spark, attempt, grid))
+    models, scores = zip(*_side_by_side(train, attempt, grid))
     best = min(range(len(grid)), key=lambda at: scores[at].model_mae or 0)
     report = small_table(
         spark,
@@ -121,8 +123,14 @@ def _score(model: PriceModel, train_rows: int, test: DataFrame) -> Score:
     return Score(train_rows, test_rows, baseline_mae, model.settings.rounds, model_mae)
 
 
-def _side_by_side(spark: SparkSession, work: Callable, cases: Iterable) -> list:
-    """Submit independent fits together: each is a long chain of short jobs with idle gaps."""
-    with ThreadPoolExecutor() as pool:
+def _side_by_side(listings: DataFrame, work: Callable, cases: Iterable) -> list:
+    """Submit independent fits together: each is a long chain of short jobs with idle gaps.
+
+    Each also caches its own copy of the ``listings`` and reads it for every tree level, so only
+    as many run at once as the cluster can keep in memory.
+    """
+    spark = listings.sparkSession
+    room = sizing.cores(spark) * sizing.MAX_ROWS_PER_TASK // max(1, listings.count())
+    with ThreadPoolExecutor(max(1, min(room, _MAX_FITS_AT_ONCE))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), case) for case in cases]
         return [fit.result() for fit in running]
