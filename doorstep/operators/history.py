@@ -94,6 +94,10 @@ def as_states(records: DataFrame) -> DataFrame:
 
 def merge_states(states: DataFrame) -> DataFrame:
     """The latest state of every listing, from states that have no record in common."""
+    return reduce_by_key(states, ["id"], _latest_states)
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
     merged = states.groupBy("id").agg(
         F.max(F.struct(*CAPTURE_ORDER, *FIELD_NAMES)).alias("last"),
         F.min("first_seen").alias("first_seen"),
