@@ -1,12 +1,20 @@
 """A Bloom filter that spares a join most of the rows that would find no partner."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from doorstep import sizing
+from doorstep.llm.steps import releasing_shuffles
 
 MAX_CELLS = 1 << 20
+STRIPE_CELLS = 1 << 14
+
+_STRIPE_SCHEMA = "stripe bigint, cells binary"
 
 
 @dataclass(frozen=True)
@@ -19,15 +27,32 @@ class KeyFilter:
     def of(cls, hashes: DataFrame) -> "KeyFilter":
         """Take in a table whose only column holds 64-bit hashes."""
         size = min(MAX_CELLS, 1 << (hashes.count() // 4).bit_length())
-        marks = hashes.toDF("key").selectExpr(
-            f"shiftright(key, 12) & {size - 1} AS cell",
-            "shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63)) AS bits",
-        )
-        filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-        cells = np.zeros(size, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells)
+
+        def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = np.zeros(size, np.int64)
+            for batch in batches:
+                np.bitwise_or.at(cells, *_marks(batch[0].to_numpy(), size))
+            stripes = [stripe.tobytes() for stripe in cells.reshape(-1, min(size, STRIPE_CELLS))]
+            yield pa.record_batch({"stripe": np.arange(len(stripes)), "cells": stripes})
+
+        # Each core fills a whole filter with its share of the keys. These are merged in stripes.
+        spark = hashes.sparkSession
+        partial = hashes.coalesce(sizing.cores(spark)).mapInArrow(mark, _STRIPE_SCHEMA)
+        with releasing_shuffles(spark):
+            merged = partial.groupBy("stripe").applyInArrow(_merge, _STRIPE_SCHEMA).collect()
+        return cls(np.frombuffer(b"".join(cells for _, cells in sorted(merged)), np.int64))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63)
-        return self.cells[keys >> 12 & len(self.cells) - 1] & bits == bits
+        cell, bits = _marks(keys, len(self.cells))
+        return self.cells[cell] & bits == bits
+
+
+def _marks(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's cell, and its bits in that cell."""
+    return keys >> 12 & size - 1, 1 << (keys & 63) | 1 << (keys >> 6 & 63)
+
+
+def _merge(copies: pa.Table) -> pa.Table:
+    cells = (np.frombuffer(copy.as_buffer(), np.int64) for copy in copies["cells"])
+    merged = reduce(np.bitwise_or, cells).tobytes()
+    return pa.table({"stripe": copies["stripe"][:1], "cells": [merged]})

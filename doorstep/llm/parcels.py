@@ -9,10 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from doorstep.llm.arrays import run_starts, scramble
+from doorstep.llm.arrays import offsets_of, run_starts, scramble
 
-PARCEL_SCHEMA = "bucket bigint, kind tinyint, parcel binary"
+PARCEL_SCHEMA = "bucket int, kind tinyint, parcel binary"
+
+# A task holds its records back until they fill parcels of this size, or all the room it has.
+PARCEL_BYTES = 128 << 10
+MAX_HELD_BYTES = 32 << 20
+
+# Parcels are unpacked about this many bytes at a time.
+DELIVERY_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -28,13 +36,12 @@ class RecordType:
         order = np.argsort(homes, kind="stable")
         records = np.rec.fromarrays([column[order] for column in columns], self.fields)
         starts = run_starts(homes[order])
-        offsets = pa.array(np.append(starts, len(order)) * records.itemsize, pa.int32())
-        buffers = [None, offsets.buffers()[1], pa.py_buffer(records.view(np.uint8))]
+        offsets = np.append(starts, len(order)) * records.itemsize
         return pa.record_batch(
             {
-                "bucket": homes[order[starts]].astype(np.int64),
+                "bucket": homes[order[starts]].astype(np.int32),
                 "kind": np.full(len(starts), self.kind, np.int8),
-                "parcel": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+                "parcel": _cut(pa.py_buffer(records.view(np.uint8)), offsets),
             }
         )
 
@@ -44,10 +51,53 @@ class RecordType:
         return {name: records[name].copy() for name, _ in self.fields}
 
 
+def consolidated(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Join the parcels that go to the same bucket, so that their number follows their bytes.
+
+    Sent on at once, every small piece of the input would make a row for every bucket, and both
+    pieces and buckets grow with the input.
+    """
+    enough = min(buckets * PARCEL_BYTES, MAX_HELD_BYTES)
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= enough:
+            yield _joined(held)
+            held, size = [], 0
+    if held:
+        yield _joined(held)
+
+
 def deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
     """Cut sorted batches into runs of one bucket and kind. A large bucket comes in several."""
     for batch in batches:
         buckets, kinds = batch["bucket"].to_numpy(), batch["kind"].to_numpy()
-        starts = run_starts(buckets << 8 | kinds)
+        loads = _offsets(batch)[:-1] // DELIVERY_BYTES
+        starts = np.union1d(_address_starts(batch), run_starts(loads))
         for start, length in zip(starts, np.diff(starts, append=len(batch))):
             yield buckets[start], kinds[start], batch.slice(start, length)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One parcel for each bucket and kind."""
+    parcels = pa.concat_batches(batches).sort_by([("bucket", "ascending"), ("kind", "ascending")])
+    starts = _address_starts(parcels)
+    offsets = _offsets(parcels)[np.append(starts, len(parcels))]
+    joined = _cut(parcels["parcel"].buffers()[2], offsets)
+    return parcels.select(["bucket", "kind"]).take(starts).append_column("parcel", joined)
+
+
+def _address_starts(parcels: pa.RecordBatch) -> np.ndarray:
+    """Where each run of one bucket and kind begins."""
+    return np.union1d(*(run_starts(parcels[name].to_numpy()) for name in ("bucket", "kind")))
+
+
+def _offsets(parcels: pa.RecordBatch) -> np.ndarray:
+    return offsets_of(pc.binary_length(parcels["parcel"]).to_numpy())
+
+
+def _cut(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """The bytes between each offset and the next, without copying them."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], data]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

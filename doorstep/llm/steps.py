@@ -1,7 +1,7 @@
 """Building blocks for jobs whose intermediate results are as large as the corpus."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,15 @@ def store(rows: DataFrame, write: Store = materialize) -> DataFrame:
     A job of many steps then needs the disk of its largest step, not that of all of them. A
     stored table is also a join side on which adaptive execution can split a hot key.
     """
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with releasing_shuffles(rows.sparkSession):
         return write(rows)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which every query gives back the disk of its shuffles as soon as it ends."""
+    return session_setting(spark, _RELEASE_SHUFFLES, "true")
+
+
 @contextmanager
 def interim_store(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` whose tables give their disk back at the end of the block."""

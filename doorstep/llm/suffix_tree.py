@@ -13,7 +13,7 @@ their followers all grow with the corpus, and stay in tables.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -29,9 +29,10 @@ from doorstep import sizing
 from doorstep.llm.arrays import run_starts, scramble
 from doorstep.llm.corpus import one_per_id, texts_of
 from doorstep.llm.key_filter import KeyFilter
-from doorstep.llm.parcels import PARCEL_SCHEMA, RecordType, deliveries
+from doorstep.llm.parcels import PARCEL_SCHEMA, RecordType, consolidated, deliveries
 from doorstep.llm.steps import Store, interim_store, store, text_slices
 from doorstep.llm.words import Words
+from doorstep.session import session_setting
 
 ROOT = 0
 END = 1
@@ -41,8 +42,12 @@ WEIGHTS = (0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99)
 # They answer most lookups, and leave no hot key for the join that answers the others.
 COMMON_SHARE = 1e-6
 
-# Counts and lookups are shuffled to one bucket of keys for this many bytes of text.
+# Counts are shuffled to one bucket of keys for this many bytes of text. Lookups are not held by
+# the task that answers them, so their buckets can be larger.
 TEXT_BYTES_PER_BUCKET = 4 << 20
+TEXT_BYTES_PER_LOOKUP_BUCKET = 8 << 20
+
+_BUCKETS_PER_TASK = 4
 
 _TERMS = ("n_known", "base_score", "score")
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -53,6 +58,11 @@ _FOLLOWER = RecordType(0, [("state", "<i8"), ("token", "<i8"), ("count", "<i8")]
 _TERM = RecordType(1, [("key", "<i8"), *_TERM_FIELDS])
 _LOOKUP = RecordType(2, [("key", "<i8"), ("doc_id", "<i8")])
 _SETTLED = RecordType(3, [("doc_id", "<i8"), ("n_tokens", "<i8"), *_TERM_FIELDS])
+# What one bucket of keys adds to one of a document's sums.
+_ADDENDS = {
+    name: RecordType(kind, [("doc_id", "<i8"), (name, code)])
+    for kind, (name, code) in enumerate(_SETTLED.fields[1:])
+}
 
 
 @dataclass(frozen=True)
@@ -95,7 +105,14 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTr
     They are told apart by 64-bit hashes. Odd rows are taken as by ``score_documents``. Without
     any document, the only token is the unknown one, and it has probability 1.
     """
-    with interim_store(documents.sparkSession) as keep:
+    spark = documents.sparkSession
+    with (
+        # A join needs no sorting where Spark finds all partitions of one side this small.
+        session_setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"),
+        # Hashes and probabilities repeat too rarely to be worth a dictionary.
+        session_setting(spark, "parquet.enable.dictionary", "false"),
+        interim_store(spark) as keep,
+    ):
         return _grow(one_per_id(texts_of(documents)).select("text"), growth, keep)
 
 
@@ -109,9 +126,11 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     taken as by ``one_per_id``, other columns are ignored, and an empty table gives an empty result.
     """
     texts = one_per_id(texts_of(documents))
-    buckets = _bucket_count(texts, tree.entries.count())
-    # With a pass for each depth, the lookups of only one are on disk at a time.
-    parts = (store(_score_depth(texts, tree, depth, buckets)) for depth in range(tree.depth + 1))
+    buckets = _bucket_count(texts, TEXT_BYTES_PER_LOOKUP_BUCKET, tree.entries.count())
+    # With a pass for each depth, the lookups of only one are on disk at a time. The root, whose
+    # terms are mostly common, needs no pass of its own.
+    passes = [{0, tree.depth}, *({depth} for depth in range(1, tree.depth))]
+    parts = (store(_score_depths(texts, tree, depths, buckets)) for depths in passes)
     at_root = F.max("n_tokens") * tree.root_escape
     return (
         reduce(DataFrame.unionByName, parts)
@@ -127,7 +146,7 @@ def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
 def _grow(texts: DataFrame, growth: Growth, keep: Store) -> SuffixTree:
     """The tree in tables of its own, which need none of those that are passed to ``keep``."""
-    buckets = _bucket_count(texts)
+    buckets = _bucket_count(texts, TEXT_BYTES_PER_BUCKET)
     counted = keep(_count_followers(texts, 0, buckets, min_count=1))
     total, vocabulary = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -154,11 +173,11 @@ def _grow(texts: DataFrame, growth: Growth, keep: Store) -> SuffixTree:
     return SuffixTree(total, vocabulary, depth, store(states), store(entries))
 
 
-def _bucket_count(texts: DataFrame, terms: int = 0) -> int:
+def _bucket_count(texts: DataFrame, text_bytes: int, terms: int = 0) -> int:
     """Enough buckets that a task can hold one's share of the texts' tokens, and of the terms."""
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 1)).first()[0] or 0
-    wanted = math.ceil(terms / sizing.MAX_ROWS_PER_TASK), math.ceil(size / TEXT_BYTES_PER_BUCKET)
-    return max(4 * sizing.cores(texts.sparkSession), *wanted)
+    wanted = math.ceil(terms / sizing.MAX_ROWS_PER_TASK), math.ceil(size / text_bytes)
+    return max(_BUCKETS_PER_TASK * sizing.cores(texts.sparkSession), *wanted)
 
 
 def _longer_contexts(level: DataFrame, depth: int, min_count: int) -> DataFrame:
@@ -245,7 +264,8 @@ def _count_followers(
             tokens, _ = _tokens(piece["text"])
             *shorter, contexts = _contexts(tokens, depth)
             if filters:
-                wanted = filters[0].may_hold(contexts) & filters[1].may_hold(shorter[-1] ^ tokens)
+                wanted = np.flatnonzero(filters[0].may_hold(contexts))
+                wanted = wanted[filters[1].may_hold(shorter[-1][wanted] ^ tokens[wanted])]
                 contexts, tokens = contexts[wanted], tokens[wanted]
             states, followers, times = _tally(contexts, tokens, np.ones_like(tokens))
             yield _FOLLOWER.pack(states ^ followers, buckets, states, followers, times)
@@ -255,10 +275,20 @@ def _count_followers(
         kept = times >= min_count
         return pa.table({"state": states[kept], "token": tokens[kept], "count": times[kept]})
 
-    partial = texts.mapInArrow(count, PARCEL_SCHEMA).groupBy("bucket")
+    partial = _dealt(_parcels(texts, count, buckets), buckets).groupBy("bucket")
     return partial.applyInArrow(add_up, "state bigint, token bigint, count bigint")
 
 
+def _parcels(rows: DataFrame, pack: Callable, buckets: int) -> DataFrame:
+    """What ``pack`` makes of the batches of each task, in full parcels."""
+    return rows.mapInArrow(lambda batches: consolidated(pack(batches), buckets), PARCEL_SCHEMA)
+
+
+def _dealt(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Deal the buckets out in turn. By their hashes, some tasks would get many and some none."""
+    return parcels.repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket")
+
+
 def _tally(states: np.ndarray, tokens: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each pair of a state and a token once, with the sum of its ``times``."""
     keys = states ^ tokens
@@ -282,67 +312,106 @@ def _terms(tree: SuffixTree, depth: int) -> DataFrame:
     return boosts.union(escapes).toDF("key", "count", *_TERMS)
 
 
-def _score_depth(texts: DataFrame, tree: SuffixTree, depth: int, buckets: int) -> DataFrame:
-    """Each document's ``n_tokens``, and its sums over the terms of one depth."""
-    terms, is_common = _terms(tree, depth), F.col("count") >= COMMON_SHARE * tree.train_tokens
-    summed = terms.where(is_common).groupBy("key").sum(*_TERMS).toDF("key", *_TERMS)
-    common, rare = summed.toArrow().to_pandas().set_index("key"), terms.where(~is_common)
-    rare_keys = KeyFilter.of(rare.select("key"))
+def _score_depths(texts: DataFrame, tree: SuffixTree, depths: set[int], buckets: int) -> DataFrame:
+    """Each document's ``n_tokens``, and its sums over the terms of some depths."""
+    terms = {depth: _terms(tree, depth) for depth in depths}
+    is_common = F.col("count") >= COMMON_SHARE * tree.train_tokens
+    at_hand = {
+        depth: (_by_key(rows.where(is_common)), KeyFilter.of(rows.where(~is_common).select("key")))
+        for depth, rows in terms.items()
+    }
+    rare = reduce(DataFrame.union, terms.values()).where(~is_common).select("key", *_TERMS)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
-            yield from _score_common(piece, depth, common, rare_keys, buckets)
+            yield from _score_common(piece, at_hand, buckets)
 
     def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, *values = (column.to_numpy() for column in batch.columns)
             yield _TERM.pack(keys, buckets, keys, *values)
 
-    return (
-        texts.mapInArrow(look_up, PARCEL_SCHEMA)
-        .union(rare.select("key", *_TERMS).mapInArrow(offer, PARCEL_SCHEMA))
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "kind")
-        .mapInArrow(_score_rare, _SCORE_SCHEMA)
-        .groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_TERMS)))
-    )
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in _score_rare(batches):
+            ids = sums.pop("doc_id")
+            for name, values in sums.items():
+                adding = np.flatnonzero(values)
+                yield _ADDENDS[name].pack(ids[adding], buckets, ids[adding], values[adding])
+
+    offers = _parcels(rare.coalesce(buckets // _BUCKETS_PER_TASK), offer, buckets)
+    met = _dealt(_parcels(texts, look_up, buckets).union(offers), buckets)
+    addends = _parcels(met.sortWithinPartitions("bucket", "kind"), answer, buckets)
+    return _dealt(addends, buckets).groupBy("bucket").applyInArrow(_sum_addends, _SCORE_SCHEMA)
+
+
+def _by_key(terms: DataFrame) -> pd.DataFrame:
+    summed = terms.groupBy("key").sum(*_TERMS).toDF("key", *_TERMS)
+    return summed.toArrow().to_pandas().set_index("key")
 
 
 def _score_common(
-    documents: pa.RecordBatch, depth: int, common: pd.DataFrame, rare_keys: KeyFilter, buckets: int
+    documents: pa.RecordBatch, at_hand: dict[int, tuple[pd.DataFrame, KeyFilter]], buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the lookups that may find a rare term, then each document's sums of common ones."""
+    """Yield the lookups that may find a rare term, then each document's sums of common ones.
+
+    ``at_hand`` has, for each depth to score, the common terms and a filter of the rare ones.
+    """
     ids = documents["doc_id"].to_numpy()
     tokens, counts = _tokens(documents["text"])
     owners = np.repeat(np.arange(len(ids)), counts)
-    *_, contexts = _contexts(tokens, depth)
-    keys = contexts ^ tokens
-    hit, sums = _sum_terms(common, keys, owners, len(ids))
-    asked = np.flatnonzero(~hit & rare_keys.may_hold(keys))
-    yield _LOOKUP.pack(keys[asked], buckets, keys[asked], ids[owners[asked]])
-    yield _SETTLED.pack(ids, buckets, ids, counts, *sums)
-
-
-def _score_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    settled = []
+    for depth, contexts in enumerate(_contexts(tokens, max(at_hand))):
+        if depth not in at_hand:
+            continue
+        common, rare_keys = at_hand[depth]
+        keys = contexts ^ tokens
+        hit, sums = _sum_terms(common, keys, owners, len(ids))
+        settled.append(sums)
+        asked = np.flatnonzero(~hit)
+        asked = asked[rare_keys.may_hold(keys[asked])]
+        yield _LOOKUP.pack(keys[asked], buckets, keys[asked], ids[owners[asked]])
+    # These sums need no terms, so any one bucket can pass them all on.
+    yield _SETTLED.pack(np.full_like(ids, ids[0]), buckets, ids, counts, *map(sum, zip(*settled)))
+
+
+def _score_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     """Answer each bucket's lookups from its terms, and pass the settled sums on.
 
     Only the terms are held. The lookups stream past, however often a key is asked for.
     """
     for _, bucket in groupby(deliveries(batches), itemgetter(0)):
         terms = None
-        for _, kind, parcels in bucket:
+        for kind, runs in groupby(bucket, itemgetter(1)):
+            loads = map(itemgetter(2), runs)
             if kind == _TERM.kind:
-                offered = pd.DataFrame(_TERM.unpack(parcels)).set_index("key")
-                terms = pd.concat([terms, offered]).groupby("key", sort=False).sum()
+                offered = pd.concat(pd.DataFrame(_TERM.unpack(load)) for load in loads)
+                terms = offered.groupby("key", sort=False).sum()
             elif kind == _SETTLED.kind:
-                yield pa.record_batch(_SETTLED.unpack(parcels))
+                yield from map(_SETTLED.unpack, loads)
             elif terms is not None:
-                keys, doc_ids = _LOOKUP.unpack(parcels).values()
-                owners, ids = pd.factorize(doc_ids)
-                _, sums = _sum_terms(terms, keys, owners, len(ids))
-                columns = {"doc_id": ids, "n_tokens": np.zeros_like(ids)}
-                yield pa.record_batch(columns | dict(zip(_TERMS, sums)))
+                yield from (_sum_lookups(terms, load) for load in loads)
+
+
+def _sum_lookups(terms: pd.DataFrame, lookups: pa.RecordBatch) -> dict[str, np.ndarray]:
+    keys, doc_ids = _LOOKUP.unpack(lookups).values()
+    owners, ids = pd.factorize(doc_ids)
+    _, sums = _sum_terms(terms, keys, owners, len(ids))
+    return {"doc_id": ids, **dict(zip(_TERMS, sums))}
+
+
+def _sum_addends(bucket: pa.Table) -> pa.Table:
+    """The sums of a bucket's documents. Each has a token, and so an addend to ``n_tokens``."""
+    kinds = bucket["kind"].to_numpy()
+    addends = {
+        name: record.unpack(bucket.filter(kinds == record.kind))
+        for name, record in _ADDENDS.items()
+    }
+    ids = pd.Index(addends["n_tokens"]["doc_id"])
+    sums = {"doc_id": ids.to_numpy()}
+    for name, columns in addends.items():
+        owners, values = ids.get_indexer(columns["doc_id"]), columns[name]
+        sums[name] = np.bincount(owners, values, len(ids)).astype(values.dtype)
+    return pa.table(sums)
 
 
 def _sum_terms(
