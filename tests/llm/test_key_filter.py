@@ -10,5 +10,5 @@ def test_the_keys_of_all_tasks_pass_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(key_filter, "MAX_CELLS", 4 * key_filter.STRIPE_CELLS)
     hashes = spark.range(600_000, numPartitions=20).selectExpr("id", "xxhash64(id) AS key")
     own, others = hashes.toArrow()["key"].to_numpy().reshape(2, -1)
-    held = KeyFilter.of(hashes.where("id < 300_000").select("key"))
+    held = KeyFilter.of(hashes.where("id < 300000").select("key"))
     assert held.may_hold(own).all() and held.may_hold(others).mean() < 0.05
