@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from doorstep import sizing
 from doorstep.operators import cleaning
 from doorstep.pricing.features import feature_means
-from doorstep.pricing.model import Boosting, PriceModel, TrainingSet, absolute_error
+from doorstep.pricing.model import PREDICTION, Boosting, PriceModel, TrainingSet, absolute_error
 from doorstep.scratch import materialize
 from doorstep.sources.stores import small_table
 
@@ -87,11 +87,11 @@ def tune(
     training = TrainingSet.prepare(train, feature_means(train))
     grid = sorted(product(depths, learning_rates))
 
-    def attempt(point: tuple[int, float]) -> tuple[PriceModel, Score]:
-        model = training.fit(replace(settings, depth=point[0], learning_rate=point[1]))
-        return model, _score(model, training.size, validation)
+    def attempt(point: tuple[int, float]) -> PriceModel:
+        return training.fit(replace(settings, depth=point[0], learning_rate=point[1]))
 
-    models, scores = zip(*_side_by_side(train, attempt, grid))
+    models = _side_by_side(train, attempt, grid)
+    scores = _score(models, training.size, validation)
     best = min(range(len(grid)), key=lambda at: scores[at].model_mae or 0)
     report = small_table(
         spark,
@@ -107,20 +107,24 @@ def _trial(train: DataFrame, test: DataFrame, settings: Boosting) -> Score:
     if train.isEmpty() or test.isEmpty():
         return Score(train.count(), test.count(), None, settings.rounds, None)
     training = TrainingSet.prepare(train, feature_means(train))
-    return _score(training.fit(settings), training.size, test)
-
-
-def _score(model: PriceModel, train_rows: int, test: DataFrame) -> Score:
-    test_rows, baseline_mae, model_mae = (
-        model.predict(test)
-        .agg(
-            F.count("*"),
-            F.avg(absolute_error(F.lit(model.encodings.mean_price))),
-            F.avg(absolute_error()),
-        )
-        .first()
-    )
-    return Score(train_rows, test_rows, baseline_mae, model.settings.rounds, model_mae)
+    return _score([training.fit(settings)], training.size, test)[0]
+
+
+def _score(models: Sequence[PriceModel], train_rows: int, test: DataFrame) -> list[Score]:
+    """Score the models of one training set. They share its encodings, so one pass serves all."""
+    guesses = [f"{PREDICTION}_{at}" for at in range(len(models))]
+    rows = models[0].encode(test)
+    for guess, model in zip(guesses, models):
+        rows = model.predict_encoded(rows).withColumnRenamed(PREDICTION, guess)
+    test_rows, baseline_mae, *errors = rows.agg(
+        F.count("*"),
+        F.avg(absolute_error(F.lit(models[0].encodings.mean_price))),
+        *[F.avg(absolute_error(guess)) for guess in guesses],
+    ).first()
+    return [
+        Score(train_rows, test_rows, baseline_mae, model.settings.rounds, model_mae)
+        for model, model_mae in zip(models, errors)
+    ]
 
 
 def _side_by_side(listings: DataFrame, work: Callable, cases: Iterable) -> list:
